@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import analytics, dimensions
 from tripmart.plans.common import fact, locations
+from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, STAGED_TRIPS_SQL
+from tripmart.plans.star import FACT_TRIPS_SQL, LOCATION_ROLES_SQL
 
 
 def trip_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,111 @@ def daily_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_quantiles_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare-per-mile percentiles by payment type."""
     return analytics.fare_quantiles_by_payment(fact(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the analyses, over the fact built from the raw tables.
+
+_POD = PART_OF_DAY_SQL_EXPR.format(h="(pickup_time_id // 100)")
+
+TRIP_VOLUME_TREND_SQL = f"""
+SELECT year, month, {_POD} AS part_of_day, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+"""
+
+FARE_ANALYSIS_SQL = f"""
+SELECT payment_type_id,
+  CASE payment_type_id WHEN 0 THEN 'Flex Fare' WHEN 1 THEN 'Credit' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+    WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided' ELSE 'Unknown' END AS payment_type_name,
+  count(*) AS trips, sum(CAST(fare_amount AS DOUBLE)) AS total_fare, avg(CAST(fare_amount AS DOUBLE)) AS avg_fare,
+  avg(CAST(tip_rate AS DOUBLE)) AS avg_tip_rate, avg(CAST(fare_per_mile AS DOUBLE)) AS avg_fare_per_mile
+FROM ({FACT_TRIPS_SQL}) GROUP BY payment_type_id
+"""
+
+LOCATION_PATTERNS_SQL = f"""
+WITH loc AS ({LOCATION_ROLES_SQL})
+SELECT pu.borough AS pickup_borough, dr.borough AS dropoff_borough, count(*) AS trips,
+  sum(CAST(revenue AS DOUBLE)) AS revenue
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN loc pu ON f.pickup_location_id = pu.location_key
+LEFT JOIN loc dr ON f.dropoff_location_id = dr.location_key
+GROUP BY ALL
+"""
+
+MONTHLY_KPIS_SQL = f"""
+SELECT year, month, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue,
+  avg(CAST(fare_amount AS DOUBLE)) AS avg_fare, avg(CAST(trip_distance AS DOUBLE)) AS avg_distance,
+  avg(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration,
+  count(*) FILTER (WHERE payment_type_id = 1) / count(*) AS credit_share
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+"""
+
+VENDOR_MONTHLY_SUMMARY_SQL = f"""
+SELECT year, month, vendor_id, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue,
+  avg(CAST(avg_speed_mph AS DOUBLE)) AS avg_speed_mph
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+"""
+
+TIP_RATE_BY_HOUR_SQL = f"""
+SELECT CAST(pickup_time_id // 100 AS INTEGER) AS hour, count(*) AS trips, avg(CAST(tip_rate AS DOUBLE)) AS avg_tip_rate,
+  count(*) FILTER (WHERE tip_amount > 0) / count(*) AS tipped_share
+FROM ({FACT_TRIPS_SQL}) WHERE payment_type_id = 1 GROUP BY ALL
+"""
+
+SPEED_BY_BOROUGH_SQL = f"""
+WITH loc AS ({LOCATION_ROLES_SQL})
+SELECT pu.borough AS pickup_borough, {_POD} AS part_of_day, count(*) AS trips,
+  avg(CAST(avg_speed_mph AS DOUBLE)) AS avg_speed_mph, avg(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration
+FROM ({FACT_TRIPS_SQL}) f LEFT JOIN loc pu ON f.pickup_location_id = pu.location_key
+GROUP BY ALL
+"""
+
+HOURLY_ZONE_DEMAND_SQL = f"""
+SELECT pickup_location_id, CAST((pickup_time_id // 10) % 10 AS INTEGER) AS day_of_week,
+  CAST(pickup_time_id // 100 AS INTEGER) AS hour, count(*) AS trips,
+  avg(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration, sum(CAST(revenue AS DOUBLE)) AS revenue
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+"""
+
+TOP_PICKUP_ZONES_SQL = f"""
+WITH loc AS ({LOCATION_ROLES_SQL}),
+z AS (
+  SELECT year, month, pickup_location_id, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue
+  FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY round(revenue, 2) DESC NULLS LAST,
+    pickup_location_id ASC NULLS LAST) AS rank FROM z
+)
+SELECT year, month, CAST(rank AS INTEGER) AS rank, pickup_location_id, loc.zone AS pickup_zone, trips, revenue
+FROM r LEFT JOIN loc ON r.pickup_location_id = loc.location_key WHERE rank <= 10
+"""
+
+ZONE_PAIR_TRIPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_location_id ASC NULLS LAST, dropoff_location_id ASC NULLS LAST) AS INTEGER) AS rank,
+  pickup_location_id, dropoff_location_id, trips, avg_fare, avg_duration
+FROM (
+  SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS avg_fare,
+    avg(CAST(trip_duration_minutes AS DOUBLE)) AS avg_duration
+  FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+)
+QUALIFY rank <= 20
+"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT year, month, year * 12 + month - 1 AS idx, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue
+  FROM ({FACT_TRIPS_SQL}) GROUP BY ALL
+)
+SELECT c.year, c.month, c.trips, c.revenue, c.trips - p.trips AS trips_change,
+  CASE WHEN p.revenue = 0 THEN NULL ELSE (c.revenue - p.revenue) / p.revenue END AS revenue_change_pct
+FROM m c LEFT JOIN m p ON p.idx = c.idx - 1
+"""
+
+DAILY_TRIP_SERIES_SQL = f"""
+WITH d AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue
+  FROM ({STAGED_TRIPS_SQL}) GROUP BY ALL
+)
+SELECT a.pickup_date, a.trips, a.revenue,
+  (SELECT coalesce(sum(b.trips), 0) FROM d b WHERE b.pickup_date BETWEEN a.pickup_date - 6 AND a.pickup_date) / 7.0 AS trips_7d_avg
+FROM d a
+"""

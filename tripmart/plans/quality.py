@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import settings
 from tripmart.operators import audit, dimensions, raw_checks
 from tripmart.plans.common import curated, raw_generations, raw_listing, zones
+from tripmart.plans.staging import COERCED_SQL
 from tripmart.sources import landing
 from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 
@@ -224,3 +225,138 @@ def land_raw_months(
     root = root or new_run_root(spark, "land_raw_months")
     return landing.land_raw_months(spark, raw_generations(spark, data_dir), raw_listing(spark, data_dir), f"{root}/raw", first, last)
 
+
+
+# Reference SQL (DuckDB) for the checks, over the tables registered under their names.
+
+_RAW_SPINE_SQL = """
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+FROM (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS d)
+"""
+
+_CURATED_SPINE_SQL = """
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+FROM (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2022-12-01', INTERVAL 1 MONTH)) AS d)
+"""
+
+_REQUIRED_SQL = ", ".join(f"'{c}'" for c in settings.REQUIRED_COLUMNS)
+
+
+def _fk_sql(fk: str, dim_keys_sql: str) -> str:
+    return f"""
+SELECT DISTINCT year, month, {fk} AS orphan_key FROM curated_trips f
+WHERE NOT EXISTS (SELECT 1 FROM ({dim_keys_sql}) d WHERE d.k IS NOT DISTINCT FROM f.{fk})
+"""
+
+
+FK_PAYMENT_SQL = _fk_sql("payment_type_id", "SELECT unnest(range(0, 7)) AS k")
+FK_PICKUP_LOCATION_SQL = _fk_sql("pickup_location_id", "SELECT TRY_CAST(LocationID AS INTEGER) AS k FROM zone_lookup")
+FK_DROPOFF_LOCATION_SQL = _fk_sql("dropoff_location_id", "SELECT TRY_CAST(LocationID AS INTEGER) AS k FROM zone_lookup")
+FK_TIME_SQL = _fk_sql(
+    "pickup_time_id", "SELECT h * 100 + w * 10 AS k FROM range(0, 24) t(h), range(1, 8) u(w)"
+)
+
+FK_DATE_SQL = """
+SELECT DISTINCT year, month, pickup_date_id AS orphan_key FROM curated_trips f
+WHERE pickup_date_id IS NULL OR pickup_date_id < 1 OR pickup_date_id > dayofyear(make_date(year, 12, 31))
+"""
+
+CHECK_KEY_UNIQUE_SQL = """
+SELECT year, month, trip_id, count(*) AS copies FROM curated_trips WHERE trip_id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_KEY_NOT_NULL_SQL = """
+SELECT year, month, count(*) AS rows, count(*) FILTER (WHERE trip_id IS NULL) AS null_keys,
+  count(*) FILTER (WHERE trip_id IS NULL) = 0 AS passed
+FROM curated_trips GROUP BY ALL
+"""
+
+CHECK_CURATED_MIN_ROWS_SQL = f"""
+WITH c AS (SELECT year, month, count(*) AS n FROM curated_trips GROUP BY ALL),
+m AS (SELECT year, month FROM ({_CURATED_SPINE_SQL}) UNION SELECT year, month FROM c)
+SELECT m.year, m.month, CAST(coalesce(n, 0) AS BIGINT) AS rows, CAST({settings.CURATED_MIN_ROWS} AS BIGINT) AS threshold,
+  coalesce(n, 0) >= {settings.CURATED_MIN_ROWS} AS passed
+FROM m LEFT JOIN c USING (year, month)
+"""
+
+CHECK_CROSS_MONTH_DUPLICATES_SQL = """
+SELECT year, trip_id, CAST(count(DISTINCT month) AS INTEGER) AS months, count(*) AS rows
+FROM curated_trips WHERE trip_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT month) >= 2
+"""
+
+_PROFILE_SQL = f"""
+WITH raw AS ({COERCED_SQL}),
+p AS (
+  SELECT source_year AS year, source_month AS month, count(*) AS rows,
+    count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) AS negative,
+    {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS null_{c}" for c in settings.REQUIRED_COLUMNS)}
+  FROM raw GROUP BY ALL
+)
+SELECT s.year, s.month, coalesce(rows, 0) AS rows, coalesce(negative, 0) AS negative,
+  {", ".join(f"coalesce(null_{c}, 0) AS null_{c}" for c in settings.REQUIRED_COLUMNS)}
+FROM ({_RAW_SPINE_SQL}) s LEFT JOIN p USING (year, month)
+"""
+
+
+def _report_sql(body: str) -> str:
+    return f"""
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, check_name, CAST(column_name AS VARCHAR) AS column_name,
+  CAST(observed AS DOUBLE) AS observed, CAST(threshold AS DOUBLE) AS threshold, passed
+FROM ({body})
+"""
+
+
+CHECK_MIN_ROWS_SQL = _report_sql(
+    f"SELECT year, month, 'min_rows' AS check_name, NULL AS column_name, rows AS observed, {settings.GATE_MIN_ROWS} AS threshold, "
+    f"rows >= {settings.GATE_MIN_ROWS} AS passed FROM ({_PROFILE_SQL})"
+)
+
+CHECK_NOT_NULL_SQL = _report_sql(
+    " UNION ALL ".join(
+        f"SELECT year, month, 'not_null' AS check_name, '{c}' AS column_name, null_{c} AS observed, 0 AS threshold, "
+        f"null_{c} <= 0 AS passed FROM ({_PROFILE_SQL})"
+        for c in settings.TIMESTAMP_COLUMNS
+    )
+)
+
+CHECK_NEGATIVE_DURATION_SQL = _report_sql(
+    f"SELECT year, month, 'negative_duration' AS check_name, NULL AS column_name, "
+    f"CASE WHEN rows > 0 THEN negative / rows ELSE 0 END AS observed, {settings.GATE_MAX_NEGATIVE_DURATION_SHARE} AS threshold, "
+    f"CASE WHEN rows > 0 THEN negative / rows ELSE 0 END <= {settings.GATE_MAX_NEGATIVE_DURATION_SHARE} AS passed FROM ({_PROFILE_SQL})"
+)
+
+CHECK_COLUMN_NULL_RATE_SQL = _report_sql(
+    " UNION ALL ".join(
+        f"SELECT year, month, 'column_null_rate' AS check_name, '{c}' AS column_name, "
+        f"CASE WHEN rows > 0 THEN null_{c} / rows ELSE 0 END AS observed, {settings.GATE_MAX_COLUMN_NULL_SHARE} AS threshold, "
+        f"CASE WHEN rows > 0 THEN null_{c} / rows ELSE 0 END <= {settings.GATE_MAX_COLUMN_NULL_SHARE} AS passed FROM ({_PROFILE_SQL})"
+        for c in settings.REQUIRED_COLUMNS
+    )
+)
+
+_NULL_CELLS = " + ".join(f"null_{c}" for c in settings.REQUIRED_COLUMNS)
+CHECK_TOTAL_NULL_RATE_SQL = _report_sql(
+    f"SELECT year, month, 'total_null_rate' AS check_name, NULL AS column_name, "
+    f"CASE WHEN rows > 0 THEN ({_NULL_CELLS}) / (rows * 7) ELSE 0 END AS observed, {settings.GATE_MAX_TOTAL_NULL_SHARE} AS threshold, "
+    f"CASE WHEN rows > 0 THEN ({_NULL_CELLS}) / (rows * 7) ELSE 0 END <= {settings.GATE_MAX_TOTAL_NULL_SHARE} AS passed "
+    f"FROM ({_PROFILE_SQL})"
+)
+
+CHECK_SOURCE_PRESENT_SQL = _report_sql(
+    f"""
+SELECT s.year, s.month, 'source_present' AS check_name, NULL AS column_name, coalesce(n, 0) AS observed, 1 AS threshold,
+  coalesce(n, 0) >= 1 AS passed
+FROM ({_RAW_SPINE_SQL}) s LEFT JOIN (
+  SELECT year, month, count(*) AS n FROM (
+    SELECT CAST(coalesce(regexp_extract(path, '{raw_checks.DATA_FILE_DATED}', 1), '') AS VARCHAR) AS y1,
+      regexp_extract(path, '{raw_checks.DATA_FILE_DATED}', 2) AS m1,
+      regexp_extract(path, '{raw_checks.DATA_FILE_PARTITIONED}', 1) AS y2,
+      regexp_extract(path, '{raw_checks.DATA_FILE_PARTITIONED}', 2) AS m2,
+      CAST(CASE WHEN y1 <> '' THEN y1 ELSE y2 END AS INTEGER) AS year,
+      CAST(CASE WHEN y1 <> '' THEN m1 ELSE m2 END AS INTEGER) AS month
+    FROM raw_objects WHERE regexp_matches(path, '{raw_checks.DATA_FILE_DATED}') OR regexp_matches(path, '{raw_checks.DATA_FILE_PARTITIONED}')
+  ) GROUP BY ALL
+) f USING (year, month)
+"""
+)

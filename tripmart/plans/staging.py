@@ -185,3 +185,228 @@ def stage_trips(spark: SparkSession, data_dir: str, root: str | None = None) ->
     path = f"{root}/staging"
     write_partitioned(staged_trips(spark, data_dir), path)
     return read_back(spark, path, settings.STAGING_SCHEMA)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# above return. Tests compare each job with its SQL.
+
+_DOUBLE_COLUMNS = [f.name for f in settings.RAW_SCHEMA.fields if f.dataType.simpleString() == "double"]
+_WALL_CLOCK = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?'"
+
+
+def _is_nan_sql(col: str) -> str:
+    """NaN test by text form: DuckDB's isnan misses some stored NaN payloads."""
+    return f"lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan')"
+
+
+def _legacy_timestamp_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, {_WALL_CLOCK}) THEN TRY_CAST({col} AS TIMESTAMP) END AS {col}"
+
+
+def _legacy_whole_sql(col: str) -> str:
+    return f"CASE WHEN NOT {_is_nan_sql(col)} AND {col} = trunc({col}) THEN TRY_CAST({col} AS BIGINT) END AS {col}"
+
+
+_LEGACY_SELECT = ", ".join(
+    _legacy_timestamp_sql(c)
+    if c in settings.TIMESTAMP_COLUMNS
+    else _legacy_whole_sql(c)
+    if c in ("passenger_count", "RatecodeID")
+    else "CAST(NULL AS DOUBLE) AS Airport_fee"
+    if c == "Airport_fee"
+    else c
+    for c in settings.RAW_COLUMNS
+)
+
+# Both raw generations as one table with common types (scan_file_list).
+RAW_COMMON_SQL = f"""
+SELECT {", ".join(settings.RAW_COLUMNS)} FROM trip_records
+UNION ALL
+SELECT {_LEGACY_SELECT} FROM legacy_trip_records
+"""
+
+# Raw rows with NaN turned into null (coerce_timestamps).
+COERCED_SQL = f"""
+SELECT {", ".join(f"CASE WHEN {_is_nan_sql(c)} THEN NULL ELSE {c} END AS {c}" if c in _DOUBLE_COLUMNS else c for c in settings.RAW_COLUMNS)}
+FROM ({RAW_COMMON_SQL})
+"""
+
+DURATION_SQL_EXPR = (
+    "(epoch_us(date_trunc('second', tpep_dropoff_datetime)) - epoch_us(date_trunc('second', tpep_pickup_datetime)))"
+    " / 60000000.0"
+)
+
+# Coerced rows with both timestamps (drop_null_timestamps).
+WITH_TIMESTAMPS_SQL = f"""
+SELECT * FROM ({COERCED_SQL}) WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+"""
+
+VALIDITY_SQL_EXPR = """
+tpep_pickup_datetime < tpep_dropoff_datetime AND passenger_count BETWEEN 1 AND 6 AND trip_distance > 0
+AND fare_amount > 0 AND total_amount > 0 AND trip_duration_minutes BETWEEN 1 AND 120
+AND PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265
+"""
+
+# Rows passing the eight rules, with their duration (filter_valid_trips).
+VALID_TRIPS_SQL = f"""
+SELECT * FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM ({WITH_TIMESTAMPS_SQL}))
+WHERE {VALIDITY_SQL_EXPR}
+"""
+
+# Valid rows whose pickup month is their file's month (filter_source_period).
+IN_PERIOD_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month
+  FROM ({VALID_TRIPS_SQL})
+) WHERE year = source_year AND month = source_month
+"""
+
+TRIP_KEY_SQL_EXPR = (
+    "sha256(concat_ws('||', "
+    + ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in settings.TRIP_KEY_COLUMNS)
+    + "))"
+)
+
+SURVIVOR_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in settings.SURVIVOR_ORDER)
+
+# One surviving row per trip key (dedup_by_key).
+DEDUPLICATED_SQL = f"""
+SELECT trip_id, {", ".join(settings.TRIP_KEY_COLUMNS)}, passenger_count, trip_distance, fare_amount, extra, mta_tax,
+       tip_amount, tolls_amount, total_amount, year, month
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {SURVIVOR_ORDER_SQL}) AS rn
+  FROM (SELECT *, {TRIP_KEY_SQL_EXPR} AS trip_id FROM ({IN_PERIOD_SQL}))
+) WHERE rn = 1
+"""
+
+
+def _label_sql(col: str, labels: dict[int, str]) -> str:
+    cases = " ".join(f"WHEN {col} = {code} THEN '{label}'" for code, label in labels.items())
+    return f"CASE {cases} ELSE '{settings.UNKNOWN_LABEL}' END"
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 THEN NULL ELSE {num} / {den} END"
+
+
+# Deduplicated trips with every derived column, in double.
+ENRICHED_SQL = f"""
+SELECT *,
+  {_ratio_sql("tip_amount", "fare_amount")} AS tip_rate,
+  {_ratio_sql("fare_amount", "trip_distance")} AS fare_per_mile,
+  {_ratio_sql("fare_amount", "trip_duration_minutes")} AS fare_per_minute,
+  {_ratio_sql("trip_distance", "(trip_duration_minutes / 60.0)")} AS avg_speed_mph,
+  fare_amount + extra + tip_amount AS revenue,
+  {_label_sql("payment_type", settings.PAYMENT_TYPES)} AS payment_type_name,
+  {_label_sql("RatecodeID", settings.RATE_CODES)} AS rate_code_name,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_dayofweek,
+  CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 1 ELSE 0 END AS pickup_weekend
+FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM ({DEDUPLICATED_SQL}))
+"""
+
+_SQL_TYPES = {"int": "INTEGER", "float": "FLOAT", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+
+# The 29 staging columns (stage_trips, project_staging).
+STAGED_TRIPS_SQL = f"""
+SELECT {", ".join(f"CAST({f.name} AS {_SQL_TYPES[f.dataType.simpleString()]}) AS {f.name}" for f in settings.STAGING_SCHEMA.fields)}
+FROM ({ENRICHED_SQL})
+"""
+
+TRIP_DURATION_SQL = f"""
+SELECT DISTINCT tpep_pickup_datetime, tpep_dropoff_datetime, {DURATION_SQL_EXPR} AS trip_duration_minutes
+FROM ({WITH_TIMESTAMPS_SQL})
+"""
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT DISTINCT tpep_pickup_datetime,
+  CAST(year(tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS pickup_dayofweek,
+  CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 1 ELSE 0 END AS pickup_weekend
+FROM ({WITH_TIMESTAMPS_SQL})
+"""
+
+HASH_KEY_SQL = f"""
+SELECT *, {TRIP_KEY_SQL_EXPR} AS trip_id
+FROM (SELECT DISTINCT {", ".join(settings.TRIP_KEY_COLUMNS)} FROM ({WITH_TIMESTAMPS_SQL}))
+"""
+
+DECODE_CODES_SQL = f"""
+SELECT payment_type, RatecodeID,
+  {_label_sql("payment_type", settings.PAYMENT_TYPES)} AS payment_type_name,
+  {_label_sql("RatecodeID", settings.RATE_CODES)} AS rate_code_name
+FROM (SELECT DISTINCT payment_type, RatecodeID FROM ({RAW_COMMON_SQL}))
+"""
+
+FARE_RATIOS_SQL = f"SELECT trip_id, tip_rate, fare_per_mile, fare_per_minute FROM ({ENRICHED_SQL})"
+AVERAGE_SPEED_SQL = f"SELECT trip_id, avg_speed_mph FROM ({ENRICHED_SQL})"
+TRIP_REVENUE_SQL = f"SELECT trip_id, revenue FROM ({ENRICHED_SQL})"
+
+DATE_KEY_SQL = f"""
+SELECT pickup_date, CAST(year(pickup_date) AS INTEGER) AS year, CAST(dayofyear(pickup_date) AS INTEGER) AS pickup_date_id
+FROM (SELECT DISTINCT CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM ({STAGED_TRIPS_SQL}))
+"""
+
+TIME_KEY_SQL = f"""
+SELECT pickup_hour, pickup_dayofweek, pickup_hour * 100 + pickup_dayofweek * 10 AS pickup_time_id
+FROM (SELECT DISTINCT pickup_hour, pickup_dayofweek FROM ({STAGED_TRIPS_SQL}))
+"""
+
+PART_OF_DAY_SQL_EXPR = (
+    "CASE WHEN {h} BETWEEN 0 AND 11 THEN 'Morning' WHEN {h} BETWEEN 12 AND 16 THEN 'Afternoon' "
+    "WHEN {h} BETWEEN 17 AND 21 THEN 'Evening' WHEN {h} BETWEEN 22 AND 23 THEN 'Night' END"
+)
+
+PART_OF_DAY_SQL = f"""
+SELECT pickup_hour, {PART_OF_DAY_SQL_EXPR.format(h="pickup_hour")} AS part_of_day
+FROM (SELECT DISTINCT pickup_hour FROM ({STAGED_TRIPS_SQL}))
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT source_year, source_month, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS rows,
+  min(tpep_pickup_datetime) AS min_pickup, max(tpep_pickup_datetime) AS max_pickup
+FROM ({WITH_TIMESTAMPS_SQL})
+WHERE year(tpep_pickup_datetime) <> source_year OR month(tpep_pickup_datetime) <> source_month
+GROUP BY ALL
+"""
+
+_REASON_SQL_EXPR = """
+CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'null_timestamp'
+  WHEN NOT coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false) THEN 'time_order'
+  WHEN NOT coalesce(passenger_count BETWEEN 1 AND 6, false) THEN 'passengers'
+  WHEN NOT coalesce(trip_distance > 0, false) THEN 'distance'
+  WHEN NOT coalesce(fare_amount > 0, false) THEN 'fare'
+  WHEN NOT coalesce(total_amount > 0, false) THEN 'total'
+  WHEN NOT coalesce(trip_duration_minutes BETWEEN 1 AND 120, false) THEN 'duration'
+  WHEN NOT coalesce(PULocationID BETWEEN 1 AND 265, false) THEN 'pickup_zone'
+  WHEN NOT coalesce(DOLocationID BETWEEN 1 AND 265, false) THEN 'dropoff_zone'
+  WHEN NOT (year(tpep_pickup_datetime) = source_year AND month(tpep_pickup_datetime) = source_month) THEN 'other_month'
+END
+"""
+
+REJECTION_COUNTS_SQL = f"""
+WITH tagged AS (
+  SELECT *, {_REASON_SQL_EXPR} AS reason, {TRIP_KEY_SQL_EXPR} AS trip_id
+  FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM ({COERCED_SQL}))
+)
+SELECT source_year, source_month, reason, count(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT source_year, source_month, 'kept', count(DISTINCT trip_id) FROM tagged WHERE reason IS NULL GROUP BY ALL
+UNION ALL
+SELECT * FROM (
+  SELECT source_year, source_month, 'duplicate' AS reason, count(*) - count(DISTINCT trip_id) AS rows
+  FROM tagged WHERE reason IS NULL GROUP BY ALL
+) WHERE rows > 0
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH v AS (SELECT *, {TRIP_KEY_SQL_EXPR} AS trip_id FROM ({IN_PERIOD_SQL})),
+k AS (SELECT year, month, trip_id, count(*) AS copies FROM v GROUP BY ALL),
+d AS (SELECT year, month, count(*) AS distinct_rows FROM (SELECT DISTINCT year, month, {", ".join(settings.RAW_COLUMNS)} FROM v) GROUP BY ALL)
+SELECT k.year, k.month, CAST(sum(copies) AS BIGINT) AS valid_rows, count(*) AS trips,
+  CAST(sum(copies) - count(*) AS BIGINT) AS removed, CAST(sum(copies) - any_value(d.distinct_rows) AS BIGINT) AS exact_repeats,
+  count(*) FILTER (WHERE copies > 1) AS keys_with_copies
+FROM k JOIN d ON k.year = d.year AND k.month = d.month GROUP BY k.year, k.month
+"""

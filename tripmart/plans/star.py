@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tripmart import settings
 from tripmart.operators import analytics, dimensions
 from tripmart.plans.common import curated, fact, locations, staged_trips, zones
+from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, STAGED_TRIPS_SQL
 from tripmart.sources import catalog, sinks
 from tripmart.sources.raw import month_filter
 from tripmart.sources.storage import new_run_root
@@ -129,3 +130,56 @@ def scan_partitioned(spark: SparkSession, data_dir: str, year: int | None = None
     if month is not None:
         df = df.where(F.col("month") == month)
     return df
+
+
+# Reference SQL (DuckDB) for the star jobs; see ``staging.STAGED_TRIPS_SQL``.
+
+FACT_TRIPS_SQL = f"""
+SELECT trip_id, CAST(dayofyear(tpep_pickup_datetime) AS INTEGER) AS pickup_date_id,
+  pickup_hour * 100 + pickup_dayofweek * 10 AS pickup_time_id, PULocationID AS pickup_location_id,
+  DOLocationID AS dropoff_location_id, payment_type AS payment_type_id, VendorID AS vendor_id, passenger_count,
+  trip_distance, RatecodeID, revenue, fare_amount, extra, mta_tax, tip_amount, tolls_amount, total_amount, tip_rate,
+  fare_per_mile, fare_per_minute, trip_duration_minutes, avg_speed_mph, year, month
+FROM ({STAGED_TRIPS_SQL})
+"""
+
+# One zone row per integer key; the smallest LocationID text wins a shared key.
+LOCATION_ROLES_SQL = """
+SELECT location_key, borough, zone FROM (
+  SELECT TRY_CAST(LocationID AS INTEGER) AS location_key, Borough AS borough, Zone AS zone,
+    row_number() OVER (PARTITION BY TRY_CAST(LocationID AS INTEGER) ORDER BY LocationID) AS rn
+  FROM zone_lookup WHERE TRY_CAST(LocationID AS INTEGER) IS NOT NULL
+) WHERE rn = 1
+"""
+
+DIM_LOCATION_SQL = "SELECT TRY_CAST(LocationID AS INTEGER) AS location_key, Borough AS borough, Zone AS zone FROM zone_lookup"
+
+DIM_DATE_SQL = f"""
+SELECT d AS full_date, CAST(dayofyear(d) AS INTEGER) AS date_key, CAST(year(d) AS INTEGER) AS year,
+  CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+  CAST(day(d) AS INTEGER) AS day, strftime(d, '%A') AS day_name, CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week,
+  CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS weekend
+FROM (
+  SELECT CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM (SELECT DISTINCT year AS y FROM ({STAGED_TRIPS_SQL}))
+)
+"""
+
+STAR_JOIN_SQL = f"""
+WITH f AS ({FACT_TRIPS_SQL}), loc AS ({LOCATION_ROLES_SQL}),
+dated AS (
+  SELECT *, CASE WHEN pickup_date_id BETWEEN 1 AND dayofyear(make_date(year, 12, 31))
+    THEN CAST(make_date(year, 1, 1) + (pickup_date_id - 1) AS DATE) END AS full_date
+  FROM f
+)
+SELECT trip_id, year, month, full_date, strftime(full_date, '%A') AS day_name,
+  CASE WHEN pickup_time_id % 10 = 0 AND (pickup_time_id // 10) % 10 BETWEEN 1 AND 7 AND pickup_time_id // 100 BETWEEN 0 AND 23
+    THEN {PART_OF_DAY_SQL_EXPR.format(h="(pickup_time_id // 100)")} END AS part_of_day,
+  CASE payment_type_id WHEN 0 THEN 'Flex Fare' WHEN 1 THEN 'Credit' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+    WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided' END AS payment_type,
+  CASE WHEN payment_type_id BETWEEN 0 AND 6 THEN CASE WHEN payment_type_id = 2 THEN 1 ELSE 0 END END AS is_cash,
+  pu.borough AS pickup_borough, pu.zone AS pickup_zone, dr.borough AS dropoff_borough, dr.zone AS dropoff_zone,
+  revenue, total_amount
+FROM dated LEFT JOIN loc pu ON dated.pickup_location_id = pu.location_key
+LEFT JOIN loc dr ON dated.dropoff_location_id = dr.location_key
+"""
