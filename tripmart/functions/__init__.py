@@ -11,7 +11,7 @@ from tripmart.functions.trip_columns import (
     date_attributes,
     date_key,
     fare_ratios,
-    floor_epoch_micros,
+    whole_epoch_seconds,
     nan_to_null,
     part_of_day,
     time_key,
@@ -29,7 +29,7 @@ __all__ = [
     "date_attributes",
     "date_key",
     "fare_ratios",
-    "floor_epoch_micros",
+    "whole_epoch_seconds",
     "nan_to_null",
     "part_of_day",
     "time_key",

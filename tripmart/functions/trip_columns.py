@@ -18,9 +18,6 @@ from tripmart import settings
 # an optional fraction of a second (at most microseconds).
 WALL_CLOCK_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
-_MICROS_PER_SECOND = 1_000_000
-_MICROS_PER_MINUTE = 60_000_000.0
-
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -56,10 +53,15 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def floor_epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of ``ts`` truncated to a whole second."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch(), ts)
-    return micros - F.pmod(micros, F.lit(_MICROS_PER_SECOND))
+def whole_epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to the wall clock ``ts``, fraction dropped.
+
+    Built from the calendar day and the time of day, which Spark reads from a zone-less
+    timestamp without consulting the session zone (a timestamp difference would convert
+    through it, and a daylight-saving change would then shift the result).
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * F.lit(86_400) + F.hour(ts) * F.lit(3_600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
 def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
@@ -67,7 +69,7 @@ def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
 
     Each end is truncated to its whole second first, so 00:00:00.9 to 00:01:00.1 is 1.0.
     """
-    return (floor_epoch_micros(dropoff) - floor_epoch_micros(pickup)) / F.lit(_MICROS_PER_MINUTE)
+    return (whole_epoch_seconds(dropoff) - whole_epoch_seconds(pickup)) / F.lit(60.0)
 
 
 def calendar_parts(ts: Column) -> dict[str, Column]:
