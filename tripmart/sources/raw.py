@@ -54,7 +54,21 @@ def to_common_schema(raw: DataFrame) -> DataFrame:
     generation lacks is null. Every other value, NaN included, is kept.
     """
     schema = raw.schema
-    return raw.select(*[_convert(name, schema) for name in settings.RAW_COLUMNS])
+    converted = [_convert(name, schema) for name in settings.RAW_COLUMNS]
+    parsed_text = any(
+        name in schema.fieldNames() and schema[name].dataType.simpleString() == "string"
+        for name in settings.TIMESTAMP_COLUMNS
+    )
+    if not parsed_text:
+        return raw.select(*converted)
+    # Later row rules reference each timestamp many times, and Catalyst would inline the text
+    # parse (a regular expression and a cast) into every reference. Producing the two parsed
+    # timestamps through a one-element generator evaluates the parse once per row: filters
+    # above a generator's output are not pushed into it. Other columns stay plain, so unused
+    # ones are still pruned from the scan.
+    stamps = [c for name, c in zip(settings.RAW_COLUMNS, converted) if name in settings.TIMESTAMP_COLUMNS]
+    others = [c for name, c in zip(settings.RAW_COLUMNS, converted) if name not in settings.TIMESTAMP_COLUMNS]
+    return raw.select(*others, F.inline(F.array(F.struct(*stamps)))).select(*settings.RAW_COLUMNS)
 
 
 def combine_generations(generations: Iterable[DataFrame]) -> DataFrame:
