@@ -113,9 +113,9 @@ def survivor_order(columns: Sequence[str] = settings.SURVIVOR_ORDER) -> list[Col
     return [F.col(c).desc_nulls_last() for c in columns]
 
 
-DEDUP_COLUMNS = ["trip_id", *settings.TRIP_KEY_COLUMNS] + [
-    c for c in settings.STAGING_INPUT_COLUMNS if c not in settings.TRIP_KEY_COLUMNS
-] + ["year", "month"]
+# Columns kept by deduplication: the key, the 15 raw columns staging reads (in raw order), and
+# the pickup period.
+DEDUP_COLUMNS = ["trip_id", *[c for c in settings.RAW_COLUMNS if c in settings.STAGING_INPUT_COLUMNS], "year", "month"]
 
 
 def rank_copies(df: DataFrame, key: str = "trip_id", order: Sequence[str] = settings.SURVIVOR_ORDER) -> DataFrame:
@@ -129,7 +129,7 @@ def dedup_by_key(valid: DataFrame, key: str = "trip_id", order: Sequence[str] =
 
     A ``row_number() = 1`` filter lets Spark plan a partial group limit before the shuffle,
     so each map task already reduces a hot key to one row per partition.
-    Output columns: trip_id, the seven key inputs, the eight measures, year and month.
+    Output columns: trip_id, the 15 raw columns staging reads, year and month.
     """
     if key not in valid.columns:
         valid = with_trip_id(valid)
@@ -204,22 +204,6 @@ def with_filter_reason(raw_common: DataFrame) -> DataFrame:
     return df.withColumn("reason", first_failed_rule())
 
 
-def with_rejection_reason(raw_common: DataFrame) -> DataFrame:
-    """Every coerced raw row with the first reason it is dropped, or ``kept``.
-
-    Rows that pass the filters are ranked per trip_id by the survivor order; all but the first
-    are ``duplicate``. The ranking window covers only those rows.
-    """
-    tagged = with_filter_reason(raw_common)
-    window = Window.partitionBy("reason", "trip_id").orderBy(*survivor_order())
-    ranked = with_trip_id(tagged).withColumn("copy_rank", F.row_number().over(window))
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(F.col("copy_rank") == 1, F.lit("kept")).otherwise(F.lit("duplicate")),
-    )
-    return ranked.withColumn("reason", reason)
-
-
 def rejection_counts(raw_common: DataFrame) -> DataFrame:
     """Rows per (source_year, source_month, reason), without ranking individual copies.
 
@@ -257,10 +241,33 @@ def rejection_counts(raw_common: DataFrame) -> DataFrame:
     )
 
 
+def surviving_raw_rows(valid: DataFrame) -> DataFrame:
+    """The one raw row per ``trip_id`` that staging keeps, with all its raw columns.
+
+    The survivor order decides; the remaining raw columns break the ties that order leaves, so
+    exactly one of several interchangeable copies is chosen, the same one on every run.
+    """
+    tie_breakers = [F.col(c).asc_nulls_first() for c in settings.RAW_COLUMNS if c not in settings.SURVIVOR_ORDER]
+    window = Window.partitionBy("trip_id").orderBy(*survivor_order(), *tie_breakers)
+    ranked = valid.withColumn("copy_rank", F.row_number().over(window))
+    return ranked.where(F.col("copy_rank") == 1).drop("copy_rank")
+
+
 def rejected_rows(raw_common: DataFrame) -> DataFrame:
-    """Raw rows staging drops, with the first reason; the 21 raw columns plus ``reason``."""
-    labelled = with_rejection_reason(raw_common)
-    return labelled.where(F.col("reason") != "kept").select(*settings.RAW_COLUMNS, "reason")
+    """Raw rows staging drops, with the first reason; the 21 raw columns plus ``reason``.
+
+    Rows failing a rule carry that rule's name. Valid copies that lose to their survivor are
+    ``duplicate``: the valid rows minus the survivors, as a multiset (``exceptAll``). Both the
+    survivor choice (a row-number limit applied before its shuffle) and the multiset difference
+    (an aggregate over whole rows, combined on the map side) reduce a hot key or a block of
+    identical rows inside each task, so no single task receives a whole hot group.
+    """
+    tagged = with_trip_id(with_filter_reason(raw_common))
+    dropped = tagged.where(F.col("reason").isNotNull()).select(*settings.RAW_COLUMNS, "reason")
+    valid = tagged.where(F.col("reason").isNull()).select("trip_id", *settings.RAW_COLUMNS)
+    copies = valid.exceptAll(surviving_raw_rows(valid))
+    duplicates = copies.select(*settings.RAW_COLUMNS, F.lit("duplicate").alias("reason"))
+    return dropped.unionByName(duplicates)
 
 
 def sequence_key(staged: DataFrame, key: str = "trip_id", bucket_chars: int = 4) -> DataFrame:

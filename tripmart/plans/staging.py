@@ -271,8 +271,9 @@ SURVIVOR_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in settings.SURVIVOR
 
 # One surviving row per trip key (dedup_by_key).
 DEDUPLICATED_SQL = f"""
-SELECT trip_id, {", ".join(settings.TRIP_KEY_COLUMNS)}, passenger_count, trip_distance, fare_amount, extra, mta_tax,
-       tip_amount, tolls_amount, total_amount, year, month
+SELECT trip_id, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID,
+       PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, total_amount,
+       year, month
 FROM (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {SURVIVOR_ORDER_SQL}) AS rn
   FROM (SELECT *, {TRIP_KEY_SQL_EXPR} AS trip_id FROM ({IN_PERIOD_SQL}))
