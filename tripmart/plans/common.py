@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import cleaning, dimensions
 from tripmart.sources import raw as raw_source
-from tripmart.sources.tables import CURATED_FACT, RAW_LISTING, ZONE_LOOKUP, read_table
+from tripmart.sources.lookup import read_zone_lookup
+from tripmart.sources.tables import CURATED_FACT, RAW_LISTING, ZONE_LOOKUP, read_table, table_path
 
 
 def raw_generations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -32,7 +33,8 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ZONE_LOOKUP)
+    """The zone lookup with every column as text."""
+    return read_zone_lookup(spark, table_path(data_dir, ZONE_LOOKUP))
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:

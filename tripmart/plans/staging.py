@@ -16,11 +16,11 @@ from tripmart import settings
 from tripmart.functions import code_label, date_key as date_key_of, part_of_day as part_of_day_of, time_key as time_key_of
 from tripmart.functions import calendar_parts, trip_duration_minutes
 from tripmart.operators import analytics, cleaning
-from tripmart.plans.common import raw_common, raw_generations, staged_trips
+from tripmart.plans.common import raw_common, staged_trips, zones
 from tripmart.sources import raw as raw_source
 from tripmart.sources.sinks import read_back, write_partitioned
 from tripmart.sources.storage import new_run_root
-from tripmart.sources.tables import CURRENT_RAW, ZONE_LOOKUP, read_table
+from tripmart.sources.tables import CURRENT_RAW, read_table
 
 P = settings.PICKUP
 D = settings.DROPOFF
@@ -39,8 +39,7 @@ def scan_raw_periods(spark: SparkSession, data_dir: str, months: Iterable[tuple[
 
 def scan_csv_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone lookup with every column as text, exactly as stored."""
-    zones = read_table(spark, data_dir, ZONE_LOOKUP)
-    return zones.select(*[F.col(c).cast("string") for c in ("LocationID", "Borough", "Zone", "service_zone")])
+    return zones(spark, data_dir)
 
 
 def coerce_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
