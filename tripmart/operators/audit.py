@@ -160,57 +160,56 @@ def curated_audit(
     """Every audit check for every month (expected months plus those in the fact).
 
     Report rows (year, month, check_name, column_name, observed, threshold, passed). No
-    failure skips another check or month.
+    failure skips another check or month. Every measure is first reduced to one row per month
+    (orphan counts per foreign key, rows and null keys, repeated keys) or per year (keys in
+    several months); these are joined to the months once and a single projection emits all
+    nine checks.
     """
-    months = spine.select("year", "month").unionByName(fact.select("year", "month").distinct()).distinct()
-    fk_counts = (
-        foreign_key_orphans(fact, dimension_keys(dim_payment, dim_location, dim_time, dim_date))
-        .groupBy("year", "month", "check_name")
-        .agg(F.count(F.lit(1)).alias("observed"))
-    )
-    fk_names = months.select(
-        "year",
-        "month",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.lit(col).alias("column_name")) for c, col, _, _ in FOREIGN_KEYS])),
-    )
-    fk_rows = fk_names.join(fk_counts, ["year", "month", "check_name"], "left").select(
-        "year", "month", "check_name", "column_name", F.coalesce("observed", F.lit(0)).alias("observed")
-    )
     per_month = fact.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("trip_id").isNull()).alias("null_keys")
     )
-    unique = repeated_keys(fact).groupBy("year", "month").agg(F.count(F.lit(1)).alias("repeated"))
-    cross = cross_month_duplicates(fact).groupBy("year").agg(F.count(F.lit(1)).alias("cross"))
-    base = months.join(per_month, ["year", "month"], "left").join(unique, ["year", "month"], "left").join(cross, ["year"], "left")
-
-    def rows_of(check: str, column: str | None, observed: Column) -> DataFrame:
-        return base.select(
-            "year",
-            "month",
-            F.lit(check).alias("check_name"),
-            F.lit(column).cast("string").alias("column_name"),
-            F.coalesce(observed, F.lit(0)).alias("observed"),
-        )
-
-    other = (
-        rows_of("key_unique", "trip_id", F.col("repeated"))
-        .unionByName(rows_of("key_not_null", "trip_id", F.col("null_keys")))
-        .unionByName(rows_of("min_rows", None, F.col("rows")))
-        .unionByName(rows_of("cross_month_duplicates", "trip_id", F.col("cross")))
+    months = spine.select("year", "month").unionByName(per_month.select("year", "month")).distinct()
+    orphans = foreign_key_orphans(fact, dimension_keys(dim_payment, dim_location, dim_time, dim_date))
+    fk_counts = orphans.groupBy("year", "month").agg(
+        *[F.count_if(F.col("check_name") == check).alias(check) for check, _, _, _ in FOREIGN_KEYS]
     )
-    report = fk_rows.unionByName(other)
-    threshold = F.when(F.col("check_name") == "min_rows", F.lit(float(min_rows))).otherwise(F.lit(0.0))
-    observed = F.col("observed").cast("double")
-    passed = F.when(F.col("check_name") == "min_rows", observed >= threshold).otherwise(observed <= threshold)
-    return report.select(
-        F.col("year").cast("int"),
-        F.col("month").cast("int"),
-        "check_name",
-        "column_name",
-        observed.alias("observed"),
-        threshold.alias("threshold"),
-        passed.alias("passed"),
+    per_key = fact.where(F.col("trip_id").isNotNull()).groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_key.where(F.col("n") > 1).groupBy("year", "month").agg(F.count(F.lit(1)).alias("repeated"))
+    cross = (
+        per_key.groupBy("year", "trip_id")
+        .agg(F.count(F.lit(1)).alias("months"))
+        .where(F.col("months") >= 2)
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("cross"))
     )
+    base = (
+        months.join(per_month, ["year", "month"], "left")
+        .join(fk_counts, ["year", "month"], "left")
+        .join(repeated, ["year", "month"], "left")
+        .join(cross, ["year"], "left")
+    )
+    measures: list[tuple[str, str | None, Column]] = [(check, col, F.col(check)) for check, col, _, _ in FOREIGN_KEYS]
+    measures += [
+        ("key_unique", "trip_id", F.col("repeated")),
+        ("key_not_null", "trip_id", F.col("null_keys")),
+        ("min_rows", None, F.col("rows")),
+        ("cross_month_duplicates", "trip_id", F.col("cross")),
+    ]
+    structs = []
+    for check, column, measure in measures:
+        observed = F.coalesce(measure, F.lit(0)).cast("double")
+        threshold = F.lit(float(min_rows) if check == "min_rows" else 0.0)
+        passed = observed >= threshold if check == "min_rows" else observed <= threshold
+        structs.append(
+            F.struct(
+                F.lit(check).alias("check_name"),
+                F.lit(column).cast("string").alias("column_name"),
+                observed.alias("observed"),
+                threshold.alias("threshold"),
+                passed.alias("passed"),
+            )
+        )
+    return base.select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), F.inline(F.array(*structs)))
 
 
 class AuditFailed(RuntimeError):

@@ -79,11 +79,18 @@ def _report(df: DataFrame, entries: Sequence[tuple[str, Column | None, Column, f
     return rows.where(F.col("observed").isNotNull())
 
 
+def data_file_counts(listing: DataFrame) -> DataFrame:
+    """Finished data files per (year, month) of a storage listing."""
+    return data_file_months(listing).groupBy("year", "month").agg(F.count(F.lit(1)).alias("files"))
+
+
+def source_present_entries() -> list:
+    return [("source_present", None, F.coalesce(F.col("files"), F.lit(0)), 1, ">=")]
+
+
 def check_source_present(spine: DataFrame, listing: DataFrame) -> DataFrame:
     """Per month of the spine: the number of finished data files; passes with at least one."""
-    files = data_file_months(listing).groupBy("year", "month").agg(F.count(F.lit(1)).alias("files"))
-    per_month = spine.join(files, ["year", "month"], "left").fillna(0, subset=["files"])
-    return _report(per_month, [("source_present", None, F.col("files"), 1, ">=")])
+    return _report(spine.join(data_file_counts(listing), ["year", "month"], "left"), source_present_entries())
 
 
 def _schema_flags(raw: DataFrame) -> dict[str, Column]:
@@ -123,74 +130,98 @@ def raw_month_profile(generations: Mapping[str, DataFrame]) -> DataFrame:
     return unioned.groupBy(F.col("source_year").alias("year"), F.col("source_month").alias("month")).agg(*aggs)
 
 
-def _with_spine(spine: DataFrame, profile: DataFrame) -> DataFrame:
-    """Every spine month with its profile; months without rows count zero."""
-    joined = spine.join(profile, ["year", "month"], "left")
-    zero_cols = ["rows", "negative"] + [f"null__{c}" for c in settings.REQUIRED_COLUMNS]
-    return joined.fillna(0, subset=zero_cols)
+def _rows() -> Column:
+    return F.coalesce(F.col("rows"), F.lit(0))
+
+
+def _nulls(column: str) -> Column:
+    return F.coalesce(F.col(f"null__{column}"), F.lit(0))
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+
+# Entry builders: each returns (check_name, column_name, observed, threshold, comparison) for a
+# DataFrame holding spine months left-joined to the month profile. Schema checks observe null
+# for months without rows, which drops their rows.
+
+
+def required_columns_entries() -> list:
+    return [("required_columns", F.lit(c), F.col(f"has__{c}"), 1, ">=") for c in settings.REQUIRED_COLUMNS]
+
+
+def column_types_entries() -> list:
+    return [("column_types", F.lit(c), F.col(f"type__{c}"), 1, ">=") for c in settings.ASSERTED_TYPES]
+
+
+def min_rows_entries(min_rows: int) -> list:
+    return [("min_rows", None, _rows(), min_rows, ">=")]
+
+
+def not_null_entries() -> list:
+    return [("not_null", F.lit(c), _nulls(c), 0, "<=") for c in settings.TIMESTAMP_COLUMNS]
 
 
-def _in_spine(spine: DataFrame, profile: DataFrame) -> DataFrame:
-    return profile.join(spine, ["year", "month"], "left_semi")
+def negative_duration_entries(max_share: float) -> list:
+    return [("negative_duration", None, _share(F.coalesce(F.col("negative"), F.lit(0)), _rows()), max_share, "<=")]
+
+
+def column_null_rate_entries(max_share: float) -> list:
+    return [("column_null_rate", F.lit(c), _share(_nulls(c), _rows()), max_share, "<=") for c in settings.REQUIRED_COLUMNS]
+
+
+def total_null_rate_entries(max_share: float) -> list:
+    nulls = None
+    for c in settings.REQUIRED_COLUMNS:
+        nulls = _nulls(c) if nulls is None else nulls + _nulls(c)
+    cells = _rows() * F.lit(len(settings.REQUIRED_COLUMNS))
+    return [("total_null_rate", None, _share(nulls, cells), max_share, "<=")]
+
+
+def _months(spine: DataFrame, profile: DataFrame) -> DataFrame:
+    return spine.join(profile, ["year", "month"], "left")
 
 
 def check_required_columns(spine: DataFrame, profile: DataFrame) -> DataFrame:
     """Per month with rows and required column: 1 when the month's data has the column."""
-    entries = [("required_columns", F.lit(c), F.col(f"has__{c}"), 1, ">=") for c in settings.REQUIRED_COLUMNS]
-    return _report(_in_spine(spine, profile), entries)
+    return _report(_months(spine, profile), required_columns_entries())
 
 
 def check_column_types(spine: DataFrame, profile: DataFrame) -> DataFrame:
     """Per month with rows and asserted column present: 1 when its stored type is accepted."""
-    entries = [("column_types", F.lit(c), F.col(f"type__{c}"), 1, ">=") for c in settings.ASSERTED_TYPES]
-    return _report(_in_spine(spine, profile), entries)
+    return _report(_months(spine, profile), column_types_entries())
 
 
 def check_min_rows(spine: DataFrame, profile: DataFrame, min_rows: int = settings.GATE_MIN_ROWS) -> DataFrame:
     """Per month: raw rows, passing with at least ``min_rows``."""
-    return _report(_with_spine(spine, profile), [("min_rows", None, F.col("rows"), min_rows, ">=")])
+    return _report(_months(spine, profile), min_rows_entries(min_rows))
 
 
 def check_not_null(spine: DataFrame, profile: DataFrame) -> DataFrame:
     """Per month and timestamp column: rows null after conversion; passes with none."""
-    entries = [("not_null", F.lit(c), F.col(f"null__{c}"), 0, "<=") for c in settings.TIMESTAMP_COLUMNS]
-    return _report(_with_spine(spine, profile), entries)
-
-
-def _share(part: Column, whole: Column) -> Column:
-    return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+    return _report(_months(spine, profile), not_null_entries())
 
 
 def check_negative_duration(
     spine: DataFrame, profile: DataFrame, max_share: float = settings.GATE_MAX_NEGATIVE_DURATION_SHARE
 ) -> DataFrame:
     """Per month: share of rows whose dropoff precedes the pickup, against ``max_share``."""
-    df = _with_spine(spine, profile)
-    return _report(df, [("negative_duration", None, _share(F.col("negative"), F.col("rows")), max_share, "<=")])
+    return _report(_months(spine, profile), negative_duration_entries(max_share))
 
 
 def check_column_null_rate(
     spine: DataFrame, profile: DataFrame, max_share: float = settings.GATE_MAX_COLUMN_NULL_SHARE
 ) -> DataFrame:
     """Per month and required column: null share, against ``max_share``."""
-    df = _with_spine(spine, profile)
-    entries = [
-        ("column_null_rate", F.lit(c), _share(F.col(f"null__{c}"), F.col("rows")), max_share, "<=")
-        for c in settings.REQUIRED_COLUMNS
-    ]
-    return _report(df, entries)
+    return _report(_months(spine, profile), column_null_rate_entries(max_share))
 
 
 def check_total_null_rate(
     spine: DataFrame, profile: DataFrame, max_share: float = settings.GATE_MAX_TOTAL_NULL_SHARE
 ) -> DataFrame:
     """Per month: null cells of the required columns over rows times their number."""
-    df = _with_spine(spine, profile)
-    nulls = None
-    for c in settings.REQUIRED_COLUMNS:
-        nulls = F.col(f"null__{c}") if nulls is None else nulls + F.col(f"null__{c}")
-    cells = F.col("rows") * F.lit(len(settings.REQUIRED_COLUMNS))
-    return _report(df, [("total_null_rate", None, _share(nulls, cells), max_share, "<=")])
+    return _report(_months(spine, profile), total_null_rate_entries(max_share))
 
 
 def raw_quality_report(
@@ -202,22 +233,24 @@ def raw_quality_report(
     max_total_null_pct: float = settings.GATE_MAX_TOTAL_NULL_SHARE,
     max_neg_duration_pct: float = settings.GATE_MAX_NEGATIVE_DURATION_SHARE,
 ) -> DataFrame:
-    """The full gate report for the spine's months: every check's rows, one data scan."""
-    profile = raw_month_profile(generations)
-    parts = [
-        check_source_present(spine, listing),
-        check_required_columns(spine, profile),
-        check_column_types(spine, profile),
-        check_min_rows(spine, profile, min_rows),
-        check_not_null(spine, profile),
-        check_negative_duration(spine, profile, max_neg_duration_pct),
-        check_column_null_rate(spine, profile, max_col_null_pct),
-        check_total_null_rate(spine, profile, max_total_null_pct),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """The full gate report for the spine's months: every check's rows from one data scan.
+
+    The month profile (one aggregate over all raw generations) and the file counts (one
+    aggregate over the listing) are joined to the spine once, and a single projection emits
+    every check's rows, so the raw data is read once per generation.
+    """
+    months = _months(spine, raw_month_profile(generations)).join(data_file_counts(listing), ["year", "month"], "left")
+    entries = (
+        source_present_entries()
+        + required_columns_entries()
+        + column_types_entries()
+        + min_rows_entries(min_rows)
+        + not_null_entries()
+        + negative_duration_entries(max_neg_duration_pct)
+        + column_null_rate_entries(max_col_null_pct)
+        + total_null_rate_entries(max_total_null_pct)
+    )
+    return _report(months, entries)
 
 
 def _check_rank(check: Column, order: Sequence[str]) -> Column:
