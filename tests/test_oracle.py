@@ -59,6 +59,11 @@ CASES = {
     "check_column_null_rate": (quality.check_column_null_rate, quality.CHECK_COLUMN_NULL_RATE_SQL),
     "check_total_null_rate": (quality.check_total_null_rate, quality.CHECK_TOTAL_NULL_RATE_SQL),
     "check_source_present": (quality.check_source_present, quality.CHECK_SOURCE_PRESENT_SQL),
+    "check_required_columns": (quality.check_required_columns, quality.CHECK_REQUIRED_COLUMNS_SQL),
+    "check_column_types": (quality.check_column_types, quality.CHECK_COLUMN_TYPES_SQL),
+    "raw_quality_report": (quality.raw_quality_report, quality.RAW_QUALITY_REPORT_SQL),
+    "raw_quality_gate": (quality.raw_quality_gate, quality.RAW_QUALITY_GATE_SQL),
+    "curated_audit": (quality.curated_audit, quality.CURATED_AUDIT_SQL),
 }
 
 

@@ -360,3 +360,111 @@ FROM ({_RAW_SPINE_SQL}) s LEFT JOIN (
 ) f USING (year, month)
 """
 )
+
+_GENERATION_MONTHS_SQL = f"""
+SELECT DISTINCT 'trip_records' AS t, source_year AS year, source_month AS month FROM trip_records
+UNION ALL
+SELECT DISTINCT 'legacy_trip_records' AS t, source_year AS year, source_month AS month FROM legacy_trip_records
+"""
+
+_STORED_COLUMNS_SQL = """
+SELECT table_name AS t, column_name, data_type FROM information_schema.columns
+WHERE table_name IN ('trip_records', 'legacy_trip_records')
+"""
+
+CHECK_REQUIRED_COLUMNS_SQL = _report_sql(
+    f"""
+SELECT m.year, m.month, 'required_columns' AS check_name, r.column_name,
+  min(CASE WHEN c.column_name IS NULL THEN 0 ELSE 1 END) AS observed, 1 AS threshold,
+  min(CASE WHEN c.column_name IS NULL THEN 0 ELSE 1 END) >= 1 AS passed
+FROM ({_GENERATION_MONTHS_SQL}) m
+JOIN ({_RAW_SPINE_SQL}) s ON s.year = m.year AND s.month = m.month
+CROSS JOIN (SELECT unnest([{_REQUIRED_SQL}]) AS column_name) r
+LEFT JOIN ({_STORED_COLUMNS_SQL}) c ON c.t = m.t AND c.column_name = r.column_name
+GROUP BY m.year, m.month, r.column_name
+"""
+)
+
+# Accepted stored types (DuckDB names) of the asserted raw columns.
+_ACCEPTED_TYPES_SQL = """
+SELECT * FROM (VALUES
+  ('tpep_pickup_datetime', 'TIMESTAMP'), ('tpep_dropoff_datetime', 'TIMESTAMP'),
+  ('passenger_count', 'BIGINT'), ('passenger_count', 'DOUBLE'), ('trip_distance', 'DOUBLE'),
+  ('fare_amount', 'DOUBLE'), ('total_amount', 'DOUBLE'), ('PULocationID', 'INTEGER'), ('DOLocationID', 'INTEGER')
+) AS a(column_name, data_type)
+"""
+
+CHECK_COLUMN_TYPES_SQL = _report_sql(
+    f"""
+SELECT m.year, m.month, 'column_types' AS check_name, c.column_name,
+  min(CASE WHEN EXISTS (SELECT 1 FROM ({_ACCEPTED_TYPES_SQL}) a WHERE a.column_name = c.column_name AND a.data_type = c.data_type)
+    THEN 1 ELSE 0 END) AS observed, 1 AS threshold,
+  min(CASE WHEN EXISTS (SELECT 1 FROM ({_ACCEPTED_TYPES_SQL}) a WHERE a.column_name = c.column_name AND a.data_type = c.data_type)
+    THEN 1 ELSE 0 END) >= 1 AS passed
+FROM ({_GENERATION_MONTHS_SQL}) m
+JOIN ({_RAW_SPINE_SQL}) s ON s.year = m.year AND s.month = m.month
+JOIN ({_STORED_COLUMNS_SQL}) c ON c.t = m.t
+WHERE c.column_name IN (SELECT DISTINCT column_name FROM ({_ACCEPTED_TYPES_SQL}))
+GROUP BY m.year, m.month, c.column_name
+"""
+)
+
+RAW_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT * FROM ({sql})"
+    for sql in (
+        CHECK_SOURCE_PRESENT_SQL,
+        CHECK_REQUIRED_COLUMNS_SQL,
+        CHECK_COLUMN_TYPES_SQL,
+        CHECK_MIN_ROWS_SQL,
+        CHECK_NOT_NULL_SQL,
+        CHECK_NEGATIVE_DURATION_SQL,
+        CHECK_COLUMN_NULL_RATE_SQL,
+        CHECK_TOTAL_NULL_RATE_SQL,
+    )
+)
+
+_CHECK_RANK_SQL = "CASE check_name " + " ".join(
+    f"WHEN '{name}' THEN {i}" for i, name in enumerate(settings.GATE_CHECK_ORDER)
+) + " END"
+
+RAW_QUALITY_GATE_SQL = f"""
+SELECT year, month, bool_and(passed) AS passed,
+  arg_min(check_name, {_CHECK_RANK_SQL}) FILTER (WHERE NOT passed) AS first_failed_check,
+  CAST(count(DISTINCT check_name) FILTER (WHERE NOT passed) AS INTEGER) AS failed_checks
+FROM ({RAW_QUALITY_REPORT_SQL}) GROUP BY year, month
+"""
+
+_FK_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT year, month, '{check}' AS check_name, '{col}' AS column_name, count(*) AS n FROM ({sql}) GROUP BY year, month"
+    for check, col, sql in (
+        ("fk_payment", "payment_type_id", FK_PAYMENT_SQL),
+        ("fk_pickup_location", "pickup_location_id", FK_PICKUP_LOCATION_SQL),
+        ("fk_dropoff_location", "dropoff_location_id", FK_DROPOFF_LOCATION_SQL),
+        ("fk_time", "pickup_time_id", FK_TIME_SQL),
+        ("fk_date", "pickup_date_id", FK_DATE_SQL),
+    )
+)
+
+CURATED_AUDIT_SQL = f"""
+WITH months AS (SELECT year, month FROM ({_CURATED_SPINE_SQL}) UNION SELECT DISTINCT year, month FROM curated_trips),
+checks AS (
+  SELECT * FROM (VALUES ('fk_payment', 'payment_type_id'), ('fk_pickup_location', 'pickup_location_id'),
+    ('fk_dropoff_location', 'dropoff_location_id'), ('fk_time', 'pickup_time_id'), ('fk_date', 'pickup_date_id'),
+    ('key_unique', 'trip_id'), ('key_not_null', 'trip_id'), ('min_rows', NULL), ('cross_month_duplicates', 'trip_id')
+  ) AS c(check_name, column_name)
+),
+measures AS (
+  SELECT year, month, check_name, n FROM ({_FK_COUNTS_SQL})
+  UNION ALL SELECT year, month, 'key_unique', count(*) FROM ({CHECK_KEY_UNIQUE_SQL}) GROUP BY year, month
+  UNION ALL SELECT year, month, 'key_not_null', count(*) FILTER (WHERE trip_id IS NULL) FROM curated_trips GROUP BY year, month
+  UNION ALL SELECT year, month, 'min_rows', count(*) FROM curated_trips GROUP BY year, month
+  UNION ALL SELECT m.year, m.month, 'cross_month_duplicates', x.n FROM months m
+    JOIN (SELECT year, count(*) AS n FROM ({CHECK_CROSS_MONTH_DUPLICATES_SQL}) GROUP BY year) x ON x.year = m.year
+)
+SELECT CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month, c.check_name, c.column_name,
+  CAST(coalesce(x.n, 0) AS DOUBLE) AS observed,
+  CAST(CASE WHEN c.check_name = 'min_rows' THEN {settings.CURATED_MIN_ROWS} ELSE 0 END AS DOUBLE) AS threshold,
+  CASE WHEN c.check_name = 'min_rows' THEN coalesce(x.n, 0) >= {settings.CURATED_MIN_ROWS} ELSE coalesce(x.n, 0) <= 0 END AS passed
+FROM months m CROSS JOIN checks c
+LEFT JOIN measures x ON x.year = m.year AND x.month = m.month AND x.check_name = c.check_name
+"""
