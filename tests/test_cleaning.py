@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import GOLDEN, raw_frame, row
 from tripmart.operators import cleaning
+from tripmart.plans.common import raw_common, staged_trips
 
 P = GOLDEN["tpep_pickup_datetime"]
 
@@ -81,8 +83,6 @@ def test_exact_repeats_add_no_rows(spark):
 
 
 def test_result_does_not_depend_on_partitioning(spark, sf_small):
-    from tripmart.plans.common import raw_common
-
     raw = raw_common(spark, sf_small)
     one = cleaning.stage(raw.repartition(1)).collect()
     many = cleaning.stage(raw.repartition(13)).collect()
@@ -90,10 +90,6 @@ def test_result_does_not_depend_on_partitioning(spark, sf_small):
 
 
 def test_all_months_equal_union_of_single_months(spark, sf_small):
-    from pyspark.sql import functions as F
-
-    from tripmart.plans.common import raw_common
-
     raw = raw_common(spark, sf_small)
     whole = sorted(map(tuple, cleaning.stage(raw).collect()))
     months = [(r.source_year, r.source_month) for r in raw.select("source_year", "source_month").distinct().collect()]
@@ -105,8 +101,6 @@ def test_all_months_equal_union_of_single_months(spark, sf_small):
 
 
 def test_sequence_key_is_gapless_and_stable(spark, sf_small):
-    from tripmart.plans.common import staged_trips
-
     staged = staged_trips(spark, sf_small)
     first = {r.trip_id: r.trip_seq for r in cleaning.sequence_key(staged).collect()}
     again = {r.trip_id: r.trip_seq for r in cleaning.sequence_key(staged.repartition(5), bucket_chars=2).collect()}
@@ -115,8 +109,6 @@ def test_sequence_key_is_gapless_and_stable(spark, sf_small):
 
 
 def test_rejections_and_survivors_make_up_the_input(spark, sf_small):
-    from tripmart.plans.common import raw_common
-
     raw = raw_common(spark, sf_small)
     rejected = cleaning.rejected_rows(raw)
     counts = {(r.source_year, r.source_month, r.reason): r.rows for r in cleaning.rejection_counts(raw).collect()}

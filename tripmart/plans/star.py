@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tripmart.sources import catalog, sinks
 from tripmart.sources.raw import month_filter
 from tripmart.sources.storage import new_run_root
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = ("fact_trips", "dim_date", "dim_time", "dim_location", "dim_payment")
 
 
@@ -93,7 +96,7 @@ def write_partitioned(
     """Write staged trips of ``months`` (all by default) partitioned by year and month.
 
     Only months present in the new rows are replaced. Requested months that received no rows
-    keep their old rows and are reported in the session log. Returns the target read back.
+    keep their old rows and are reported as a warning. Returns the target read back.
     """
     root = root or new_run_root(spark, "write_partitioned")
     path = f"{root}/staging"
@@ -102,7 +105,7 @@ def write_partitioned(
         staged = staged.where(month_filter(months, "year", "month"))
     empty = sinks.write_partitioned(staged, path, requested=months)
     if empty:
-        spark.sparkContext.setJobDescription(f"months without new rows: {empty}")
+        log.warning("requested months received no rows and keep their old rows: %s", empty)
     return sinks.read_back(spark, path, settings.STAGING_SCHEMA)
 
 
