@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, row
-from tripmart.plans.common import staged_trips
+from tripmart.operators import cleaning
+from tripmart.plans.common import raw_common, staged_trips
 from tripmart.streaming import staging_stream
 
 
@@ -41,3 +42,27 @@ def test_merge_replaces_a_copy_only_when_it_ranks_higher(spark, scratch):
     assert [r.total_amount for r in spark.read.parquet(f"{scratch}/staging").collect()] == [20.5]
     handler(raw_frame(spark, [row(total_amount=21.5)]), 2)
     assert [r.total_amount for r in spark.read.parquet(f"{scratch}/staging").collect()] == [21.5]
+
+
+def test_resume_with_late_higher_copies_equals_batch(spark, sf_small, scratch):
+    """Files arrive in two waves, one file per micro-batch; the second wave holds later copies."""
+    tables = f"{scratch}/tables"
+    current = spark.read.parquet(f"{sf_small}/trip_records.parquet")
+    legacy = spark.read.parquet(f"{sf_small}/legacy_trip_records.parquet")
+    early = current.where(F.col("source_month") <= 6)
+    late = current.where(F.col("source_month") > 6)
+    # Made-up resends: copies of early trips with a higher total, which must replace them.
+    resends = early.where(F.col("VendorID") == 2).withColumn("total_amount", F.col("total_amount") + 1.0)
+    early.repartition(3).write.parquet(f"{tables}/trip_records.parquet")
+    legacy.repartition(2).write.parquet(f"{tables}/legacy_trip_records.parquet")
+    root = f"{scratch}/out"
+    staging_stream.run_staging_stream(spark, tables, root, files_per_batch=1)
+    late.repartition(2).write.mode("append").parquet(f"{tables}/trip_records.parquet")
+    resends.repartition(2).write.mode("append").parquet(f"{tables}/trip_records.parquet")
+    staging_stream.run_staging_stream(spark, tables, root, files_per_batch=1)
+
+    columns = staged_trips(spark, sf_small).columns
+    got = rows_of(spark.read.parquet(f"{root}/staging").select(*columns))
+    want = rows_of(cleaning.stage(raw_common(spark, tables)))
+    assert got == want
+    assert len(got) == staged_trips(spark, sf_small).count()
