@@ -71,6 +71,19 @@ def to_common_schema(raw: DataFrame) -> DataFrame:
     return raw.select(*others, F.inline(F.array(F.struct(*stamps)))).select(*settings.RAW_COLUMNS)
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` spread round-robin over the task slots when its scan yields fewer splits.
+
+    A raw file written by one writer may hold a single row group, which Spark cannot split, so
+    a handful of such files would leave most task slots idle during the row-level work. When
+    the scan already has at least as many splits as slots, ``df`` is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def combine_generations(generations: Iterable[DataFrame]) -> DataFrame:
     """Union raw generations after converting each to the common schema."""
     out = None
@@ -79,7 +92,7 @@ def combine_generations(generations: Iterable[DataFrame]) -> DataFrame:
         out = common if out is None else out.unionByName(common)
     if out is None:
         raise ValueError("no raw generation given")
-    return out
+    return spread_if_few_splits(out)
 
 
 def read_generations(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_GENERATIONS) -> dict[str, DataFrame]:
