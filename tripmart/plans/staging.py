@@ -19,7 +19,7 @@ from tripmart.operators import analytics, cleaning
 from tripmart.plans.common import raw_common, staged_trips, zones
 from tripmart.sources import raw as raw_source
 from tripmart.sources.sinks import read_back, write_partitioned
-from tripmart.sources.storage import new_run_root
+from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 from tripmart.sources.tables import CURRENT_RAW, read_table
 
 P = settings.PICKUP
@@ -141,8 +141,14 @@ def part_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless 1..N number for each staged trip, stable across reruns."""
-    return cleaning.sequence_key(staged_trips(spark, data_dir))
+    """A gapless 1..N number for each staged trip, stable across reruns.
+
+    Numbering reads the trip keys twice (bucket counts, then numbers), so the keys are
+    checkpointed once in the shared folder rather than staged twice from the raw tables.
+    """
+    ensure_checkpoint_dir(spark)
+    keys = staged_trips(spark, data_dir).select("trip_id").checkpoint(eager=True)
+    return cleaning.sequence_key(keys)
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

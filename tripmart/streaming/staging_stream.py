@@ -71,24 +71,29 @@ class MergeIntoStaging:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        merged = None
         try:
-            survivors = cleaning.dedup_by_key(cleaning.with_trip_id(cleaning.valid_in_period(batch)))
+            valid = cleaning.with_trip_id(cleaning.valid_in_period(batch))
             # At most one row per month of pickups in the batch.
-            months = [(r.year, r.month) for r in survivors.select("year", "month").distinct().collect()]
+            months = [(r.year, r.month) for r in valid.select("year", "month").distinct().collect()]
             if not months:
                 return
-            merged = survivors
+            survivors = cleaning.dedup_by_key(valid)
             if path_exists(spark, self.state_path):
                 existing = spark.read.parquet(self.state_path).where(month_filter(months, "year", "month"))
-                merged = cleaning.dedup_by_key(existing.select(*cleaning.DEDUP_COLUMNS).unionByName(survivors))
-            # Materialise before the months it was read from are replaced.
-            merged = merged.checkpoint(eager=True)
+                both = existing.select(*cleaning.DEDUP_COLUMNS).unionByName(survivors)
+                # Materialise before the months it was read from are replaced.
+                merged = cleaning.dedup_by_key(both).checkpoint(eager=True)
+            else:
+                merged = survivors.persist()
             sinks.write_partitioned(merged, self.state_path)
             staged = cleaning.project_staging(cleaning.enrich(merged))
             sinks.write_partitioned(staged, self.staging_path)
             if self.hourly_path:
                 sinks.write_partitioned(hourly_counts(staged), self.hourly_path)
         finally:
+            if merged is not None:
+                merged.unpersist()
             batch.unpersist()
 
 
