@@ -15,6 +15,7 @@ from tripmart import settings
 from tripmart.functions import code_label, date_attributes
 from tripmart.operators.joins import sized_broadcast
 
+# Sizes of the dimensions this module joins by construction (see ``dimensions``).
 TIME_DIM_ROWS = 24 * 7
 PAYMENT_DIM_ROWS = len(settings.PAYMENT_TYPES)
 
@@ -44,8 +45,8 @@ def star_join(fact: DataFrame, dim_time: DataFrame, dim_payment: DataFrame, loca
     do = loc.select(
         F.col("location_key").alias("do_key"), F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone")
     )
-    tdim = F.broadcast(dim_time.select(F.col("time_key"), "part_of_day"))
-    pdim = F.broadcast(dim_payment.select(F.col("payment_key"), "payment_type", "is_cash"))
+    tdim = sized_broadcast(dim_time.select(F.col("time_key"), "part_of_day"), known_rows=TIME_DIM_ROWS)
+    pdim = sized_broadcast(dim_payment.select(F.col("payment_key"), "payment_type", "is_cash"), known_rows=PAYMENT_DIM_ROWS)
     full_date = date_of_key(F.col("year"), F.col("pickup_date_id"))
     joined = (
         fact.join(tdim, fact["pickup_time_id"] == tdim["time_key"], "left")
@@ -74,7 +75,7 @@ def star_join(fact: DataFrame, dim_time: DataFrame, dim_payment: DataFrame, loca
 
 def with_time_parts(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     """The fact with ``hour``, ``day_of_week`` and ``part_of_day`` from the time dimension."""
-    tdim = F.broadcast(dim_time.select("time_key", "hour", "day_of_week", "part_of_day"))
+    tdim = sized_broadcast(dim_time.select("time_key", "hour", "day_of_week", "part_of_day"), known_rows=TIME_DIM_ROWS)
     return fact.join(tdim, fact["pickup_time_id"] == tdim["time_key"], "left").drop("time_key")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripmart import settings
-from tripmart.operators import analytics, dimensions
-from tripmart.plans.common import curated, fact, locations, staged_trips, zones
+from tripmart.operators import analytics, cleaning, dimensions
+from tripmart.plans.common import curated, fact, locations, raw_generations, staged_trips, zones
 from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, STAGED_TRIPS_SQL
 from tripmart.sources import catalog, sinks
-from tripmart.sources.raw import month_filter
+from tripmart.sources.raw import combine_generations, month_filter, require_columns
 from tripmart.sources.storage import new_run_root
 
 log = logging.getLogger(__name__)
@@ -100,9 +100,15 @@ def write_partitioned(
     """
     root = root or new_run_root(spark, "write_partitioned")
     path = f"{root}/staging"
-    staged = staged_trips(spark, data_dir)
-    if months is not None:
-        staged = staged.where(month_filter(months, "year", "month"))
+    if months is None:
+        staged = staged_trips(spark, data_dir)
+    else:
+        # A staged trip's pickup month is its file's month, so choosing raw rows by their stored
+        # source period selects the same trips and lets the scan skip the other months.
+        generations = raw_generations(spark, data_dir)
+        require_columns(generations)
+        chosen = [raw.where(month_filter(months)) for raw in generations.values()]
+        staged = cleaning.stage(combine_generations(chosen))
     empty = sinks.write_partitioned(staged, path, requested=months)
     if empty:
         log.warning("requested months received no rows and keep their old rows: %s", empty)
