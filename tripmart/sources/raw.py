@@ -76,10 +76,15 @@ def spread_if_few_splits(df: DataFrame) -> DataFrame:
 
     A raw file written by one writer may hold a single row group, which Spark cannot split, so
     a handful of such files would leave most task slots idle during the row-level work. When
-    the scan already has at least as many splits as slots, ``df`` is returned unchanged.
+    the scan already has at least as many splits as slots, ``df`` is returned unchanged, as it
+    is on sessions that do not expose the split count (Spark Connect).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots)
 

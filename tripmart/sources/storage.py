@@ -42,21 +42,29 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tripmart/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table written by Spark) rather than a single file."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def holds_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds at least one visible data file (plain or partitioned)."""
     if not path_exists(spark, path):
         return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     files = fs.listFiles(hpath, True)
     while files.hasNext():
         name = files.next().getPath().toString()

@@ -21,17 +21,10 @@ from tripmart import settings
 from tripmart.operators import cleaning
 from tripmart.sources import sinks
 from tripmart.sources.raw import month_filter, to_common_schema
-from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root, path_exists
+from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists
 from tripmart.sources.tables import RAW_GENERATIONS, read_table, table_path
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(hpath).isDirectory())
-
-
 def raw_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """One raw generation as a file stream in the common schema.
 
@@ -41,7 +34,7 @@ def raw_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: i
     path = table_path(data_dir, name)
     stored = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(stored).option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         stream = reader.parquet(path)
     else:
         stream = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
