@@ -44,6 +44,8 @@ CASES = {
     "zone_pair_trips": (analysis.zone_pair_trips, analysis.ZONE_PAIR_TRIPS_SQL),
     "monthly_growth": (analysis.monthly_growth, analysis.MONTHLY_GROWTH_SQL),
     "daily_trip_series": (analysis.daily_trip_series, analysis.DAILY_TRIP_SERIES_SQL),
+    "staged_month_summary": (analysis.staged_month_summary, analysis.STAGED_MONTH_SUMMARY_SQL),
+    "payment_mix_by_borough": (analysis.payment_mix_by_borough, analysis.PAYMENT_MIX_BY_BOROUGH_SQL),
     "fk_payment": (quality.fk_payment, quality.FK_PAYMENT_SQL),
     "fk_pickup_location": (quality.fk_pickup_location, quality.FK_PICKUP_LOCATION_SQL),
     "fk_dropoff_location": (quality.fk_dropoff_location, quality.FK_DROPOFF_LOCATION_SQL),

@@ -342,3 +342,36 @@ def duplicate_report(valid: DataFrame) -> DataFrame:
         (F.col("valid_rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
         "keys_with_copies",
     )
+
+
+def staged_month_summary(raw_counts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per source month: delivered raw rows, staged trips, the kept share and staged revenue.
+
+    ``raw_counts`` holds (source_year, source_month, rows) of the delivered raw rows. A staged
+    trip's pickup month is its file's month, so the fact's (year, month) lines up with it.
+    """
+    staged = fact.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("staged_trips"), F.sum(_dbl(F.col("revenue"))).alias("revenue")
+    )
+    raw = raw_counts.select(F.col("source_year").alias("year"), F.col("source_month").alias("month"), F.col("rows").alias("raw_rows"))
+    joined = raw.join(staged, ["year", "month"], "left")
+    trips = F.coalesce(F.col("staged_trips"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "year",
+        "month",
+        F.col("raw_rows").cast("bigint").alias("raw_rows"),
+        trips.alias("staged_trips"),
+        (trips / F.col("raw_rows")).alias("kept_share"),
+        "revenue",
+    )
+
+
+def payment_mix_by_borough(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips per pickup borough and payment label, with each label's share of the borough."""
+    joined = with_pickup_place(fact, locations).withColumn(
+        "payment_type_name", code_label(F.col("payment_type_id"), settings.PAYMENT_TYPES)
+    )
+    counts = joined.groupBy("pickup_borough", "payment_type_name").agg(F.count(F.lit(1)).alias("trips"))
+    # The window runs over the aggregate: at most one row per borough and payment label.
+    borough_trips = F.sum("trips").over(Window.partitionBy("pickup_borough"))
+    return counts.select("pickup_borough", "payment_type_name", "trips", (F.col("trips") / borough_trips).alias("share"))

@@ -8,10 +8,11 @@ location dimension is broadcast after a row-count check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators import analytics, dimensions
-from tripmart.plans.common import fact, locations
-from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, STAGED_TRIPS_SQL
+from tripmart.plans.common import fact, locations, raw_common
+from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, RAW_COMMON_SQL, STAGED_TRIPS_SQL
 from tripmart.plans.star import FACT_TRIPS_SQL, LOCATION_ROLES_SQL
 
 
@@ -80,6 +81,17 @@ def fare_quantiles_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.fare_quantiles_by_payment(fact(spark, data_dir))
 
 
+def staged_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered raw rows against staged trips and revenue, per month."""
+    delivered = raw_common(spark, data_dir).groupBy("source_year", "source_month").agg(F.count(F.lit(1)).alias("rows"))
+    return analytics.staged_month_summary(delivered, fact(spark, data_dir))
+
+
+def payment_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each payment type among the trips picked up in each borough."""
+    return analytics.payment_mix_by_borough(fact(spark, data_dir), locations(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the analyses, over the fact built from the raw tables.
 
 _POD = PART_OF_DAY_SQL_EXPR.format(h="(pickup_time_id // 100)")
@@ -186,3 +198,23 @@ SELECT a.pickup_date, a.trips, a.revenue,
   (SELECT coalesce(sum(b.trips), 0) FROM d b WHERE b.pickup_date BETWEEN a.pickup_date - 6 AND a.pickup_date) / 7.0 AS trips_7d_avg
 FROM d a
 """
+
+STAGED_MONTH_SUMMARY_SQL = f"""
+WITH raw AS (SELECT source_year AS year, source_month AS month, count(*) AS raw_rows FROM ({RAW_COMMON_SQL}) GROUP BY ALL),
+f AS (SELECT year, month, count(*) AS staged_trips, sum(CAST(revenue AS DOUBLE)) AS revenue FROM ({FACT_TRIPS_SQL}) GROUP BY ALL)
+SELECT raw.year, raw.month, raw_rows, coalesce(staged_trips, 0) AS staged_trips,
+  coalesce(staged_trips, 0) / raw_rows AS kept_share, revenue
+FROM raw LEFT JOIN f ON raw.year = f.year AND raw.month = f.month
+"""
+
+PAYMENT_MIX_BY_BOROUGH_SQL = f"""
+WITH loc AS ({LOCATION_ROLES_SQL}),
+c AS (
+  SELECT pu.borough AS pickup_borough,
+    CASE payment_type_id WHEN 0 THEN 'Flex Fare' WHEN 1 THEN 'Credit' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+      WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided' ELSE 'Unknown' END AS payment_type_name,
+    count(*) AS trips
+  FROM ({FACT_TRIPS_SQL}) f LEFT JOIN loc pu ON f.pickup_location_id = pu.location_key GROUP BY ALL
+)
+SELECT pickup_borough, payment_type_name, trips, trips / sum(trips) OVER (PARTITION BY pickup_borough) AS share FROM c
+"""
