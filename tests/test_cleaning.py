@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.rows import GOLDEN, raw_frame, row
 from tripmart.operators import cleaning
 from tripmart.plans.common import raw_common, staged_trips
+from tripmart.plans.staging import stage_trips
+from tripmart.sources.raw import MissingRawColumns, combine_generations
 
 P = GOLDEN["tpep_pickup_datetime"]
 
@@ -118,3 +120,22 @@ def test_rejections_and_survivors_make_up_the_input(spark, sf_small):
     assert {k: v for k, v in counts.items() if k[2] != "kept"} == from_rows
     assert sum(counts.values()) == raw.count()
     assert sum(v for k, v in counts.items() if k[2] == "kept") == cleaning.stage(raw).count()
+
+
+def test_staging_names_missing_raw_columns(spark, sf_small, scratch):
+    tables = f"{scratch}/tables"
+    spark.read.parquet(f"{sf_small}/trip_records.parquet").drop("fare_amount", "extra").write.parquet(f"{tables}/trip_records.parquet")
+    spark.read.parquet(f"{sf_small}/legacy_trip_records.parquet").write.parquet(f"{tables}/legacy_trip_records.parquet")
+    with pytest.raises(MissingRawColumns) as err:
+        stage_trips(spark, tables, root=f"{scratch}/out")
+    assert err.value.missing == {"trip_records": ["fare_amount", "extra"]}
+
+
+def test_generations_with_different_types_read_together(spark):
+    bigint_month = raw_frame(spark, [row()])
+    double_month = raw_frame(spark, [row(source_month=2, tpep_pickup_datetime=dt.datetime(2024, 2, 1, 8, 0),
+                                         tpep_dropoff_datetime=dt.datetime(2024, 2, 1, 8, 20))])
+    double_month = double_month.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    combined = combine_generations([bigint_month, double_month])
+    assert dict(combined.dtypes)["passenger_count"] == "bigint"
+    assert sorted(r.passenger_count for r in combined.collect()) == [2, 2]
