@@ -139,3 +139,15 @@ def test_generations_with_different_types_read_together(spark):
     combined = combine_generations([bigint_month, double_month])
     assert dict(combined.dtypes)["passenger_count"] == "bigint"
     assert sorted(r.passenger_count for r in combined.collect()) == [2, 2]
+
+
+def test_staging_does_not_depend_on_session_time_zone(spark, sf_small):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(map(tuple, staged_trips(spark, sf_small).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
