@@ -49,11 +49,14 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_star(spark: SparkSession, staged: DataFrame, zone_lookup: DataFrame, root: str) -> dict[str, str]:
     """Write the fact (replacing only its months) and the four dimensions (whole) under ``root``.
 
-    The fact is projected from ``staged``; the date dimension covers the years in the written
-    fact, read from its partition folders. Returns table name to path.
+    ``staged`` is the stored staging table; the fact is projected from it. The date dimension
+    covers the years in the written fact, read from its partition folders. Returns table name
+    to path.
     """
     paths = {name: f"{root}/{name}" for name in STAR_TABLES}
-    sinks.write_partitioned(dimensions.fact_trips(staged), paths["fact_trips"])
+    # Staging is stored by month, so each scan split already holds one month: the projected
+    # fact is written split by split, with no shuffle.
+    sinks.write_partitioned(dimensions.fact_trips(staged), paths["fact_trips"], rebalance=False)
     written = spark.read.parquet(paths["fact_trips"])
     sinks.write_snapshot(dimensions.dim_date(written.select("year")), paths["dim_date"])
     sinks.write_snapshot(dimensions.dim_time(spark), paths["dim_time"])
