@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from tripmart.plans import analysis, quality, staging, star
+from tripmart.streaming import staging_stream
 
 CASES = {
     "scan_file_list": (staging.scan_file_list, staging.RAW_COMMON_SQL),
@@ -66,6 +67,17 @@ CASES = {
     "raw_quality_report": (quality.raw_quality_report, quality.RAW_QUALITY_REPORT_SQL),
     "raw_quality_gate": (quality.raw_quality_gate, quality.RAW_QUALITY_GATE_SQL),
     "curated_audit": (quality.curated_audit, quality.CURATED_AUDIT_SQL),
+    "land_raw_months": (quality.land_raw_months, quality.LAND_RAW_MONTHS_SQL),
+    "scan_raw_periods": (staging.scan_raw_periods, staging.SCAN_RAW_PERIODS_SQL),
+    "scan_csv_lookup": (staging.scan_csv_lookup, staging.SCAN_CSV_LOOKUP_SQL),
+    "scan_partitioned": (star.scan_partitioned, star.SCAN_PARTITIONED_SQL),
+    "rejected_rows": (staging.rejected_rows, staging.REJECTED_ROWS_SQL),
+    "sequence_key": (staging.sequence_key, staging.SEQUENCE_KEY_SQL),
+    "register_star": (star.register_star, star.REGISTER_STAR_SQL),
+    "hourly_trips_stream": (staging_stream.hourly_trips_stream, staging_stream.HOURLY_TRIPS_SQL),
+    "stage_trips_stream": (staging_stream.stage_trips_stream, staging.STAGED_TRIPS_SQL),
+    "stage_trips": (staging.stage_trips, staging.STAGED_TRIPS_SQL),
+    "build_star": (star.build_star, star.FACT_TRIPS_SQL),
 }
 
 

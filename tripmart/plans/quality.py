@@ -468,3 +468,16 @@ SELECT CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month, c.che
 FROM months m CROSS JOIN checks c
 LEFT JOIN measures x ON x.year = m.year AND x.month = m.month AND x.check_name = c.check_name
 """
+
+# A first landing run: months in the listing are present, others with delivered rows land.
+LAND_RAW_MONTHS_SQL = f"""
+WITH delivered AS (
+  SELECT source_year AS year, source_month AS month, count(*) AS n
+  FROM (SELECT source_year, source_month FROM trip_records UNION ALL SELECT source_year, source_month FROM legacy_trip_records)
+  GROUP BY ALL
+),
+present AS (SELECT DISTINCT year, month FROM ({CHECK_SOURCE_PRESENT_SQL}) WHERE passed)
+SELECT s.year, s.month, CAST(coalesce(d.n, 0) AS BIGINT) AS delivered_rows,
+  CASE WHEN p.year IS NOT NULL THEN 'present' WHEN coalesce(d.n, 0) > 0 THEN 'landed' ELSE 'missing' END AS status
+FROM ({_RAW_SPINE_SQL}) s LEFT JOIN delivered d USING (year, month) LEFT JOIN present p USING (year, month)
+"""

@@ -416,3 +416,31 @@ SELECT k.year, k.month, CAST(sum(copies) AS BIGINT) AS valid_rows, count(*) AS t
   count(*) FILTER (WHERE copies > 1) AS keys_with_copies
 FROM k JOIN d ON k.year = d.year AND k.month = d.month GROUP BY k.year, k.month
 """
+
+SCAN_RAW_PERIODS_SQL = f"SELECT {", ".join(settings.RAW_COLUMNS)} FROM trip_records"
+
+SCAN_CSV_LOOKUP_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM zone_lookup"
+
+_TIE_BREAK_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in settings.RAW_COLUMNS if c not in settings.SURVIVOR_ORDER)
+
+# Raw rows staging drops with their first reason; among interchangeable valid copies the one
+# first by the remaining raw columns survives.
+REJECTED_ROWS_SQL = f"""
+WITH tagged AS (
+  SELECT *, {_REASON_SQL_EXPR} AS reason, {TRIP_KEY_SQL_EXPR} AS trip_id
+  FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM ({COERCED_SQL}))
+),
+valid AS (SELECT trip_id, {", ".join(settings.RAW_COLUMNS)} FROM tagged WHERE reason IS NULL),
+survivors AS (
+  SELECT trip_id, {", ".join(settings.RAW_COLUMNS)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {SURVIVOR_ORDER_SQL}, {_TIE_BREAK_SQL}) AS rn FROM valid
+  ) WHERE rn = 1
+)
+SELECT {", ".join(settings.RAW_COLUMNS)}, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT {", ".join(settings.RAW_COLUMNS)}, 'duplicate' FROM (SELECT * FROM valid EXCEPT ALL SELECT * FROM survivors)
+"""
+
+SEQUENCE_KEY_SQL = f"""
+SELECT trip_id, row_number() OVER (ORDER BY trip_id) AS trip_seq FROM ({STAGED_TRIPS_SQL})
+"""

@@ -195,3 +195,15 @@ SELECT trip_id, year, month, full_date, strftime(full_date, '%A') AS day_name,
 FROM dated LEFT JOIN loc pu ON dated.pickup_location_id = pu.location_key
 LEFT JOIN loc dr ON dated.dropoff_location_id = dr.location_key
 """
+
+SCAN_PARTITIONED_SQL = "SELECT * FROM curated_trips"
+
+# Rows seen through each registered name, and the fact's visible (year, month) partitions.
+REGISTER_STAR_SQL = f"""
+WITH f AS ({FACT_TRIPS_SQL}), d AS ({DIM_DATE_SQL})
+SELECT 'fact_trips' AS table_name, count(*) AS row_count, CAST(count(DISTINCT (year, month)) AS INTEGER) AS partitions FROM f
+UNION ALL SELECT 'dim_date', count(*), 0 FROM d
+UNION ALL SELECT 'dim_time', 168, 0
+UNION ALL SELECT 'dim_location', count(*), 0 FROM zone_lookup
+UNION ALL SELECT 'dim_payment', 7, 0
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmart import settings
 from tripmart.operators import cleaning
+from tripmart.plans.staging import STAGED_TRIPS_SQL
 from tripmart.sources import sinks
 from tripmart.sources.raw import month_filter, to_common_schema
 from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists
@@ -138,3 +139,12 @@ def hourly_trips_stream(spark: SparkSession, data_dir: str, root: str | None = N
         F.col("trips").cast("bigint"),
         F.col("revenue").cast("double"),
     )
+
+
+# Reference SQL (DuckDB): the streamed hourly counts equal these counts over staged trips.
+HOURLY_TRIPS_SQL = f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start,
+  date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end,
+  count(*) AS trips, sum(CAST(revenue AS DOUBLE)) AS revenue
+FROM ({STAGED_TRIPS_SQL}) GROUP BY ALL
+"""
