@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tripmart.plans import analysis, quality, staging, star
+from tripmart.plans import analysis, quality, refresh, staging, star
 from tripmart.streaming import staging_stream
 
 CASES = {
@@ -78,6 +78,7 @@ CASES = {
     "stage_trips_stream": (staging_stream.stage_trips_stream, staging.STAGED_TRIPS_SQL),
     "stage_trips": (staging.stage_trips, staging.STAGED_TRIPS_SQL),
     "build_star": (star.build_star, star.FACT_TRIPS_SQL),
+    "refresh_periods": (refresh.refresh_periods, refresh.REFRESH_PERIODS_SQL),
 }
 
 

@@ -423,13 +423,14 @@ RAW_QUALITY_REPORT_SQL = " UNION ALL ".join(
     )
 )
 
-_CHECK_RANK_SQL = "CASE check_name " + " ".join(
+# Position of each raw check in the gate order.
+CHECK_RANK_SQL = "CASE check_name " + " ".join(
     f"WHEN '{name}' THEN {i}" for i, name in enumerate(settings.GATE_CHECK_ORDER)
 ) + " END"
 
 RAW_QUALITY_GATE_SQL = f"""
 SELECT year, month, bool_and(passed) AS passed,
-  arg_min(check_name, {_CHECK_RANK_SQL}) FILTER (WHERE NOT passed) AS first_failed_check,
+  arg_min(check_name, {CHECK_RANK_SQL}) FILTER (WHERE NOT passed) AS first_failed_check,
   CAST(count(DISTINCT check_name) FILTER (WHERE NOT passed) AS INTEGER) AS failed_checks
 FROM ({RAW_QUALITY_REPORT_SQL}) GROUP BY year, month
 """

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tripmart import settings
 from tripmart.operators import audit, cleaning, dimensions, raw_checks
 from tripmart.plans.common import raw_generations, raw_listing, zones
-from tripmart.plans.star import write_star
+from tripmart.plans.quality import CHECK_RANK_SQL, LAND_RAW_MONTHS_SQL, RAW_QUALITY_REPORT_SQL
+from tripmart.plans.star import FACT_TRIPS_SQL, write_star
 from tripmart.sources import landing, sinks
 from tripmart.sources.raw import combine_generations, month_filter, require_columns
 from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root, path_exists
@@ -111,3 +112,34 @@ def refresh_periods(
         staged_rows.alias("staged_rows"),
         F.when(staged_rows > 0, F.col("audit_passed")).alias("audit_passed"),
     )
+
+
+# Reference SQL (DuckDB) for the default refresh of 2024: a month landed by the run counts as
+# present for the gate; staged rows and the audit cover the months that passed.
+REFRESH_PERIODS_SQL = f"""
+WITH land AS (SELECT * FROM ({LAND_RAW_MONTHS_SQL}) WHERE year = 2024),
+report AS (
+  SELECT year, month, check_name, passed FROM ({RAW_QUALITY_REPORT_SQL}) WHERE year = 2024 AND check_name <> 'source_present'
+  UNION ALL SELECT year, month, 'source_present', status IN ('present', 'landed') FROM land
+),
+gate AS (
+  SELECT year, month, bool_and(passed) AS gate_passed,
+    arg_min(check_name, {CHECK_RANK_SQL}) FILTER (WHERE NOT passed) AS first_failed_check
+  FROM report GROUP BY year, month
+),
+fact AS (SELECT * FROM ({FACT_TRIPS_SQL}) WHERE (year, month) IN (SELECT (year, month) FROM gate WHERE gate_passed)),
+zones AS (SELECT TRY_CAST(LocationID AS INTEGER) AS k FROM zone_lookup),
+bad AS (
+  SELECT year, month, count(*) FILTER (WHERE
+    payment_type_id IS NULL OR payment_type_id NOT BETWEEN 0 AND 6
+    OR pickup_location_id IS NULL OR pickup_location_id NOT IN (SELECT k FROM zones WHERE k IS NOT NULL)
+    OR dropoff_location_id IS NULL OR dropoff_location_id NOT IN (SELECT k FROM zones WHERE k IS NOT NULL)
+    OR pickup_time_id IS NULL OR pickup_date_id IS NULL OR trip_id IS NULL) AS problems,
+    count(*) AS staged, count(*) - count(DISTINCT trip_id) AS repeats
+  FROM fact GROUP BY year, month
+)
+SELECT l.year, l.month, l.status AS land_status, g.gate_passed, g.first_failed_check,
+  CAST(CASE WHEN g.gate_passed THEN coalesce(b.staged, 0) ELSE 0 END AS BIGINT) AS staged_rows,
+  CASE WHEN g.gate_passed AND coalesce(b.staged, 0) > 0 THEN b.problems = 0 AND b.repeats = 0 END AS audit_passed
+FROM land l JOIN gate g USING (year, month) LEFT JOIN bad b USING (year, month)
+"""
