@@ -43,7 +43,8 @@ def dim_date_for_years(spark: SparkSession, years: list[int]) -> DataFrame:
 
 def dim_time(spark: SparkSession) -> DataFrame:
     """Every hour (0-23) and weekday (1 Sunday to 7 Saturday): 168 rows."""
-    base = spark.range(24 * 7).select(
+    # 168 rows: one partition, so the written dimension is one file.
+    base = spark.range(0, 24 * 7, 1, numPartitions=1).select(
         (F.col("id") / 7).cast("int").alias("hour"), (F.col("id") % 7 + 1).cast("int").alias("day_of_week")
     )
     return base.select(
@@ -68,7 +69,7 @@ def dim_payment(spark: SparkSession) -> DataFrame:
     pairs: list[Column] = []
     for code, label in settings.PAYMENT_TYPES.items():
         pairs.extend([F.lit(code), F.lit(label)])
-    entries = spark.range(1).select(F.explode(F.create_map(*pairs)).alias("code", "label"))
+    entries = spark.range(0, 1, 1, numPartitions=1).select(F.explode(F.create_map(*pairs)).alias("code", "label"))
     return entries.select(
         F.col("code").cast("int").alias("payment_key"),
         F.col("code").cast("int").alias("payment_type_id"),
