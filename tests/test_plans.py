@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from tripmart.plans import analysis, common, quality, star
+import contextlib
+import io
+
+from tripmart.plans import analysis, common, quality, staging, star
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def test_staging_plan_has_no_python_and_prunes_columns(spark, sf_small):
     text = plan_text(common.staged_trips(spark, sf_small))
     assert "Python" not in text and "ArrowEval" not in text
@@ -29,3 +39,15 @@ def test_audit_anti_join_is_broadcast(spark, sf_small):
 def test_analysis_aggregates_partially_before_shuffle(spark, sf_small):
     text = plan_text(analysis.location_patterns(spark, sf_small))
     assert text.count("HashAggregate") >= 2
+
+
+def test_month_filters_reach_the_parquet_scan(spark, sf_small):
+    raw_plan = formatted_plan(staging.scan_raw_periods(spark, sf_small, [(2024, 3)]))
+    assert "EqualTo(source_year,2024)" in raw_plan and "EqualTo(source_month,3)" in raw_plan
+    fact_plan = formatted_plan(star.scan_partitioned(spark, sf_small, 2022, 5))
+    assert "EqualTo(year,2022)" in fact_plan and "EqualTo(month,5)" in fact_plan
+
+
+def test_two_column_report_reads_two_columns(spark, sf_small):
+    text = formatted_plan(quality.check_key_not_null(spark, sf_small))
+    assert "ReadSchema: struct<trip_id:string,year:int,month:int>" in text
