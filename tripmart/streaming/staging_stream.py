@@ -25,8 +25,12 @@ from tripmart.sources.raw import month_filter, to_common_schema
 from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists
 from tripmart.sources.tables import RAW_GENERATIONS, read_table, table_path
 
+# Raw files each source takes per micro-batch. A batch rewrites every month it touches, so
+# larger batches rewrite a month fewer times while it arrives.
+FILES_PER_BATCH = 64
 
-def raw_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def raw_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One raw generation as a file stream in the common schema.
 
     The stream uses the generation's stored schema (file streams need one up front). A table
@@ -92,7 +96,7 @@ class MergeIntoStaging:
 
 
 def run_staging_stream(
-    spark: SparkSession, data_dir: str, root: str, with_hourly: bool = False, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str, with_hourly: bool = False, files_per_batch: int = FILES_PER_BATCH
 ) -> dict[str, str]:
     """Stream every raw file available now into staging under ``root`` and stop.
 
