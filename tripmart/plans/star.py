@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,17 @@ def write_star(spark: SparkSession, staged: DataFrame, zone_lookup: DataFrame, r
     # fact is written split by split, with no shuffle.
     sinks.write_partitioned(dimensions.fact_trips(staged), paths["fact_trips"], rebalance=False)
     written = spark.read.parquet(paths["fact_trips"])
-    sinks.write_snapshot(dimensions.dim_date(written.select("year")), paths["dim_date"])
-    sinks.write_snapshot(dimensions.dim_time(spark), paths["dim_time"])
-    sinks.write_snapshot(dimensions.dim_location(zone_lookup), paths["dim_location"])
-    sinks.write_snapshot(dimensions.dim_payment(spark), paths["dim_payment"])
+    dims = {
+        "dim_date": dimensions.dim_date(written.select("year")),
+        "dim_time": dimensions.dim_time(spark),
+        "dim_location": dimensions.dim_location(zone_lookup),
+        "dim_payment": dimensions.dim_payment(spark),
+    }
+    # The four snapshots are independent small jobs; Spark runs jobs submitted from several
+    # threads side by side.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        for done in [pool.submit(sinks.write_snapshot, df, paths[name]) for name, df in dims.items()]:
+            done.result()
     return paths
 
 
