@@ -151,3 +151,15 @@ def test_staging_does_not_depend_on_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1] == results[2]
+
+
+def test_staging_does_not_depend_on_ansi_mode(spark, sf_small):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    results = []
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append(sorted(map(tuple, staged_trips(spark, sf_small).collect())))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert results[0] == results[1]

@@ -85,3 +85,15 @@ def test_last_day_of_leap_year_has_date_key_366(spark):
     fact = fact_trips(spark.createDataFrame([r])).collect()[0]
     assert fact.pickup_date_id == 366
     assert fact.pickup_time_id == 10 * 100 + 3 * 10
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_code_outside_int_range_becomes_null_in_either_ansi_mode(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        r = staged_row(spark, RatecodeID=5_000_000_000, payment_type=-7_000_000_000)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert r.RatecodeID is None and r.rate_code_name == "Unknown"
+    assert r.payment_type is None and r.payment_type_name == "Unknown"

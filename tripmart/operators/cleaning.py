@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType
 
 from tripmart import settings
 from tripmart.functions import (
@@ -157,8 +157,15 @@ def project_staging(enriched: DataFrame) -> DataFrame:
     """The 29 staging columns in order, narrowed to their stored types.
 
     Values are computed in double and then cast, so each float is the nearest to its double.
+    Integers convert exactly; a code outside the int range becomes null instead of failing the
+    job.
     """
-    return enriched.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in settings.STAGING_SCHEMA.fields])
+    cols = []
+    for f in settings.STAGING_SCHEMA.fields:
+        col = F.col(f.name)
+        narrowed = col.try_cast(f.dataType) if isinstance(f.dataType, IntegerType) else col.cast(f.dataType)
+        cols.append(narrowed.alias(f.name))
+    return enriched.select(*cols)
 
 
 def valid_in_period(raw_common: DataFrame) -> DataFrame:

@@ -315,7 +315,7 @@ _SQL_TYPES = {"int": "INTEGER", "float": "FLOAT", "string": "VARCHAR", "timestam
 
 # The 29 staging columns (stage_trips, project_staging).
 STAGED_TRIPS_SQL = f"""
-SELECT {", ".join(f"CAST({f.name} AS {_SQL_TYPES[f.dataType.simpleString()]}) AS {f.name}" for f in settings.STAGING_SCHEMA.fields)}
+SELECT {", ".join(f"{'TRY_CAST' if f.dataType.simpleString() == 'int' else 'CAST'}({f.name} AS {_SQL_TYPES[f.dataType.simpleString()]}) AS {f.name}" for f in settings.STAGING_SCHEMA.fields)}
 FROM ({ENRICHED_SQL})
 """
 
