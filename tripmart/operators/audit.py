@@ -68,12 +68,12 @@ def dimension_keys(dim_payment: DataFrame, dim_location: DataFrame, dim_time: Da
     for check, _, dim_name, pk in FOREIGN_KEYS:
         if dim_name == "dim_date":
             parts.append(
-                dim_date.select(F.lit(check).alias("check_name"), F.col(pk).cast("int").alias("key"), F.col("year").cast("int").alias("key_year"))
+                dim_date.select(F.lit(check).alias("check_name"), F.col(pk).try_cast("int").alias("key"), F.col("year").cast("int").alias("key_year"))
             )
         else:
             parts.append(
                 by_dim[dim_name].select(
-                    F.lit(check).alias("check_name"), F.col(pk).cast("int").alias("key"), F.lit(None).cast("int").alias("key_year")
+                    F.lit(check).alias("check_name"), F.col(pk).try_cast("int").alias("key"), F.lit(None).cast("int").alias("key_year")
                 )
             )
     out = parts[0]
@@ -90,7 +90,7 @@ def fact_key_rows(fact: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(check).alias("check_name"),
                 F.lit(col).alias("column_name"),
-                F.col(col).cast("int").alias("key"),
+                F.col(col).try_cast("int").alias("key"),
                 (F.col("year") if dim_name == "dim_date" else F.lit(None)).cast("int").alias("key_year"),
             )
         )
