@@ -35,7 +35,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tripmart-{args.command}").getOrCreate()
+    # Batch jobs need no web UI; it stays off so the job opens no port of its own.
+    spark = SparkSession.builder.appName(f"tripmart-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     months = {k: v for k, v in (("first", getattr(args, "first", None)), ("last", getattr(args, "last", None))) if v}
     limits = {"min_rows": args.min_rows} if getattr(args, "min_rows", None) is not None else {}
     if args.command == "stage":
