@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.rows import raw_frame, row
 from tripmart import settings
 from tripmart.plans import quality, star
 from tripmart.plans.common import staged_trips
-from tripmart.sources import sinks
+from tripmart.sources import landing, sinks
 from tripmart.sources.tables import RAW_GENERATIONS, read_table
 
 
@@ -78,3 +79,20 @@ def test_register_star_twice_gives_same_rows(spark, sf_small, scratch):
     assert counts["fact_trips"][1] == staged_trips(spark, sf_small).count()
     assert counts["dim_time"][1] == 168 and counts["dim_payment"][1] == 7
     assert counts["fact_trips"][2] == staged_trips(spark, sf_small).select("year", "month").distinct().count()
+
+
+def test_landing_completes_a_month_split_over_two_generations(spark, scratch):
+    listing = spark.createDataFrame([], "path string")
+    current = raw_frame(spark, [row(), row(total_amount=20.5)])
+    older = raw_frame(spark, [row(VendorID=2)]).withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    root = f"{scratch}/raw"
+    # A run that stopped after the first generation's write.
+    first = {(r.year, r.month): r.status for r in landing.land_raw_months(spark, {"a": current}, listing, root, "2024-01", "2024-02").collect()}
+    assert first == {(2024, 1): "landed", (2024, 2): "missing"}
+    a_files = sorted(f.path for f in spark.read.format("binaryFile").load(f"{root}/a").select("path").collect())
+    second = {(r.year, r.month): r.status for r in landing.land_raw_months(spark, {"a": current, "b": older}, listing, root, "2024-01", "2024-02").collect()}
+    assert second[(2024, 1)] == "landed"
+    assert sorted(f.path for f in spark.read.format("binaryFile").load(f"{root}/a").select("path").collect()) == a_files
+    assert spark.read.parquet(f"{root}/b").count() == 1
+    third = {(r.year, r.month): r.status for r in landing.land_raw_months(spark, {"a": current, "b": older}, listing, root, "2024-01", "2024-02").collect()}
+    assert third[(2024, 1)] == "present"

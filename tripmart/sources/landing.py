@@ -1,11 +1,11 @@
 """Landing delivered raw months in the raw storage area, skipping months already there.
 
-A month is present when a storage listing holds a finished data file for it. The listing is
-the union of an external listing of the raw area (object keys such as
-``raw/YYYY/MM/NAME.parquet``) and the data files this job landed earlier, found by listing the
-landing folder itself. Each schema generation lands in its own folder, partitioned by
-``source_year`` and ``source_month``, with its rows unchanged; only committed files count as
-present, so a run that stopped part-way lands the missing months on the next run.
+A month is present when an external listing of the raw area holds a finished data file for it
+(object keys such as ``raw/YYYY/MM/NAME.parquet``), or when every schema generation that
+delivered rows for it has already landed them. Each generation lands in its own folder,
+partitioned by ``source_year`` and ``source_month``, with its rows unchanged. Only committed
+files count, and presence is tracked per generation, so a run that stopped part-way, even
+between two generations' writes for the same month, lands exactly what is missing next time.
 """
 
 from __future__ import annotations
@@ -41,21 +41,68 @@ def list_landed_files(spark: SparkSession, landing_root: str, generations: list[
 
 def delivered_rows(generations: Mapping[str, DataFrame]) -> DataFrame:
     """Delivered raw rows per (year, month) of their file period, over all generations."""
+    return delivered_by_generation(generations).groupBy("year", "month").agg(
+        F.sum("n").cast("bigint").alias("delivered_rows")
+    )
+
+
+def delivered_by_generation(generations: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivered raw rows per (generation, year, month)."""
     out = None
-    for raw in generations.values():
+    for name, raw in generations.items():
         counts = raw.groupBy(F.col("source_year").alias("year"), F.col("source_month").alias("month")).agg(
             F.count(F.lit(1)).alias("n")
         )
+        counts = counts.withColumn("generation", F.lit(name))
         out = counts if out is None else out.unionByName(counts)
-    return out.groupBy("year", "month").agg(F.sum("n").cast("bigint").alias("delivered_rows"))
+    return out
+
+
+def landed_by_generation(spark: SparkSession, landing_root: str, generations: list[str]) -> DataFrame:
+    """(generation, year, month) of every month with a committed file in the landing folder."""
+    out = spark.createDataFrame([], "generation string, year int, month int")
+    for gen in generations:
+        months = data_file_months(list_landed_files(spark, landing_root, [gen])).distinct()
+        out = out.unionByName(months.select(F.lit(gen).alias("generation"), "year", "month"))
+    return out
 
 
-def landing_status(spine: DataFrame, delivered: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per spine month: delivered rows and ``present``, ``landed`` or ``missing``."""
-    present = data_file_months(listing).select("year", "month").distinct().withColumn("present", F.lit(True))
-    joined = spine.join(delivered, ["year", "month"], "left").join(present, ["year", "month"], "left")
+def landing_plan(spine: DataFrame, delivered: DataFrame, landed: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per (generation, month) of the spine with delivered rows: whether it must be landed.
+
+    A generation's month is pending when the external listing does not hold the month and the
+    generation's landing folder has no committed file for it, so a run that stopped between
+    two generations' writes completes the month on the next run.
+    """
+    external = data_file_months(listing).select("year", "month").distinct().withColumn("external", F.lit(True))
+    done = landed.withColumn("done", F.lit(True))
+    rows = delivered.join(spine, ["year", "month"], "left_semi").where(F.col("n") > 0)
+    joined = rows.join(external, ["year", "month"], "left").join(done, ["generation", "year", "month"], "left")
+    satisfied = F.coalesce(F.col("external"), F.lit(False)) | F.coalesce(F.col("done"), F.lit(False))
+    return joined.select("generation", "year", "month", "n", (~satisfied).alias("pending"))
+
+
+def landing_status(spine: DataFrame, plan: DataFrame, listing: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per spine month: delivered rows and ``present``, ``landed`` or ``missing``.
+
+    ``present``: the external listing holds the month, or every generation delivering it has
+    already landed it; ``landed``: some of its delivered rows are landed now; ``missing``: no
+    rows were delivered and no file is there.
+    """
+    per_month = plan.groupBy("year", "month").agg(
+        F.sum("n").cast("bigint").alias("delivered_rows"), F.max(F.col("pending").cast("int")).alias("pending")
+    )
+    external = data_file_months(listing).select("year", "month").distinct().withColumn("external", F.lit(True))
+    on_disk = landed.select("year", "month").distinct().withColumn("on_disk", F.lit(True))
+    joined = (
+        spine.join(per_month, ["year", "month"], "left")
+        .join(external, ["year", "month"], "left")
+        .join(on_disk, ["year", "month"], "left")
+    )
     rows = F.coalesce(F.col("delivered_rows"), F.lit(0)).cast("bigint")
-    status = F.when(F.col("present"), F.lit("present")).when(rows > 0, F.lit("landed")).otherwise(F.lit("missing"))
+    is_pending = F.coalesce(F.col("pending"), F.lit(0)) == 1
+    present = F.coalesce(F.col("external"), F.lit(False)) | (F.coalesce(F.col("on_disk"), F.lit(False)) & ~is_pending)
+    status = F.when(present, F.lit("present")).when(rows > 0, F.lit("landed")).otherwise(F.lit("missing"))
     return joined.select(F.col("year").cast("int"), F.col("month").cast("int"), rows.alias("delivered_rows"), status.alias("status"))
 
 
@@ -69,22 +116,25 @@ def land_raw_months(
 ) -> DataFrame:
     """Land each absent month of ``first``..``last`` and return each month's status.
 
-    The status table is checkpointed before anything is written, so it reports the state the
-    run started from. Only months whose status is ``landed`` are written; present months are
-    never rewritten.
+    The landing plan (which generation's months are pending) is checkpointed before anything
+    is written, so the status reports the state the run started from. Only pending
+    (generation, month) pairs are written; present months are never rewritten.
     """
     ensure_checkpoint_dir(spark)
     spine = month_spine(spark, first, last)
-    full_listing = listing.select("path").unionByName(list_landed_files(spark, landing_root, list(generations)))
-    status = landing_status(spine, delivered_rows(generations), full_listing).checkpoint(eager=True)
-    # At most one row per requested month.
-    to_land = F.broadcast(
-        status.where(F.col("status") == "landed").select(
-            F.col("year").alias("source_year"), F.col("month").alias("source_month")
-        )
-    )
+    names = list(generations)
+    ext = listing.select("path")
+    landed = landed_by_generation(spark, landing_root, names).checkpoint(eager=True)
+    plan = landing_plan(spine, delivered_by_generation(generations), landed, ext).checkpoint(eager=True)
+    status = landing_status(spine, plan, ext, landed).checkpoint(eager=True)
     for gen, raw in generations.items():
-        rows = raw.join(to_land, ["source_year", "source_month"], "left_semi")
+        # At most one row per requested month.
+        months = F.broadcast(
+            plan.where(F.col("pending") & (F.col("generation") == gen)).select(
+                F.col("year").alias("source_year"), F.col("month").alias("source_month")
+            )
+        )
+        rows = raw.join(months, ["source_year", "source_month"], "left_semi")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
