@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, row
@@ -66,3 +68,5 @@ def test_resume_with_late_higher_copies_equals_batch(spark, sf_small, scratch):
     want = rows_of(cleaning.stage(raw_common(spark, tables)))
     assert got == want
     assert len(got) == staged_trips(spark, sf_small).count()
+    merge_area = f"{root}/_merge"
+    assert not os.path.exists(merge_area) or not [p for p in os.listdir(merge_area) if not p.startswith(".")]

@@ -72,3 +72,9 @@ def holds_table(spark: SparkSession, path: str) -> bool:
         if not any(part.startswith(("_", ".")) for part in rel.split("/") if part):
             return True
     return False
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively. Callers pass only folders they wrote in the same run."""
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)

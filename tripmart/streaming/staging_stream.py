@@ -22,7 +22,7 @@ from tripmart.operators import cleaning
 from tripmart.plans.staging import STAGED_TRIPS_SQL
 from tripmart.sources import sinks
 from tripmart.sources.raw import month_filter, to_common_schema
-from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists
+from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists, remove_path
 from tripmart.sources.tables import RAW_GENERATIONS, read_table, table_path
 
 # Raw files each source takes per micro-batch. A batch rewrites every month it touches, so
@@ -59,17 +59,25 @@ def hourly_counts(staged: DataFrame) -> DataFrame:
 
 
 class MergeIntoStaging:
-    """foreachBatch handler merging a micro-batch of raw rows into the staged tables."""
+    """foreachBatch handler merging a micro-batch of raw rows into the staged tables.
 
-    def __init__(self, state_path: str, staging_path: str, hourly_path: str | None = None):
+    When earlier batches left state for the touched months, the merged survivors are first
+    written to a folder of their own below ``work_path`` (the months they were read from are
+    about to be replaced), then the state, staging and hourly months are replaced from it, and
+    the folder is removed. A replayed batch rewrites the same folder.
+    """
+
+    def __init__(self, state_path: str, staging_path: str, hourly_path: str | None = None, work_path: str | None = None):
         self.state_path = state_path
         self.staging_path = staging_path
         self.hourly_path = hourly_path
+        self.work_path = work_path or f"{state_path}_merge"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         merged = None
+        merge_folder = None
         try:
             valid = cleaning.with_trip_id(cleaning.valid_in_period(batch))
             # At most one row per month of pickups in the batch.
@@ -80,8 +88,9 @@ class MergeIntoStaging:
             if path_exists(spark, self.state_path):
                 existing = spark.read.parquet(self.state_path).where(month_filter(months, "year", "month"))
                 both = existing.select(*cleaning.DEDUP_COLUMNS).unionByName(survivors)
-                # Materialise before the months it was read from are replaced.
-                merged = cleaning.dedup_by_key(both).checkpoint(eager=True)
+                merge_folder = f"{self.work_path}/batch={batch_id}"
+                cleaning.dedup_by_key(both).write.mode("overwrite").parquet(merge_folder)
+                merged = spark.read.parquet(merge_folder).select(*cleaning.DEDUP_COLUMNS)
             else:
                 merged = survivors.persist()
             sinks.write_partitioned(merged, self.state_path)
@@ -93,6 +102,8 @@ class MergeIntoStaging:
             if merged is not None:
                 merged.unpersist()
             batch.unpersist()
+        if merge_folder is not None:
+            remove_path(spark, merge_folder)
 
 
 def run_staging_stream(
@@ -114,7 +125,7 @@ def run_staging_stream(
     for name in RAW_GENERATIONS:
         part = raw_stream(spark, data_dir, name, files_per_batch)
         stream = part if stream is None else stream.unionByName(part)
-    handler = MergeIntoStaging(paths["state"], paths["staging"], paths["hourly"] if with_hourly else None)
+    handler = MergeIntoStaging(paths["state"], paths["staging"], paths["hourly"] if with_hourly else None, f"{root}/_merge")
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", paths["checkpoint"])
