@@ -96,3 +96,11 @@ def test_landing_completes_a_month_split_over_two_generations(spark, scratch):
     assert spark.read.parquet(f"{root}/b").count() == 1
     third = {(r.year, r.month): r.status for r in landing.land_raw_months(spark, {"a": current, "b": older}, listing, root, "2024-01", "2024-02").collect()}
     assert third[(2024, 1)] == "present"
+
+
+def test_writing_chosen_months_equals_filtering_staged_trips(spark, sf_small, scratch):
+    months = [(2024, 2), (2023, 7)]
+    got = rows_of(star.write_partitioned(spark, sf_small, root=scratch, months=months))
+    staged = staged_trips(spark, sf_small)
+    chosen = (((F.col("year") == 2024) & (F.col("month") == 2)) | ((F.col("year") == 2023) & (F.col("month") == 7)))
+    assert got == rows_of(staged.where(chosen))
