@@ -124,7 +124,9 @@ def land_raw_months(
     spine = month_spine(spark, first, last)
     names = list(generations)
     ext = listing.select("path")
-    landed = landed_by_generation(spark, landing_root, names).checkpoint(eager=True)
+    # Both the plan and the status read the landing folder's listing; each is checkpointed
+    # before the first write, so neither sees files this run adds.
+    landed = landed_by_generation(spark, landing_root, names)
     plan = landing_plan(spine, delivered_by_generation(generations), landed, ext).checkpoint(eager=True)
     status = landing_status(spine, plan, ext, landed).checkpoint(eager=True)
     for gen, raw in generations.items():
