@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.raw_checks import data_file_months, month_spine
+from tripmart.sources.raw import month_filter
 from tripmart.sources.storage import ensure_checkpoint_dir, path_exists
 
 
@@ -129,14 +130,14 @@ def land_raw_months(
     landed = landed_by_generation(spark, landing_root, names)
     plan = landing_plan(spine, delivered_by_generation(generations), landed, ext).checkpoint(eager=True)
     status = landing_status(spine, plan, ext, landed).checkpoint(eager=True)
+    # At most one row per generation and requested month.
+    pending = [(r.generation, r.year, r.month) for r in plan.where("pending").select("generation", "year", "month").collect()]
     for gen, raw in generations.items():
-        # At most one row per requested month.
-        months = F.broadcast(
-            plan.where(F.col("pending") & (F.col("generation") == gen)).select(
-                F.col("year").alias("source_year"), F.col("month").alias("source_month")
-            )
-        )
-        rows = raw.join(months, ["source_year", "source_month"], "left_semi")
+        months = [(y, m) for g, y, m in pending if g == gen]
+        if not months:
+            continue
+        # A predicate on the stored period, so the scan reads only the months being landed.
+        rows = raw.where(month_filter(months))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
