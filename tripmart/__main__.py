@@ -1,4 +1,5 @@
-"""Command line: run a tripmart job with ``spark-submit -m tripmart`` or ``python -m tripmart``.
+"""Command line: run a tripmart job with ``python -m tripmart`` (on a cluster, pass
+``tripmart/__main__.py`` to ``spark-submit`` with the package shipped via ``--py-files``).
 
 Examples::
 
