@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from tripmart.plans import analysis, common, quality, staging, star
+from tripmart.sources.raw import spread_if_few_splits
 
 
 def plan_text(df) -> str:
@@ -51,3 +52,12 @@ def test_month_filters_reach_the_parquet_scan(spark, sf_small):
 def test_two_column_report_reads_two_columns(spark, sf_small):
     text = formatted_plan(quality.check_key_not_null(spark, sf_small))
     assert "ReadSchema: struct<trip_id:string,year:int,month:int>" in text
+
+
+def test_few_splits_are_spread_and_many_are_left_alone(spark):
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, 1, numPartitions=1)
+    assert spread_if_few_splits(one).rdd.getNumPartitions() == min(slots, 8)
+    many = spark.range(0, 1000, 1, numPartitions=slots)
+    assert spread_if_few_splits(many).rdd.getNumPartitions() == slots
+    assert sorted(r.id for r in spread_if_few_splits(one).collect()) == list(range(1000))
