@@ -5,6 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from tripmart.operators.joins import sized_broadcast
 from tripmart.plans import analysis, common, quality, staging, star
 from tripmart.sources.raw import spread_if_few_splits
 
@@ -61,3 +64,18 @@ def test_few_splits_are_spread_and_many_are_left_alone(spark):
     many = spark.range(0, 1000, 1, numPartitions=slots)
     assert spread_if_few_splits(many).rdd.getNumPartitions() == slots
     assert sorted(r.id for r in spread_if_few_splits(one).collect()) == list(range(1000))
+
+
+def test_dimension_over_the_limit_is_not_broadcast(spark):
+    facts = spark.range(100).withColumn("k", F.col("id") % 10)
+    dim = spark.range(10).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Only the helper's decision counts here, not Spark's own size-based broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        small = plan_text(facts.join(sized_broadcast(dim, limit=10), "k"))
+        large = plan_text(facts.join(sized_broadcast(dim, limit=5), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large

@@ -274,5 +274,6 @@ REPORT_SCHEMA = StructType(
     ]
 )
 
-# Largest dimension this library broadcasts to a join without falling back to a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension this library broadcasts to a join without falling back to a shuffle join:
+# about 15 MB for a key and two names of typical zone length.
+BROADCAST_ROW_LIMIT = 250_000
