@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import GOLDEN, raw_frame, row
+from tripmart import settings
 from tripmart.operators import raw_checks
+from tripmart.operators.cleaning import REJECTION_REASONS
+from tripmart.plans import quality, staging
 
 P = GOLDEN["tpep_pickup_datetime"]
 
@@ -114,3 +117,14 @@ def test_gate_reports_first_failure_in_check_order(spark):
     with pytest.raises(raw_checks.GateFailed) as err:
         raw_checks.enforce_gate(raw_checks.quality_gate(spine, report))
     assert set(err.value.failures) == {(2024, 1), (2024, 2)}
+
+
+def test_reports_have_the_shared_report_schema(spark, sf_small):
+    expected = [(f.name, f.dataType.simpleString()) for f in settings.REPORT_SCHEMA.fields]
+    for job in (quality.raw_quality_report, quality.curated_audit, quality.check_min_rows):
+        assert [(f.name, f.dataType.simpleString()) for f in job(spark, sf_small).schema.fields] == expected
+
+
+def test_rejection_reasons_come_from_the_known_list(spark, sf_small):
+    seen = {r.reason for r in staging.rejection_counts(spark, sf_small).select("reason").distinct().collect()}
+    assert seen <= set(REJECTION_REASONS) and "kept" in seen
