@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, row
@@ -9,6 +11,7 @@ from tripmart import settings
 from tripmart.plans import quality, star
 from tripmart.plans.common import staged_trips
 from tripmart.sources import landing, sinks
+from tripmart.sources.storage import holds_table
 from tripmart.sources.tables import RAW_GENERATIONS, read_table
 
 
@@ -104,3 +107,15 @@ def test_writing_chosen_months_equals_filtering_staged_trips(spark, sf_small, sc
     staged = staged_trips(spark, sf_small)
     chosen = (((F.col("year") == 2024) & (F.col("month") == 2)) | ((F.col("year") == 2023) & (F.col("month") == 7)))
     assert got == rows_of(staged.where(chosen))
+
+
+def test_folder_with_only_markers_holds_no_table(spark, scratch):
+    target = f"{scratch}/empty_target"
+    os.makedirs(f"{target}/_temporary/0")
+    open(f"{target}/_SUCCESS", "w").close()
+    open(f"{target}/.hidden.crc", "w").close()
+    assert not holds_table(spark, target)
+    df = spark.range(3)
+    assert sinks.write_if_absent(spark, df, target)
+    assert holds_table(spark, target)
+    assert spark.read.parquet(target).count() == 3

@@ -64,10 +64,14 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def write_if_absent(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write ``df`` only when ``path`` holds no table; returns whether it wrote."""
+    """Write ``df`` only when ``path`` holds no table; returns whether it wrote.
+
+    The rows are appended, so markers or unfinished uploads already in the folder are left as
+    they are rather than removed.
+    """
     if holds_table(spark, path):
         return False
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
