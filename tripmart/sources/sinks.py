@@ -66,8 +66,8 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def write_if_absent(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` only when ``path`` holds no table; returns whether it wrote.
 
-    The rows are appended, so markers or unfinished uploads already in the folder are left as
-    they are rather than removed.
+    The rows are appended, so the write removes nothing already in the folder except Spark's
+    own ``_temporary`` staging folder, which its commit protocol uses and clears.
     """
     if holds_table(spark, path):
         return False
