@@ -8,7 +8,7 @@ against every other member, so its pairs grow with its size and not with the squ
 pairs are confirmed on the full shingle sets and joined into components.
 
 A star alone can miss a pair whose two members both differ from the centre. Further rounds
-therefore draw a new centre in every bucket that still spans several components, and stop when
+therefore draw new centres in every bucket that still spans several components, and stop when
 a round merges nothing.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -29,6 +29,8 @@ from tripmart.operators.joins import sized_broadcast
 #: Two sets at a similarity of 0.8 share at least one of 32 bands of 5 rows in all but 3 of a million cases.
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
+#: Centres drawn per bucket in each round after the first.
+CENTRES = 4
 #: Ids of documents to compare that may be broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -113,36 +115,57 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("bucket")
     placed = stored(placed.join(shared, "bucket"), "buckets")
 
-    found = None
-    groups = placed.select("doc_id", F.col("doc_id").alias("component")).limit(0)
+    groups = firsts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
     turn = 0
     while True:
-        pairs = stored(star_pairs(placed, groups, turn), "pairs")
-        links = stored(confirmed(docs, pairs, width, percent), "links")
+        links = confirmed(docs, stored(star_pairs(placed, groups, turn), "pairs"), width, percent)
+        links = stored(_between_groups(links, groups), "links")
         if links.isEmpty():
             break
-        found = links if found is None else found.union(links)
-        groups = stored(connected_components(found).withColumnRenamed("node", "doc_id"), "groups")
+        groups = stored(_merged(groups, connected_components(links)), "groups")
         turn += 1
     grouped = members.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """``links`` with each end replaced by its component, so later rounds join few nodes."""
+    for end in ("src", "dst"):
+        names = groups.select(F.col("doc_id").alias(end), "component")
+        links = links.join(names, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.select("src", "dst").distinct()
+
+
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` after its components were joined as ``joined`` (node, component) says."""
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    moved = groups.join(joined, "component", "left").select("doc_id", F.coalesce("into", "component").alias("component"))
+    # A component's name is one of its documents, and a document without links names itself.
+    fresh = joined.select(F.col("component").alias("doc_id"), F.col("into").alias("component"))
+    return moved.union(fresh.join(groups, "doc_id", "left_anti"))
+
+
 def star_pairs(placed: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's centre with its members from other components.
+    """Pairs (a, b) of each bucket's centres with its members from other components.
 
     The first round uses one random order for all buckets, so a document meets few distinct
-    centres; later rounds draw one per bucket.
+    centres; later rounds draw ``CENTRES`` per bucket.
     """
     grouped = placed.join(groups, "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    seed = [F.lit(turn)] if turn == 0 else [F.lit(turn), F.col("bucket")]
-    rank = F.struct(F.xxhash64("doc_id", *seed).alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
-    centre = grouped.groupBy("bucket").agg(F.min(rank).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high"))
-    centre = centre.where("low != high").select("bucket", "centre")
-    pairs = grouped.join(centre, "bucket").where("component != centre.of")
+
+    def drawn(*seed: Column) -> Column:
+        rank = F.struct(F.xxhash64("doc_id", *seed).alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
+        return F.min(rank)
+
+    seeds = [[F.lit(turn)]] if turn == 0 else [[F.lit(turn), F.lit(k), F.col("bucket")] for k in range(CENTRES)]
+    centres = grouped.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), *[drawn(*seed).alias(f"centre_{k}") for k, seed in enumerate(seeds)]
+    )
+    centres = centres.where("low != high").select("bucket", F.array_distinct(F.array(*[f"centre_{k}" for k in range(len(seeds))])).alias("centres"))
+    pairs = grouped.join(centres, "bucket").select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.of")
     return pairs.select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct()
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules
+from tripmart.llm import chat_format, decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality_rules, warc
+from tripmart.sources.storage import new_run_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +53,20 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Documents judged by quality rules, with cutoffs per language learnt from the labels."""
     return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"), F.col("lang"))
+
+
+def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with repaired roles, rendered turn by turn."""
+    return chat_format.format_chats(_table(spark, folder, "conversations"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back, without their payloads."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), new_run_root(spark, "archives"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = _table(spark, folder, "pages")
+    return html_text.main_text(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
