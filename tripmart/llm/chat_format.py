@@ -68,22 +68,31 @@ ENDINGS = {1: (2, 3), 2: (3,), 3: ()}
 END_COST = np.array([np.inf, *[INSERT * len(ENDINGS[k]) for k in (1, 2, 3)]])
 
 
-def through(roles: list[int]) -> np.ndarray:
+def preferences(keys: np.ndarray) -> np.ndarray:
+    """A tiny cost per turn and new role, from a hash of the turn.
+
+    It settles which of several equally cheap repairs is taken, alike for any split over tasks.
+    """
+    spread = np.array([1, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+    return (keys.astype(np.int64).view(np.uint64)[:, None] * spread >> np.uint64(40)) * (1e-8 / 2**24)
+
+
+def through(roles: list[int], ties: np.ndarray) -> np.ndarray:
     """cost[first, last]: the cheapest way to write turns of these roles from one role to another."""
     cost = np.where(np.eye(4, dtype=bool), 0.0, np.inf)
-    for role in roles:
-        cost = (cost[:, :, None] + COSTS[role][None]).min(axis=1)
+    for role, tie in zip(roles, ties, strict=True):
+        cost = (cost[:, :, None] + COSTS[role][None]).min(axis=1) + tie
     return cost
 
 
-def decide(roles: list[int], first: int, last: int | None) -> list[int]:
+def decide(roles: list[int], ties: np.ndarray, first: int, last: int | None) -> list[int]:
     """The role written for each turn, from ``first`` to ``last`` (None: any legal ending)."""
     cost = np.where(np.arange(4) == first, 0.0, np.inf)
     back = []
-    for role in roles:
+    for role, tie in zip(roles, ties, strict=True):
         ways = cost[:, None] + COSTS[role]
         back.append(ways.argmin(axis=0))
-        cost = ways.min(axis=0)
+        cost = ways.min(axis=0) + tie
     state = int((cost + END_COST).argmin()) if last is None else last
     out = []
     for came in reversed(back):
@@ -137,13 +146,15 @@ def format_chats(turns: DataFrame) -> DataFrame:
     repaired, ``action`` (keep, relabel, merge, insert: empty turns before it, or several) and
     ``rendered``; a conversation's rendered texts in order of place are its chat text. Turns are
     ordered by ``turn``, null first, ties by role and text; repeated rows are turns of their
-    own. Unknown and null roles are relabelled; a null text is empty. Rows without ``conv_id``
+    own. Of equally cheap repairs a hash of the turns picks one. Unknown and null roles are relabelled; a null text is empty. Rows without ``conv_id``
     form one conversation. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(turns.sparkSession)
     order = ["conv_id", "turn", "role", "text_key"]
     keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("text").alias("text_key"))
-    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("conv_id", "turn", "role", "text").checkpoint()
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "conv_id", "turn", "role", "text", F.xxhash64("turn", "role", "text_key").alias("key")
+    ).checkpoint()
 
     def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
@@ -154,12 +165,12 @@ def format_chats(turns: DataFrame) -> DataFrame:
         if first is not None:
             ends = [first] if last is first else [first, last]
             yield pd.DataFrame(
-                [(part, k, len(ends), r["conv_id"].iloc[0], through(_role_numbers(r["role"])).ravel()) for k, r in enumerate(ends)],
+                [(part, k, len(ends), r["conv_id"].iloc[0], through(_role_numbers(r["role"]), preferences(r["key"].to_numpy())).ravel()) for k, r in enumerate(ends)],
                 columns=["part", "k", "of", "conv_id", "cost"],
             )
 
     # At most two rows a task.
-    shares = ordered.select("conv_id", "role").mapInPandas(share, "part int, k int, of int, conv_id long, cost array<double>")
+    shares = ordered.select("conv_id", "role", "key").mapInPandas(share, "part int, k int, of int, conv_id long, cost array<double>")
     joints = boundary_roles(sorted(tuple(r) for r in shares.collect()))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +187,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     def written(rows: pd.DataFrame, place: int, first: int, last: int | None) -> pd.DataFrame:
         roles = _role_numbers(rows["role"])
-        new = decide(roles, first, last)
+        new = decide(roles, preferences(rows["key"].to_numpy()), first, last)
         rendered = render([t if isinstance(t, str) else "" for t in rows["text"]], roles, first, new, last is None)
         return pd.DataFrame(
             {

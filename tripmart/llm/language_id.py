@@ -99,7 +99,7 @@ def fit(words: list[str], counts: np.ndarray, languages: list[str], pieces: dict
     return LanguageModel(languages, pieces, probabilities)
 
 
-def train(labelled: DataFrame, vocabulary_file: str, sample_docs: int = 1000, sample_chars: int = 20_000) -> LanguageModel:
+def train(labelled: DataFrame, vocabulary_file: str, sample_docs: int = 400, sample_chars: int = 10_000) -> LanguageModel:
     """Learn a model from ``labelled`` (doc_id, text, lang), rows without a label aside.
 
     Per language about ``sample_docs`` documents are taken, chosen by a hash of their id, and of

@@ -61,7 +61,8 @@ def licence_lines(files: DataFrame, notices: list[tuple[str, str]], percent: int
     # A similar line must hold one of the words that carry the weight of a notice.
     telling = _telling(weights, percent)
     lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
-    lines = lines.where(F.lower("text").rlike("|".join(map(re.escape, telling)))).withColumn("word", F.explode(_tokens(F.col("text"))))
+    telling = r"(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, telling)) + r")(?![\p{L}\p{N}])"
+    lines = lines.where(F.lower("text").rlike(telling)).withColumn("word", F.explode(_tokens(F.col("text"))))
     terms = lines.groupBy("path", "line", "word").agg(F.count("*").alias("n")).join(F.broadcast(rarity), "word", "left")
     terms = stored(terms.select("path", "line", "word", (F.col("n") * idf).alias("own")), "line-terms")
     own_norm = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("own_norm"))
