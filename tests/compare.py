@@ -23,7 +23,7 @@ def _canon(value, digits: int):
         return None
     if isinstance(value, float):
         if math.isnan(value):
-            return None
+            return "NaN"
         return float(f"{value:.{digits}g}")
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)

@@ -112,7 +112,7 @@ def test_sequence_key_is_gapless_and_stable(spark, sf_small):
 
 def test_rejections_and_survivors_make_up_the_input(spark, sf_small):
     raw = raw_common(spark, sf_small)
-    rejected = cleaning.rejected_rows(raw)
+    rejected = cleaning.rejected_rows(cleaning.tagged_rows(raw).cache())
     counts = {(r.source_year, r.source_month, r.reason): r.rows for r in cleaning.rejection_counts(raw).collect()}
     from_rows = {}
     for r in rejected.groupBy("source_year", "source_month", "reason").count().collect():

@@ -7,9 +7,9 @@ import io
 
 from pyspark.sql import functions as F
 
+from tripmart.operators import cleaning
 from tripmart.operators.joins import sized_broadcast
 from tripmart.plans import analysis, common, quality, staging, star
-from tripmart.sources.raw import spread_if_few_splits
 
 
 def plan_text(df) -> str:
@@ -28,6 +28,22 @@ def test_staging_plan_has_no_python_and_prunes_columns(spark, sf_small):
     assert "Python" not in text and "ArrowEval" not in text
     assert "store_and_fwd_flag" not in text and "congestion_surcharge" not in text
     assert text.count("WindowGroupLimit") >= 1
+    assert "RoundRobinPartitioning" not in text
+
+
+def test_row_reports_read_each_raw_generation_once(spark, sf_small):
+    reports = (
+        staging.rejection_counts(spark, sf_small),
+        staging.duplicate_report(spark, sf_small),
+        cleaning.tagged_rows(common.raw_common(spark, sf_small)),
+    )
+    for report in reports:
+        assert plan_text(report).count("FileScan parquet") == 2
+
+
+def test_audit_reads_the_fact_once_for_keys_and_once_for_dimensions(spark, sf_small):
+    # The third scan reads the years alone, for the date dimension.
+    assert plan_text(quality.curated_audit(spark, sf_small)).count("curated_trips.parquet") <= 3
 
 
 def test_star_join_broadcasts_dimensions(spark, sf_small):
@@ -57,15 +73,6 @@ def test_two_column_report_reads_two_columns(spark, sf_small):
     assert "ReadSchema: struct<trip_id:string,year:int,month:int>" in text
 
 
-def test_few_splits_are_spread_and_many_are_left_alone(spark):
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 1000, 1, numPartitions=1)
-    assert spread_if_few_splits(one).rdd.getNumPartitions() == min(slots, 8)
-    many = spark.range(0, 1000, 1, numPartitions=slots)
-    assert spread_if_few_splits(many).rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread_if_few_splits(one).collect()) == list(range(1000))
-
-
 def test_dimension_over_the_limit_is_not_broadcast(spark):
     facts = spark.range(100).withColumn("k", F.col("id") % 10)
     dim = spark.range(10).withColumnRenamed("id", "k")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -70,3 +73,20 @@ def test_resume_with_late_higher_copies_equals_batch(spark, sf_small, scratch):
     assert len(got) == staged_trips(spark, sf_small).count()
     merge_area = f"{root}/_merge"
     assert not os.path.exists(merge_area) or not [p for p in os.listdir(merge_area) if not p.startswith(".")]
+
+
+def test_a_batch_stopped_between_deleting_and_replacing_a_month_loses_nothing(spark, scratch, monkeypatch):
+    handler = staging_stream.MergeIntoStaging(f"{scratch}/state", f"{scratch}/staging", work_path=f"{scratch}/work")
+    handler(raw_frame(spark, [row(), row(VendorID=2)]), 0)
+    late = raw_frame(spark, [row(VendorID=6)])
+
+    def stop(df, path, *args, **kwargs):
+        shutil.rmtree(f"{path}/year=2024")  # a folder of this test
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(staging_stream.sinks, "write_partitioned", stop)
+        handler(late, 1)
+    handler(late, 1)
+    assert sorted(r.VendorID for r in spark.read.parquet(f"{scratch}/staging").collect()) == [1, 2, 6]
+    assert not [f for f in os.listdir(f"{scratch}/work") if not f.startswith(".")]

@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
         result = quality.raw_quality_gate(spark, args.tables, **months, **limits, enforce=True)
     else:
         result = quality.curated_audit(spark, args.tables, **months, enforce=True)
-    result.orderBy(*result.columns[:2]).show(1000, truncate=False)
+    result = result.orderBy(*result.columns[:2]).persist()
+    result.show(max(1, result.count()), truncate=False)
 
 
 if __name__ == "__main__":

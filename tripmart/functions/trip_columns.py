@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 from tripmart import settings
 
 # Text layout accepted for wall-clock timestamps stored as strings: date, a blank, time, and
-# an optional fraction of a second (at most microseconds).
-WALL_CLOCK_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# an optional fraction of a second, of which microseconds are kept.
+WALL_CLOCK_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _epoch() -> Column:
@@ -26,7 +26,7 @@ def _epoch() -> Column:
 def wall_clock_timestamp(col: Column, stored_type: DataType) -> Column:
     """Convert a stored pickup or dropoff value to ``timestamp_ntz``.
 
-    Text must match ``yyyy-MM-dd HH:mm:ss[.ffffff]`` exactly; any other layout, and impossible
+    Text must match ``yyyy-MM-dd HH:mm:ss[.f...]`` exactly; any other layout, and impossible
     dates or times, give null. Zone-less timestamps are kept as they are.
     """
     name = stored_type.simpleString()

@@ -318,22 +318,18 @@ def duplicate_report(valid: DataFrame) -> DataFrame:
     """Per (year, month): valid rows, distinct trips, copies removed, exact repeats and repeated keys.
 
     ``valid`` holds the rows that passed the filters, with ``trip_id``. Exact repeats compare
-    all 21 raw columns with null equal to null (grouping treats nulls as equal).
+    all 21 raw columns with null equal to null (grouping treats nulls as equal). The rows are read
+    once: counted per whole row, then per key, then per month.
     """
-    per_key = valid.groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("copies"))
+    per_row = valid.groupBy("year", "month", "trip_id", *settings.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_row.groupBy("year", "month", "trip_id").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
     keys = per_key.groupBy("year", "month").agg(
         F.sum("copies").alias("valid_rows"),
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("copies") > 1).alias("keys_with_copies"),
+        F.sum("distinct_rows").alias("distinct_rows"),
     )
-    distinct_rows = (
-        valid.select("year", "month", *settings.RAW_COLUMNS)
-        .groupBy("year", "month", *settings.RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
-    return keys.join(distinct_rows, ["year", "month"], "left").select(
+    return keys.select(
         "year",
         "month",
         F.col("valid_rows").cast("bigint"),

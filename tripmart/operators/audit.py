@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart import settings
@@ -160,34 +160,27 @@ def curated_audit(
     """Every audit check for every month (expected months plus those in the fact).
 
     Report rows (year, month, check_name, column_name, observed, threshold, passed). No
-    failure skips another check or month. Every measure is first reduced to one row per month
-    (orphan counts per foreign key, rows and null keys, repeated keys) or per year (keys in
-    several months); these are joined to the months once and a single projection emits all
-    nine checks.
+    failure skips another check or month. One read of the fact gives the measures of all foreign
+    keys and one those of all key rules, reduced to a row per month; a single projection emits
+    all nine checks.
     """
-    per_month = fact.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("trip_id").isNull()).alias("null_keys")
-    )
-    months = spine.select("year", "month").unionByName(per_month.select("year", "month")).distinct()
     orphans = foreign_key_orphans(fact, dimension_keys(dim_payment, dim_location, dim_time, dim_date))
     fk_counts = orphans.groupBy("year", "month").agg(
         *[F.count_if(F.col("check_name") == check).alias(check) for check, _, _, _ in FOREIGN_KEYS]
     )
-    per_key = fact.where(F.col("trip_id").isNotNull()).groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.where(F.col("n") > 1).groupBy("year", "month").agg(F.count(F.lit(1)).alias("repeated"))
-    cross = (
-        per_key.groupBy("year", "trip_id")
-        .agg(F.count(F.lit(1)).alias("months"))
-        .where(F.col("months") >= 2)
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("cross"))
-    )
-    base = (
-        months.join(per_month, ["year", "month"], "left")
-        .join(fk_counts, ["year", "month"], "left")
-        .join(repeated, ["year", "month"], "left")
-        .join(cross, ["year"], "left")
+    # One read serves all key rules: rows per key and month, then a key's months (12 at most).
+    per_key = fact.groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("n"))
+    per_trip = per_key.groupBy("year", "trip_id").agg(F.collect_list(F.struct("month", "n")).alias("months"))
+    spread = per_trip.select("year", "trip_id", F.size("months").alias("in_months"), F.posexplode("months").alias("place", "m"))
+    has_key = F.col("trip_id").isNotNull()
+    measured = spread.groupBy("year", F.col("m.month").alias("month")).agg(
+        F.sum("m.n").alias("rows"),
+        F.sum(F.when(~has_key, F.col("m.n"))).alias("null_keys"),
+        F.count_if(has_key & (F.col("m.n") > 1)).alias("repeated"),
+        F.count_if(has_key & (F.col("in_months") > 1) & (F.col("place") == 0)).alias("first_of_several"),
     )
+    base = spine.select("year", "month").join(measured, ["year", "month"], "full").join(fk_counts, ["year", "month"], "left")
+    base = base.withColumn("cross", F.sum("first_of_several").over(Window.partitionBy("year")))
     measures: list[tuple[str, str | None, Column]] = [(check, col, F.col(check)) for check, col, _, _ in FOREIGN_KEYS]
     measures += [
         ("key_unique", "trip_id", F.col("repeated")),

@@ -212,69 +212,57 @@ def with_filter_reason(raw_common: DataFrame) -> DataFrame:
 
 
 def rejection_counts(raw_common: DataFrame) -> DataFrame:
-    """Rows per (source_year, source_month, reason), without ranking individual copies.
+    """Rows per (source_year, source_month, reason), from one read of the raw rows.
 
     Every copy of a trip shares its source month (the key holds the pickup time and the period
-    rule ties that to the file's month), so per month ``kept`` is the number of distinct
-    valid trip keys and ``duplicate`` is the remaining valid rows. Both come from aggregates
-    that combine on the map side, so a hot key costs no more than any other.
+    rule ties that to the file's month), so per month ``kept`` is the number of distinct valid
+    trip keys and ``duplicate`` the remaining valid rows. Rows are counted per month, reason
+    and, if valid, key, then summed; both steps combine inside each task first.
     """
     tagged = with_trip_id(with_filter_reason(raw_common))
-    dropped = (
-        tagged.where(F.col("reason").isNotNull())
-        .groupBy("source_year", "source_month", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    valid = F.col("reason").isNull()
+    per_key = tagged.groupBy("source_year", "source_month", "reason", F.when(valid, F.col("trip_id")).alias("key")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
-    per_key = (
-        tagged.where(F.col("reason").isNull())
-        .groupBy("source_year", "source_month", "trip_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
-    valid = per_key.groupBy("source_year", "source_month").agg(
-        F.count(F.lit(1)).alias("kept"), (F.sum("copies") - F.count(F.lit(1))).alias("duplicate")
-    )
-    valid_rows = valid.select(
-        "source_year",
-        "source_month",
-        F.inline(
-            F.array(
-                F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("rows")),
-                F.struct(F.lit("duplicate").alias("reason"), F.col("duplicate").alias("rows")),
-            )
+    months = per_key.groupBy("source_year", "source_month", "reason").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("keys"))
+    parts = F.when(
+        valid,
+        F.array(
+            F.struct(F.lit("kept").alias("reason"), F.col("keys").alias("rows")),
+            F.struct(F.lit("duplicate").alias("reason"), (F.col("rows") - F.col("keys")).alias("rows")),
         ),
-    ).where(F.col("rows") > 0)
-    return dropped.unionByName(valid_rows).select(
-        F.col("source_year").cast("int"), F.col("source_month").cast("int"), "reason", F.col("rows").cast("bigint")
+    ).otherwise(F.array(F.struct(F.col("reason"), F.col("rows"))))
+    counted = months.select("source_year", "source_month", F.explode(parts).alias("part")).where("part.rows > 0")
+    return counted.select(
+        F.col("source_year").cast("int"), F.col("source_month").cast("int"), "part.reason", F.col("part.rows").cast("bigint").alias("rows")
     )
 
 
-def surviving_raw_rows(valid: DataFrame) -> DataFrame:
-    """The one raw row per ``trip_id`` that staging keeps, with all its raw columns.
+def tagged_rows(raw_common: DataFrame) -> DataFrame:
+    """Every raw row, unchanged in ``raw``, with ``row_id`` and what decides whether staging keeps it.
 
-    The survivor order decides; the remaining raw columns break the ties that order leaves, so
-    exactly one of several interchangeable copies is chosen, the same one on every run.
+    ``reason`` is null for rows that pass the rules; ``trip_id`` and the survivor order's columns
+    then choose between copies. Store the result before splitting it: ``row_id`` is fixed only then.
     """
-    tie_breakers = [F.col(c).asc_nulls_first() for c in settings.RAW_COLUMNS if c not in settings.SURVIVOR_ORDER]
-    window = Window.partitionBy("trip_id").orderBy(*survivor_order(), *tie_breakers)
-    ranked = valid.withColumn("copy_rank", F.row_number().over(window))
-    return ranked.where(F.col("copy_rank") == 1).drop("copy_rank")
+    whole = raw_common.withColumn("raw", F.struct(*settings.RAW_COLUMNS))
+    tagged = with_trip_id(with_filter_reason(whole))
+    return tagged.select("raw", "reason", "trip_id", *settings.SURVIVOR_ORDER, F.monotonically_increasing_id().alias("row_id"))
 
 
-def rejected_rows(raw_common: DataFrame) -> DataFrame:
-    """Raw rows staging drops, with the first reason; the 21 raw columns plus ``reason``.
+def rejected_rows(tagged: DataFrame) -> DataFrame:
+    """Raw rows staging drops, with the first reason, from stored ``tagged_rows``.
 
-    Rows failing a rule carry that rule's name. Valid copies that lose to their survivor are
-    ``duplicate``: the valid rows minus the survivors, as a multiset (``exceptAll``). Both the
-    survivor choice (a row-number limit applied before its shuffle) and the multiset difference
-    (an aggregate over whole rows, combined on the map side) reduce a hot key or a block of
-    identical rows inside each task, so no single task receives a whole hot group.
+    Rows failing a rule carry that rule's name; valid copies that lose to their survivor are
+    ``duplicate``. The survivor's row number is limited inside each task before the shuffle, and
+    row ids are unique, so neither step gathers a hot key's rows in one task.
     """
-    tagged = with_trip_id(with_filter_reason(raw_common))
-    dropped = tagged.where(F.col("reason").isNotNull()).select(*settings.RAW_COLUMNS, "reason")
-    valid = tagged.where(F.col("reason").isNull()).select("trip_id", *settings.RAW_COLUMNS)
-    copies = valid.exceptAll(surviving_raw_rows(valid))
-    duplicates = copies.select(*settings.RAW_COLUMNS, F.lit("duplicate").alias("reason"))
-    return dropped.unionByName(duplicates)
+    dropped = tagged.where(F.col("reason").isNotNull()).select("raw.*", "reason")
+    valid = tagged.where(F.col("reason").isNull())
+    ties = [F.col(f"raw.{c}").asc_nulls_first() for c in settings.RAW_COLUMNS]
+    ranked = valid.withColumn("copy", F.row_number().over(Window.partitionBy("trip_id").orderBy(*survivor_order(), *ties, "row_id")))
+    survivors = ranked.where(F.col("copy") == 1).select("row_id")
+    copies = valid.join(survivors, "row_id", "left_anti")
+    return dropped.unionByName(copies.select("raw.*", F.lit("duplicate").alias("reason")))
 
 
 def sequence_key(staged: DataFrame, key: str = "trip_id", bucket_chars: int = 4) -> DataFrame:

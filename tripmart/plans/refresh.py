@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import settings
-from tripmart.operators import audit, cleaning, dimensions, raw_checks
+from tripmart.operators import audit, cleaning, raw_checks
 from tripmart.plans.common import raw_generations, raw_listing, zones
 from tripmart.plans.quality import CHECK_RANK_SQL, LAND_RAW_MONTHS_SQL, RAW_QUALITY_REPORT_SQL
 from tripmart.plans.star import FACT_TRIPS_SQL, write_star
 from tripmart.sources import landing, sinks
 from tripmart.sources.raw import combine_generations, month_filter, require_columns
-from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root, path_exists
+from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 
 REFRESH_RANGE = ("2024-01", "2024-12")
 # Audit checks that decide whether a refreshed month's fact is sound.
@@ -48,7 +48,8 @@ def refresh_periods(
     """Run the whole refresh for ``first``..``last`` under ``root``; one row per requested month.
 
     Columns: year, month, land_status, gate_passed, first_failed_check, staged_rows,
-    audit_passed (null when the month staged nothing).
+    audit_passed (null when the month staged nothing). The audit has run when the job returns. A
+    month that passed the gate but has no valid row keeps its stored rows and reports 0.
     """
     ensure_checkpoint_dir(spark)
     root = root or new_run_root(spark, "refresh_periods")
@@ -68,33 +69,30 @@ def refresh_periods(
     # One row per requested month at most.
     passing = [(r.year, r.month) for r in gate.where("passed").select("year", "month").collect()]
 
+    staged_months: list[tuple[int, int]] = []
     if passing:
         require_columns(generations)
         chosen = [raw.where(month_filter(passing)) for raw in generations.values()]
         staged = cleaning.stage(combine_generations(chosen))
-        sinks.write_partitioned(staged, staging_path, requested=passing)
+        empty = sinks.write_partitioned(staged, staging_path, requested=passing)
+        staged_months = [m for m in passing if m not in empty]
 
-    if path_exists(spark, staging_path):
-        all_staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA)
-        paths = write_star(spark, all_staged, zones(spark, data_dir), root)
-        fact = spark.read.parquet(paths["fact_trips"])
-        written_years = fact.select("year")
-        dims = (
-            spark.read.parquet(paths["dim_payment"]),
-            spark.read.parquet(paths["dim_location"]),
-            spark.read.parquet(paths["dim_time"]),
-            dimensions.dim_date(written_years),
-        )
+    # Only the months staged now are projected, written and audited; others stay untouched.
+    written = month_filter(staged_months, "year", "month")
+    month_audit = spark.createDataFrame([], "year int, month int, audit_passed boolean")
+    staged_counts = spark.createDataFrame([], "year int, month int, staged bigint")
+    if staged_months:
+        now_staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA).where(written)
+        paths = write_star(spark, now_staged, zones(spark, data_dir), root)
+        fact = sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA).where(written)
+        dims = [spark.read.parquet(paths[name]) for name in ("dim_payment", "dim_location", "dim_time", "dim_date")]
         audit_report = audit.curated_audit(spine, fact, *dims, min_rows=0)
         month_audit = (
             audit_report.where(F.col("check_name").isin(MONTH_AUDIT_CHECKS))
             .groupBy("year", "month")
             .agg(F.bool_and("passed").alias("audit_passed"))
         )
-        staged_counts = all_staged.groupBy("year", "month").agg(F.count(F.lit(1)).alias("staged"))
-    else:
-        month_audit = spark.createDataFrame([], "year int, month int, audit_passed boolean")
-        staged_counts = spark.createDataFrame([], "year int, month int, staged bigint")
+        staged_counts = now_staged.groupBy("year", "month").agg(F.count(F.lit(1)).alias("staged"))
 
     joined = (
         spine.join(status.select("year", "month", F.col("status").alias("land_status")), ["year", "month"], "left")
@@ -111,7 +109,7 @@ def refresh_periods(
         "first_failed_check",
         staged_rows.alias("staged_rows"),
         F.when(staged_rows > 0, F.col("audit_passed")).alias("audit_passed"),
-    )
+    ).checkpoint(eager=True)
 
 
 # Reference SQL (DuckDB) for the default refresh of 2024: a month landed by the run counts as

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart import settings
 from tripmart.functions import code_label, date_key as date_key_of, part_of_day as part_of_day_of, time_key as time_key_of
@@ -18,6 +19,8 @@ from tripmart.functions import calendar_parts, trip_duration_minutes
 from tripmart.operators import analytics, cleaning
 from tripmart.plans.common import raw_common, staged_trips, zones
 from tripmart.sources import raw as raw_source
+from tripmart.sources.raw import combine_generations
+from tripmart.sources.raw_area import read_raw_area
 from tripmart.sources.sinks import read_back, write_partitioned
 from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 from tripmart.sources.tables import CURRENT_RAW, read_table
@@ -159,9 +162,12 @@ def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine: raw rows staging drops, with their reason, written by source month."""
     root = root or new_run_root(spark, "rejected_rows")
-    path = f"{root}/rejected"
-    write_partitioned(cleaning.rejected_rows(raw_common(spark, data_dir)), path, settings.SOURCE_PERIOD)
-    return read_back(spark, path).select(*settings.RAW_COLUMNS, "reason")
+    path, tagged = f"{root}/rejected", f"{root}/tagged"
+    rows = cleaning.tagged_rows(raw_common(spark, data_dir))
+    rows.write.mode("overwrite").parquet(tagged)
+    rejected = cleaning.rejected_rows(spark.read.schema(rows.schema).parquet(tagged))
+    write_partitioned(rejected, path, settings.SOURCE_PERIOD)
+    return read_back(spark, path, StructType([*settings.RAW_SCHEMA.fields, StructField("reason", StringType())]))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,11 +198,25 @@ def stage_trips(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return read_back(spark, path, settings.STAGING_SCHEMA)
 
 
+def stage_raw_files(
+    spark: SparkSession, area: str, root: str | None = None, months: Iterable[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Stage the monthly files of the raw area ``area``, whose folders alone tell the month.
+
+    Staging is written like that of ``stage_trips``; months without files add nothing.
+    """
+    path = f"{root or new_run_root(spark, 'stage_raw_files')}/staging"
+    delivered = read_raw_area(spark, area, months)
+    if delivered:
+        write_partitioned(cleaning.stage(combine_generations(delivered)), path)
+    return read_back(spark, path, settings.STAGING_SCHEMA)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return. Tests compare each job with its SQL.
 
 _DOUBLE_COLUMNS = [f.name for f in settings.RAW_SCHEMA.fields if f.dataType.simpleString() == "double"]
-_WALL_CLOCK = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?'"
+_WALL_CLOCK = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?'"
 
 
 def _is_nan_sql(col: str) -> str:
@@ -425,20 +445,24 @@ _TIE_BREAK_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in settings.RAW_COLUMNS
 
 # Raw rows staging drops with their first reason; among interchangeable valid copies the one
 # first by the remaining raw columns survives.
+_AS_DELIVERED = ", ".join(f"delivered.{c} AS {c}" for c in settings.RAW_COLUMNS)
+
+# The rules look at coerced values; the rows are returned as delivered.
 REJECTED_ROWS_SQL = f"""
 WITH tagged AS (
   SELECT *, {_REASON_SQL_EXPR} AS reason, {TRIP_KEY_SQL_EXPR} AS trip_id
-  FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM ({COERCED_SQL}))
+  FROM (SELECT *, {DURATION_SQL_EXPR} AS trip_duration_minutes FROM (
+    SELECT {", ".join(f"CASE WHEN {_is_nan_sql(c)} THEN NULL ELSE {c} END AS {c}" if c in _DOUBLE_COLUMNS else c for c in settings.RAW_COLUMNS)},
+      r AS delivered
+    FROM ({RAW_COMMON_SQL}) r
+  ))
 ),
-valid AS (SELECT trip_id, {", ".join(settings.RAW_COLUMNS)} FROM tagged WHERE reason IS NULL),
-survivors AS (
-  SELECT trip_id, {", ".join(settings.RAW_COLUMNS)} FROM (
-    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {SURVIVOR_ORDER_SQL}, {_TIE_BREAK_SQL}) AS rn FROM valid
-  ) WHERE rn = 1
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {SURVIVOR_ORDER_SQL}, {_TIE_BREAK_SQL}) AS rn FROM tagged WHERE reason IS NULL
 )
-SELECT {", ".join(settings.RAW_COLUMNS)}, reason FROM tagged WHERE reason IS NOT NULL
+SELECT {_AS_DELIVERED}, reason FROM tagged WHERE reason IS NOT NULL
 UNION ALL
-SELECT {", ".join(settings.RAW_COLUMNS)}, 'duplicate' FROM (SELECT * FROM valid EXCEPT ALL SELECT * FROM survivors)
+SELECT {_AS_DELIVERED}, 'duplicate' FROM ranked WHERE rn > 1
 """
 
 SEQUENCE_KEY_SQL = f"""

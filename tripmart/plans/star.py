@@ -8,7 +8,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tripmart import settings
 from tripmart.operators import analytics, cleaning, dimensions
@@ -58,7 +57,7 @@ def write_star(spark: SparkSession, staged: DataFrame, zone_lookup: DataFrame, r
     # Staging is stored by month, so each scan split already holds one month: the projected
     # fact is written split by split, with no shuffle.
     sinks.write_partitioned(dimensions.fact_trips(staged), paths["fact_trips"], rebalance=False)
-    written = spark.read.parquet(paths["fact_trips"])
+    written = sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA)
     dims = {
         "dim_date": dimensions.dim_date(written.select("year")),
         "dim_time": dimensions.dim_time(spark),
@@ -84,13 +83,7 @@ def build_star(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     sinks.write_partitioned(staged_trips(spark, data_dir), staging_path)
     staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA)
     paths = write_star(spark, staged, zones(spark, data_dir), root)
-    return sinks.read_back(spark, paths["fact_trips"], _fact_schema(staged))
-
-
-def _fact_schema(staged: DataFrame):
-    types = {f.name: f.dataType for f in staged.schema.fields}
-    types.update({"pickup_date_id": settings.STAGING_SCHEMA["year"].dataType, "pickup_time_id": settings.STAGING_SCHEMA["year"].dataType})
-    return StructType([StructField(name, types[src]) for name, src in settings.FACT_COLUMNS])
+    return sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA)
 
 
 def register_star(spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None) -> DataFrame:
@@ -98,7 +91,7 @@ def register_star(spark: SparkSession, data_dir: str, root: str | None = None, d
     root = root or new_run_root(spark, "register_star")
     build_star(spark, data_dir, root)
     tables = {name: f"{root}/{name}" for name in STAR_TABLES}
-    return catalog.register_tables(spark, tables, partitioned=["fact_trips"], database=database)
+    return catalog.register_tables(spark, tables, partitioned={"fact_trips": settings.FACT_SCHEMA}, database=database)
 
 
 def write_partitioned(
@@ -131,7 +124,7 @@ def write_snapshot(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or new_run_root(spark, "write_snapshot")
     path = f"{root}/dim_location"
     sinks.write_snapshot(dim_location(spark, data_dir), path)
-    return sinks.read_back(spark, path)
+    return spark.read.parquet(path)
 
 
 def write_if_absent(spark: SparkSession, data_dir: str, root: str | None = None, partitioned: bool = True) -> DataFrame:

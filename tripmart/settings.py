@@ -246,6 +246,9 @@ FACT_COLUMNS: list[tuple[str, str]] = [
     ("month", "month"),
 ]
 
+_STAGED_TYPES = {f.name: f.dataType for f in STAGING_SCHEMA.fields}
+FACT_SCHEMA = StructType([StructField(name, _STAGED_TYPES.get(source, IntegerType())) for name, source in FACT_COLUMNS])
+
 DIM_DATE_SCHEMA = StructType(
     [
         StructField("full_date", DateType()),

@@ -1,8 +1,8 @@
 """Landing delivered raw months in the raw storage area, skipping months already there.
 
-A month is present when an external listing of the raw area holds a finished data file for it
-(object keys such as ``raw/YYYY/MM/NAME.parquet``), or when every schema generation that
-delivered rows for it has already landed them. Each generation lands in its own folder,
+A month is present when the listing of the raw area holds a finished data file for it (object keys
+such as ``raw/YYYY/MM/NAME.parquet``). A month that is not present is written unless every schema
+generation that delivered rows for it has already landed them. Each generation lands in its own folder,
 partitioned by ``source_year`` and ``source_month``, with its rows unchanged. Only committed
 files count, and presence is tracked per generation, so a run that stopped part-way, even
 between two generations' writes for the same month, lands exactly what is missing next time.
@@ -83,28 +83,19 @@ def landing_plan(spine: DataFrame, delivered: DataFrame, landed: DataFrame, list
     return joined.select("generation", "year", "month", "n", (~satisfied).alias("pending"))
 
 
-def landing_status(spine: DataFrame, plan: DataFrame, listing: DataFrame, landed: DataFrame) -> DataFrame:
+def landing_status(spine: DataFrame, plan: DataFrame, listing: DataFrame) -> DataFrame:
     """Per spine month: delivered rows and ``present``, ``landed`` or ``missing``.
 
-    ``present``: the external listing holds the month, or every generation delivering it has
-    already landed it; ``landed``: some of its delivered rows are landed now; ``missing``: no
-    rows were delivered and no file is there.
+    ``present``: the listing holds a data file of the month; ``landed``: it does not, but rows
+    were delivered and now lie in the raw area; ``missing``: neither. Files that earlier runs
+    landed do not count, so a rerun reports the same until the listing records them.
     """
-    per_month = plan.groupBy("year", "month").agg(
-        F.sum("n").cast("bigint").alias("delivered_rows"), F.max(F.col("pending").cast("int")).alias("pending")
-    )
-    external = data_file_months(listing).select("year", "month").distinct().withColumn("external", F.lit(True))
-    on_disk = landed.select("year", "month").distinct().withColumn("on_disk", F.lit(True))
-    joined = (
-        spine.join(per_month, ["year", "month"], "left")
-        .join(external, ["year", "month"], "left")
-        .join(on_disk, ["year", "month"], "left")
-    )
-    rows = F.coalesce(F.col("delivered_rows"), F.lit(0)).cast("bigint")
-    is_pending = F.coalesce(F.col("pending"), F.lit(0)) == 1
-    present = F.coalesce(F.col("external"), F.lit(False)) | (F.coalesce(F.col("on_disk"), F.lit(False)) & ~is_pending)
-    status = F.when(present, F.lit("present")).when(rows > 0, F.lit("landed")).otherwise(F.lit("missing"))
-    return joined.select(F.col("year").cast("int"), F.col("month").cast("int"), rows.alias("delivered_rows"), status.alias("status"))
+    rows = plan.groupBy("year", "month").agg(F.sum("n").cast("bigint").alias("delivered_rows"))
+    listed = data_file_months(listing).select("year", "month").distinct().withColumn("listed", F.lit(True))
+    joined = spine.join(rows, ["year", "month"], "left").join(listed, ["year", "month"], "left")
+    delivered = F.coalesce(F.col("delivered_rows"), F.lit(0)).cast("bigint")
+    status = F.when(F.col("listed"), F.lit("present")).when(delivered > 0, F.lit("landed")).otherwise(F.lit("missing"))
+    return joined.select(F.col("year").cast("int"), F.col("month").cast("int"), delivered.alias("delivered_rows"), status.alias("status"))
 
 
 def land_raw_months(
@@ -118,18 +109,16 @@ def land_raw_months(
     """Land each absent month of ``first``..``last`` and return each month's status.
 
     The landing plan (which generation's months are pending) is checkpointed before anything
-    is written, so the status reports the state the run started from. Only pending
+    is written, so it does not see files this run adds. Only pending
     (generation, month) pairs are written; present months are never rewritten.
     """
     ensure_checkpoint_dir(spark)
     spine = month_spine(spark, first, last)
     names = list(generations)
     ext = listing.select("path")
-    # Both the plan and the status read the landing folder's listing; each is checkpointed
-    # before the first write, so neither sees files this run adds.
     landed = landed_by_generation(spark, landing_root, names)
     plan = landing_plan(spine, delivered_by_generation(generations), landed, ext).checkpoint(eager=True)
-    status = landing_status(spine, plan, ext, landed).checkpoint(eager=True)
+    status = landing_status(spine, plan, ext).checkpoint(eager=True)
     # At most one row per generation and requested month.
     pending = [(r.generation, r.year, r.month) for r in plan.where("pending").select("generation", "year", "month").collect()]
     for gen, raw in generations.items():

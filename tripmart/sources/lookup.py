@@ -9,21 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 ZONE_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
-ZONE_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in ZONE_COLUMNS])
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup at ``path`` (``.csv`` or Parquet) with every column as text."""
+    """The zone lookup at ``path`` (``.csv`` or Parquet) with every column as text, found by its name in the header."""
     if path.lower().endswith(".csv"):
-        return (
+        stored = (
             spark.read.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .schema(ZONE_TEXT_SCHEMA)
             .csv(path)
         )
-    stored = spark.read.parquet(path)
+    else:
+        stored = spark.read.parquet(path)
     return stored.select(*[(F.col(c).cast("string") if c in stored.columns else F.lit(None).cast("string")).alias(c) for c in ZONE_COLUMNS])

@@ -71,31 +71,6 @@ def to_common_schema(raw: DataFrame) -> DataFrame:
     return raw.select(*others, F.inline(F.array(F.struct(*stamps)))).select(*settings.RAW_COLUMNS)
 
 
-# Most partitions a scan split is spread over when a scan has fewer splits than task slots.
-SPREAD_FACTOR = 8
-
-
-def spread_if_few_splits(df: DataFrame, factor: int = SPREAD_FACTOR) -> DataFrame:
-    """Rows of ``df`` spread round-robin over more tasks when its scan yields few splits.
-
-    A raw file written by one writer may hold a single row group, which Spark cannot split, so
-    a handful of such files would leave most task slots idle during the row-level work. The
-    rows are spread over the task slots, but over no more than ``factor`` tasks per split, so
-    a small input is not cut into slivers on a large cluster. When the scan already has at
-    least as many splits as slots, ``df`` is returned unchanged, as it is on sessions that do
-    not expose the split count (Spark Connect).
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    target = min(slots, splits * factor)
-    if target <= splits:
-        return df
-    return df.repartition(target)
-
-
 def combine_generations(generations: Iterable[DataFrame]) -> DataFrame:
     """Union raw generations after converting each to the common schema."""
     out = None
@@ -104,7 +79,7 @@ def combine_generations(generations: Iterable[DataFrame]) -> DataFrame:
         out = common if out is None else out.unionByName(common)
     if out is None:
         raise ValueError("no raw generation given")
-    return spread_if_few_splits(out)
+    return out
 
 
 def read_generations(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_GENERATIONS) -> dict[str, DataFrame]:

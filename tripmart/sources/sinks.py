@@ -5,8 +5,10 @@
 - ``write_snapshot`` replaces an unpartitioned table whole.
 - ``write_if_absent`` writes only when the target holds no table yet.
 
-Spark's commit protocol makes each write all-or-nothing: a lost executor's task is retried and
-only committed files become visible.
+Spark's commit protocol retries a lost executor's task and shows only committed files. Replacing
+partitions is not atomic, though: a job that stops between removing the old files of a partition
+and moving the new ones in leaves it incomplete until the write is repeated. Callers therefore keep
+what a replacement was computed from until it is complete.
 """
 
 from __future__ import annotations
@@ -15,9 +17,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripmart import settings
-from tripmart.sources.storage import holds_table
+from tripmart.sources.storage import holds_table, path_exists
 
 
 def write_partitioned(
@@ -78,9 +81,12 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return True
 
 
-def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a written table, with ``schema`` putting columns back in their stored order."""
-    df = spark.read.parquet(path)
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return df
+def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a written table with its columns in the order of ``schema``.
+
+    A table that received no rows may have no files, or not even a folder; it reads as empty.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    optional = StructType([StructField(f.name, f.dataType) for f in schema.fields])
+    return spark.read.schema(optional).parquet(path).select(*schema.fieldNames())

@@ -54,6 +54,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, as a sign that a step is complete."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, True).close()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder (a table written by Spark) rather than a single file."""
     fs, hpath = _file_system(spark, path)
@@ -78,3 +84,9 @@ def remove_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively. Callers pass only folders they wrote in the same run."""
     fs, hpath = _file_system(spark, path)
     fs.delete(hpath, True)
+
+
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern``, sorted."""
+    fs, hpath = _file_system(spark, pattern)
+    return sorted(str(f.getPath().toString()) for f in fs.globStatus(hpath) or [] if f.isDirectory())

@@ -16,15 +16,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from tripmart import settings
 from tripmart.operators import cleaning
 from tripmart.plans.staging import STAGED_TRIPS_SQL
 from tripmart.sources import sinks
 from tripmart.sources.raw import month_filter, to_common_schema
-from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, new_run_root, path_exists, remove_path
+from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, mark, new_run_root, path_exists, remove_path
 from tripmart.sources.tables import RAW_GENERATIONS, read_table, table_path
 
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("window_end", TimestampNTZType()),
+        StructField("trips", LongType()),
+        StructField("revenue", DoubleType()),
+    ]
+)
+
 # Raw files each source takes per micro-batch. A batch rewrites every month it touches, so
 # larger batches rewrite a month fewer times while it arrives.
 FILES_PER_BATCH = 64
@@ -61,10 +71,10 @@ def hourly_counts(staged: DataFrame) -> DataFrame:
 class MergeIntoStaging:
     """foreachBatch handler merging a micro-batch of raw rows into the staged tables.
 
-    When earlier batches left state for the touched months, the merged survivors are first
-    written to a folder of their own below ``work_path`` (the months they were read from are
-    about to be replaced), then the state, staging and hourly months are replaced from it, and
-    the folder is removed. A replayed batch rewrites the same folder.
+    The merged survivors are first written to a folder of their own below ``work_path`` and marked
+    complete; then the state, staging and hourly months are replaced from it, and the folder is
+    removed. Replacing a month first deletes its old files, so a batch replayed after a stop takes
+    the complete folder as it is and never rereads months that may be half replaced.
     """
 
     def __init__(self, state_path: str, staging_path: str, hourly_path: str | None = None, work_path: str | None = None):
@@ -75,35 +85,34 @@ class MergeIntoStaging:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        merged = None
-        merge_folder = None
-        try:
-            valid = cleaning.with_trip_id(cleaning.valid_in_period(batch))
-            # At most one row per month of pickups in the batch.
-            months = [(r.year, r.month) for r in valid.select("year", "month").distinct().collect()]
-            if not months:
-                return
-            survivors = cleaning.dedup_by_key(valid)
-            if path_exists(spark, self.state_path):
-                existing = spark.read.parquet(self.state_path).where(month_filter(months, "year", "month"))
-                both = existing.select(*cleaning.DEDUP_COLUMNS).unionByName(survivors)
-                merge_folder = f"{self.work_path}/batch={batch_id}"
-                cleaning.dedup_by_key(both).write.mode("overwrite").parquet(merge_folder)
-                merged = spark.read.parquet(merge_folder).select(*cleaning.DEDUP_COLUMNS)
-            else:
-                merged = survivors.persist()
-            sinks.write_partitioned(merged, self.state_path)
-            staged = cleaning.project_staging(cleaning.enrich(merged))
-            sinks.write_partitioned(staged, self.staging_path)
-            if self.hourly_path:
-                sinks.write_partitioned(hourly_counts(staged), self.hourly_path)
-        finally:
-            if merged is not None:
-                merged.unpersist()
-            batch.unpersist()
-        if merge_folder is not None:
-            remove_path(spark, merge_folder)
+        # The id in the stream's checkpoint: another stream's batch of the same number is no replay.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+        folder = f"{self.work_path}/{stream}-{batch_id}"
+        complete = f"{folder}.complete"
+        if not path_exists(spark, complete):
+            valid = cleaning.with_trip_id(cleaning.valid_in_period(batch)).persist()
+            try:
+                # At most one row per month of pickups in the batch.
+                months = [(r.year, r.month) for r in valid.select("year", "month").distinct().collect()]
+                if not months:
+                    return
+                rows = cleaning.dedup_by_key(valid)
+                if path_exists(spark, self.state_path):
+                    existing = spark.read.parquet(self.state_path).where(month_filter(months, "year", "month"))
+                    rows = cleaning.dedup_by_key(existing.select(*cleaning.DEDUP_COLUMNS).unionByName(rows))
+                rows.select(*cleaning.DEDUP_COLUMNS).write.mode("overwrite").parquet(folder)
+                mark(spark, complete)
+            finally:
+                valid.unpersist()
+        merged = spark.read.parquet(folder).select(*cleaning.DEDUP_COLUMNS)
+        sinks.write_partitioned(merged, self.state_path)
+        staged = cleaning.project_staging(cleaning.enrich(merged))
+        sinks.write_partitioned(staged, self.staging_path)
+        if self.hourly_path:
+            sinks.write_partitioned(hourly_counts(staged), self.hourly_path)
+        # All tables hold the batch now; without the mark a replay merges it again, to no effect.
+        remove_path(spark, complete)
+        remove_path(spark, folder)
 
 
 def run_staging_stream(
@@ -147,7 +156,7 @@ def hourly_trips_stream(spark: SparkSession, data_dir: str, root: str | None = N
     """Staged trips and revenue per pickup hour, maintained as raw files stream in."""
     root = root or new_run_root(spark, "hourly_trips_stream")
     paths = run_staging_stream(spark, data_dir, root, with_hourly=True)
-    hourly = spark.read.parquet(paths["hourly"])
+    hourly = sinks.read_back(spark, paths["hourly"], HOURLY_SCHEMA)
     return hourly.select(
         F.col("window_start").cast("timestamp_ntz"),
         F.col("window_end").cast("timestamp_ntz"),
