@@ -8,6 +8,7 @@ has seen them together.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from tripmart.llm.storage import stored
 
 #: Word encodings that a Python worker remembers (about 100 MB).
 REMEMBERED_WORDS = 500_000
+#: Marks behind a word that are encoded apart from it.
+MARKS = b".,!?;:"
 #: Items that one task packs together.
 ITEMS_PER_TASK = 200_000
 #: Tasks whose underfull sequences meet in one task of the next round.
@@ -33,9 +36,45 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
     """A function giving a text's token ids as little-endian unsigned 32-bit numbers.
 
     For tokenizers that drop white space, whose ids of a text are those of its words in turn;
-    each distinct word is then encoded once.
+    each distinct word is then encoded once. If the tokenizer also folds case and cuts letters
+    from the marks behind them, as a first word shows, those two parts are encoded apart, so
+    that a word costs no more for standing before a comma or at the start of a sentence.
     """
     known: dict[bytes, bytes] = {}
+    parts: dict[bytes, bytes] = {}
+    model = tokenizer.model
+
+    def pack_ids(ids: list[int]) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    def encode_whole(words: list[bytes]) -> list[bytes]:
+        strings = [w.decode("utf-8", "replace") for w in words]
+        return [pack_ids(found.ids) for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def encode_letters(word: bytes) -> bytes:
+        return pack_ids([token.id for token in model.tokenize(word.decode())])
+
+    apart = encode_letters(b"probe") + encode_whole([b".,"])[0] == encode_whole([b"Probe.,"])[0]
+
+    def learn(words: list[bytes]) -> None:
+        cut, whole, rare = [], [], set()
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if apart and (stem.isalpha() or (not stem.isascii() and stem.decode("utf-8", "replace").isalpha())):
+                stem, marks = stem.lower(), word[len(stem) :]
+                cut.append((word, stem, marks))
+                if stem not in parts:
+                    if stem.isascii():
+                        parts[stem] = encode_letters(stem)
+                    else:
+                        rare.add(stem)
+                if marks not in parts:
+                    rare.add(marks)
+            else:
+                whole.append(word)
+        parts.update(zip(rare, encode_whole(list(rare)), strict=True))
+        known.update((word, parts[stem] + parts[marks]) for word, stem, marks in cut)
+        known.update(zip(whole, encode_whole(whole), strict=True))
 
     def encode(text: str | None) -> bytes:
         words = (text or "").encode("utf-8", "surrogatepass").split()
@@ -44,9 +83,9 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
             if len(known) + len(missing) > REMEMBERED_WORDS:
                 known.clear()
                 missing = list(set(words))
-            strings = [w.decode("utf-8", "replace") for w in missing]
-            for word, found in zip(missing, tokenizer.encode_batch_fast(strings, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            if len(parts) > REMEMBERED_WORDS:
+                parts.clear()
+            learn(missing)
         return b"".join(map(known.__getitem__, words))
 
     return encode
@@ -66,6 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     step = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         name = hash(model.value)
         if name not in _encoders:
             _encoders.clear()
