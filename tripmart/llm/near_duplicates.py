@@ -30,7 +30,7 @@ from tripmart.operators.joins import sized_broadcast
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 #: Centres drawn per bucket in each round after the first.
-CENTRES = 4
+CENTRES = 1
 #: Ids of documents to compare that may be broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -113,16 +113,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = members.where("doc_id = first_id").select("doc_id")
     placed = sketched.select("doc_id", F.explode("buckets").alias("bucket")).join(firsts, "doc_id", "left_semi")
     shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("bucket")
-    placed = stored(placed.join(shared, "bucket"), "buckets")
+    placed = stored(placed.join(shared, "bucket").select("bucket", "doc_id", F.col("doc_id").alias("component")), "buckets")
 
     groups = firsts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
     turn = 0
     while True:
-        links = confirmed(docs, stored(star_pairs(placed, groups, turn), "pairs"), width, percent)
+        links = confirmed(docs, stored(star_pairs(placed, turn), "pairs"), width, percent)
         links = stored(_between_groups(links, groups), "links")
         if links.isEmpty():
             break
         groups = stored(_merged(groups, connected_components(links)), "groups")
+        placed = stored(_unsettled(placed, groups), "buckets")
         turn += 1
     grouped = members.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
@@ -146,26 +147,31 @@ def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(fresh.join(groups, "doc_id", "left_anti"))
 
 
-def star_pairs(placed: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+def _unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``placed`` with its components brought up to date, without the buckets that hold only one."""
+    placed = placed.drop("component").join(groups, "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spans.where("low != high").select("bucket"), "bucket", "left_semi")
+
+
+def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of each bucket's centres with its members from other components.
 
     The first round uses one random order for all buckets, so a document meets few distinct
     centres; later rounds draw ``CENTRES`` per bucket.
     """
-    grouped = placed.join(groups, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-
     def drawn(*seed: Column) -> Column:
         rank = F.struct(F.xxhash64("doc_id", *seed).alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
         return F.min(rank)
 
     seeds = [[F.lit(turn)]] if turn == 0 else [[F.lit(turn), F.lit(k), F.col("bucket")] for k in range(CENTRES)]
-    centres = grouped.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), *[drawn(*seed).alias(f"centre_{k}") for k, seed in enumerate(seeds)]
+    centres = placed.groupBy("bucket").agg(
+        *[drawn(*seed).alias(f"centre_{k}") for k, seed in enumerate(seeds)]
     )
-    centres = centres.where("low != high").select("bucket", F.array_distinct(F.array(*[f"centre_{k}" for k in range(len(seeds))])).alias("centres"))
-    pairs = grouped.join(centres, "bucket").select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.of")
+    centres = centres.select("bucket", F.array_distinct(F.array(*[f"centre_{k}" for k in range(len(seeds))])).alias("centres"))
+    pairs = placed.join(centres, "bucket").select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.of")
     return pairs.select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct()
 
 
