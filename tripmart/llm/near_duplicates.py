@@ -7,9 +7,9 @@ form bands; sets that agree in a whole band share a bucket. A bucket proposes a
 against every other member, so its pairs grow with its size and not with the square. Proposed
 pairs are confirmed on the full shingle sets and joined into components.
 
-A star alone can miss a pair whose two members both differ from the centre. Further rounds
-therefore draw new centres in every bucket that still spans several components, and stop when
-a round merges nothing.
+A star alone can miss a pair whose two members both differ from the centre. After each round
+the centre, now compared with its whole bucket, leaves it, and the next document takes its place
+wherever the rest still spans several components. The rounds stop when one merges nothing.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from tripmart.operators.joins import sized_broadcast
 #: Two sets at a similarity of 0.8 share at least one of 32 bands of 5 rows in all but 3 of a million cases.
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-#: Centres drawn per bucket in each round after the first.
-CENTRES = 1
 #: Ids of documents to compare that may be broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -112,19 +110,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     firsts = members.where("doc_id = first_id").select("doc_id")
     placed = sketched.select("doc_id", F.explode("buckets").alias("bucket")).join(firsts, "doc_id", "left_semi")
-    shared = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("bucket")
-    placed = stored(placed.join(shared, "bucket").select("bucket", "doc_id", F.col("doc_id").alias("component")), "buckets")
+    stars = stored(with_centres(placed.withColumn("component", F.col("doc_id"))), "stars")
 
     groups = firsts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    turn = 0
     while True:
-        links = confirmed(docs, stored(star_pairs(placed, turn), "pairs"), width, percent)
+        links = confirmed(docs, stored(star_pairs(stars), "pairs"), width, percent)
         links = stored(_between_groups(links, groups), "links")
         if links.isEmpty():
             break
         groups = stored(_merged(groups, connected_components(links)), "groups")
-        placed = stored(_unsettled(placed, groups), "buckets")
-        turn += 1
+        stars = stored(_next_stars(stars, groups), "stars")
     grouped = members.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
@@ -147,31 +142,26 @@ def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(fresh.join(groups, "doc_id", "left_anti"))
 
 
-def _unsettled(placed: DataFrame, groups: DataFrame) -> DataFrame:
-    """``placed`` with its components brought up to date, without the buckets that hold only one."""
-    placed = placed.drop("component").join(groups, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(spans.where("low != high").select("bucket"), "bucket", "left_semi")
+def with_centres(placed: DataFrame) -> DataFrame:
+    """``placed`` (bucket, doc_id, component) with each bucket's ``centre``, a document with its component.
 
+    Buckets whose documents all belong to one component are left out. One random order of the
+    documents serves all buckets, so a document meets few distinct centres.
+    """
+    first = F.min(F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of")))
+    spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), first.alias("centre"))
+    return placed.select("bucket", "doc_id", "component").join(spans.where("low != high").select("bucket", "centre"), "bucket")
 
-def star_pairs(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's centres with its members from other components.
 
-    The first round uses one random order for all buckets, so a document meets few distinct
-    centres; later rounds draw ``CENTRES`` per bucket.
-    """
-    def drawn(*seed: Column) -> Column:
-        rank = F.struct(F.xxhash64("doc_id", *seed).alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
-        return F.min(rank)
+def _next_stars(stars: DataFrame, groups: DataFrame) -> DataFrame:
+    """The stars of the next round: without the last centres, and with components brought up to date."""
+    rest = stars.where("doc_id != centre.id").select("bucket", "doc_id").join(groups, "doc_id", "left")
+    return with_centres(rest.withColumn("component", F.coalesce("component", "doc_id")))
 
-    seeds = [[F.lit(turn)]] if turn == 0 else [[F.lit(turn), F.lit(k), F.col("bucket")] for k in range(CENTRES)]
-    centres = placed.groupBy("bucket").agg(
-        *[drawn(*seed).alias(f"centre_{k}") for k, seed in enumerate(seeds)]
-    )
-    centres = centres.select("bucket", F.array_distinct(F.array(*[f"centre_{k}" for k in range(len(seeds))])).alias("centres"))
-    pairs = placed.join(centres, "bucket").select("doc_id", "component", F.explode("centres").alias("centre")).where("component != centre.of")
+
+def star_pairs(stars: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's centre with its members from other components."""
+    pairs = stars.where("component != centre.of")
     return pairs.select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct()
 
 
