@@ -12,11 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The component of each node of ``edges`` (src, dst), as (node, component).
 
     A component is named by its smallest node. In each round every node merges into the node of
-    its neighbourhood that a fresh random order puts first, and the edges between merged nodes
-    are carried on. That removes a constant share of the nodes whatever the shape of the graph,
-    so the rounds grow with the logarithm of the largest component. A node with very many edges
-    is reduced by partial minima before each shuffle; its neighbours are never gathered.
-    Self loops and repeated edges are allowed; an empty table gives an empty table.
+    its neighbourhood that comes first in an order of the round, and the edges between merged nodes
+    are carried on. Even rounds put the nodes with most edges first, so a star of any size merges
+    at once; odd rounds take a fresh random order, which removes a constant share of the nodes
+    whatever the shape of the graph. So the rounds grow with the logarithm of the largest
+    component at most. A node with very many edges is reduced by partial minima before each
+    shuffle; its neighbours are never gathered. Self loops and repeated edges are allowed; an
+    empty table gives an empty table.
     """
     pairs = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     links = stored(edges.select(pairs.alias("e")).select("e.*").distinct(), "links")
@@ -24,21 +26,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.where("src != dst")
     turn = 0
     while not links.isEmpty():
-        target = links.groupBy("src").agg(F.min(_ranked("dst", turn)).alias("best"))
-        target = stored(target.select("src", F.least("best", _ranked("src", turn))["to"].alias("to")), "targets")
+        # Every edge is there both ways, so a node's edges can be counted on either end.
+        degrees = links.groupBy("dst").agg((-F.count("*")).alias("dst_order")) if turn % 2 == 0 else None
+        ordered = links.join(degrees, "dst") if degrees else links.withColumn("dst_order", F.lit(0).cast("long"))
+        own = -F.count("*") if degrees else F.lit(0).cast("long")
+        target = ordered.groupBy("src").agg(F.min(_ranked("dst", F.col("dst_order"), turn)).alias("best"), own.alias("src_order"))
+        target = stored(
+            target.select("src", F.least("best", _ranked("src", F.col("src_order"), turn))["to"].alias("to")), "targets"
+        )
         ends = links.join(target.withColumnRenamed("to", "a"), "src").join(
             target.select(F.col("src").alias("dst"), F.col("to").alias("b")), "dst"
         )
         links = stored(ends.where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
         moved = target.withColumnRenamed("src", "component")
-        labels = stored(
-            labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component")), "labels"
-        )
+        labels = labels.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
         turn += 1
+    labels = stored(labels, "labels")
     names = labels.groupBy("component").agg(F.min("node").alias("name"))
     return labels.join(names, "component").select("node", F.col("name").alias("component"))
 
 
-def _ranked(node: str, turn: int) -> Column:
-    """``node`` behind its place in the random order of one round."""
-    return F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("to"))
+def _ranked(node: str, order: Column, turn: int) -> Column:
+    """``node`` behind its place in the order of one round."""
+    return F.struct(order.alias("order"), F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("to"))

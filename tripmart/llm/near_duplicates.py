@@ -7,9 +7,8 @@ form bands; sets that agree in a whole band share a bucket. A bucket proposes a
 against every other member, so its pairs grow with its size and not with the square. Proposed
 pairs are confirmed on the full shingle sets and joined into components.
 
-A star alone can miss a pair whose two members both differ from the centre. After each round
-the centre, now compared with its whole bucket, leaves it, and the next document takes its place
-wherever the rest still spans several components. The rounds stop when one merges nothing.
+A star alone can miss a pair whose two members both differ from the centre. So the turns go on
+with other centres wherever a bucket still spans several components, until one merges nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +28,10 @@ from tripmart.operators.joins import sized_broadcast
 #: Two sets at a similarity of 0.8 share at least one of 32 bands of 5 rows in all but 3 of a million cases.
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
+#: Bands of the first turn. They join most of each large group, so the turn over all bands compares few documents.
+FIRST_BANDS = 4
+#: Stars per bucket in the late turns.
+CENTRES = 4
 #: Ids of documents to compare that may be broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -109,17 +112,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "copies",
     )
     firsts = members.where("doc_id = first_id").select("doc_id")
-    placed = sketched.select("doc_id", F.explode("buckets").alias("bucket")).join(firsts, "doc_id", "left_semi")
-    stars = stored(with_centres(placed.withColumn("component", F.col("doc_id"))), "stars")
+    placed = stored(
+        sketched.join(firsts, "doc_id", "left_semi").select("doc_id", F.posexplode("buckets").alias("band", "bucket")), "buckets"
+    )
 
     groups = firsts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
+    turn = 0
     while True:
-        links = confirmed(docs, stored(star_pairs(stars), "pairs"), width, percent)
-        links = stored(_between_groups(links, groups), "links")
-        if links.isEmpty():
+        pairs = stored(star_pairs(placed.where(F.col("band") < FIRST_BANDS) if turn == 0 else placed, groups, turn), "pairs")
+        links = stored(_between_groups(confirmed(docs, pairs, width, percent), groups), "links")
+        if not links.isEmpty():
+            groups = stored(_merged(groups, connected_components(links)), "groups")
+        elif turn > 0:
             break
-        groups = stored(_merged(groups, connected_components(links)), "groups")
-        stars = stored(_next_stars(stars, groups), "stars")
+        if turn == 0:
+            # Components only grow, so a bucket inside one component has nothing left to compare.
+            spans = _with_components(placed, groups).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            placed = stored(placed.join(spans.where("low != high"), "bucket", "left_semi"), "open")
+        turn += 1
     grouped = members.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
@@ -142,26 +152,31 @@ def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return moved.union(fresh.join(groups, "doc_id", "left_anti"))
 
 
-def with_centres(placed: DataFrame) -> DataFrame:
-    """``placed`` (bucket, doc_id, component) with each bucket's ``centre``, a document with its component.
-
-    Buckets whose documents all belong to one component are left out. One random order of the
-    documents serves all buckets, so a document meets few distinct centres.
-    """
-    first = F.min(F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of")))
-    spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), first.alias("centre"))
-    return placed.select("bucket", "doc_id", "component").join(spans.where("low != high").select("bucket", "centre"), "bucket")
-
+def _with_components(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``placed`` as (bucket, doc_id, component); a document without links is its own component."""
+    component = F.coalesce("component", "doc_id").alias("component")
+    return placed.join(sized_broadcast(groups, BROADCAST_IDS), "doc_id", "left").select("bucket", "doc_id", component)
 
-def _next_stars(stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """The stars of the next round: without the last centres, and with components brought up to date."""
-    rest = stars.where("doc_id != centre.id").select("bucket", "doc_id").join(groups, "doc_id", "left")
-    return with_centres(rest.withColumn("component", F.coalesce("component", "doc_id")))
 
+def star_pairs(placed: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each bucket's centres with its members from other components.
 
-def star_pairs(stars: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's centre with its members from other components."""
-    pairs = stars.where("component != centre.of")
+    ``placed`` has ``bucket`` and ``doc_id``, and ``groups`` the component of each document that
+    has links. In the first turn one random order of the documents serves all buckets, so a
+    document meets few distinct centres; later turns draw one order per bucket. From the third
+    turn on, when few documents are left to compare, each bucket has up to ``CENTRES`` stars.
+    """
+    members = _with_components(placed, groups)
+    rank = F.xxhash64("doc_id", *([F.lit(turn), "bucket"] if turn else []))
+    entry = F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
+    stars = CENTRES if turn > 1 else 1
+    firsts = [F.min(F.when(F.pmod(rank, F.lit(stars)) == k, entry)) for k in range(stars)]
+    spans = members.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.array_compact(F.array(*firsts)).alias("centres")
+    )
+    centres = stored(spans.where("low != high").select(F.col("bucket").alias("at"), F.explode("centres").alias("centre")), "centres")
+    strangers = (F.col("bucket") == F.col("at")) & (F.col("component") != F.col("centre.of"))
+    pairs = members.join(sized_broadcast(centres, BROADCAST_IDS), strangers)
     return pairs.select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct()
 
 
