@@ -59,6 +59,15 @@ def test_near_duplicates_equal_all_pairs(spark, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_a_similar_pair_is_found_among_many_that_share_boilerplate(spark):
+    texts = []
+    for family in range(4):  # in each, two of 500 documents are similar, all others are just below
+        shared = [f"common{family}x{k}" for k in range(88)]
+        texts += [" ".join([*shared, *[f"own{family}x{d}x{k}" for k in range(10 if d in (7, 307) else 20)]]) for d in range(500)]
+    got = near_duplicates.near_duplicates(documents(spark, texts), width=1).where("component_id != doc_id").collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(500 * family + 307, 500 * family + 7) for family in range(4)}
+
+
 def test_shingles_do_not_depend_on_neighbouring_texts():
     texts = near_texts()
     together = list(shingle_sets(texts, 2))

@@ -7,8 +7,10 @@ form bands; sets that agree in a whole band share a bucket. A bucket proposes a
 against every other member, so its pairs grow with its size and not with the square. Proposed
 pairs are confirmed on the full shingle sets and joined into components.
 
-A star alone can miss a pair whose two members both differ from the centre. So the turns go on
-with other centres wherever a bucket still spans several components, until one merges nothing.
+A star can miss a pair whose two members both differ from the centre. So after two turns of stars,
+which join most of each large group, the documents of buckets that still span several components
+are compared exactly: sorted from rare to common shingles, two similar sets share one near their
+start, so a join on those finds every similar pair.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -30,8 +32,8 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 #: Bands of the first turn. They join most of each large group, so the turn over all bands compares few documents.
 FIRST_BANDS = 4
-#: Stars per bucket in the late turns.
-CENTRES = 4
+#: Documents per part of a shingle's list in the exact join, so that no task gets a common shingle whole.
+PART = 500
 #: Ids of documents to compare that may be broadcast (16 MB); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -117,24 +119,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
     groups = firsts.select("doc_id", F.col("doc_id").alias("component")).limit(0)
-    turn = 0
-    while True:
-        pairs = stored(star_pairs(placed.where(F.col("band") < FIRST_BANDS) if turn == 0 else placed, groups, turn), "pairs")
-        links = stored(_between_groups(confirmed(docs, pairs, width, percent), groups), "links")
-        if not links.isEmpty():
-            groups = stored(_merged(groups, connected_components(links)), "groups")
-        elif turn > 0:
-            break
-        if turn == 0:
-            # Components only grow, so a bucket inside one component has nothing left to compare.
-            spans = _with_components(placed, groups).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            placed = stored(placed.join(spans.where("low != high"), "bucket", "left_semi"), "open")
-        turn += 1
+    for turn, bands in enumerate((FIRST_BANDS, BANDS)):
+        pairs = stored(star_pairs(placed.where(F.col("band") < bands), groups, turn), "pairs")
+        groups = _linked(groups, confirmed(shingle_table(_among(docs, pairs), width), pairs, percent))
+        # Components only grow, so a bucket inside one component has nothing left to compare.
+        spans = _with_components(placed, groups).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        placed = stored(placed.join(spans.where("low != high"), "bucket", "left_semi"), "open")
+    rest = placed.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    sets = stored(shingle_table(_among(docs, rest), width), "sets")
+    groups = _linked(groups, confirmed(sets, stored(similar_pairs(sets, groups, percent), "pairs"), percent))
     grouped = members.join(groups.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component = F.coalesce("component", "first_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after the components at both ends of each link were joined."""
+    links = stored(_between_groups(links, groups), "links")
+    return groups if links.isEmpty() else stored(_merged(groups, connected_components(links)), "groups")
+
+
 def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     """``links`` with each end replaced by its component, so later rounds join few nodes."""
     for end in ("src", "dst"):
@@ -159,31 +163,64 @@ def _with_components(placed: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def star_pairs(placed: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's centres with its members from other components.
+    """Pairs (a, b) of each bucket's centre with its members from other components.
 
     ``placed`` has ``bucket`` and ``doc_id``, and ``groups`` the component of each document that
     has links. In the first turn one random order of the documents serves all buckets, so a
-    document meets few distinct centres; later turns draw one order per bucket. From the third
-    turn on, when few documents are left to compare, each bucket has up to ``CENTRES`` stars.
+    document meets few distinct centres; later turns draw one order per bucket.
     """
     members = _with_components(placed, groups)
     rank = F.xxhash64("doc_id", *([F.lit(turn), "bucket"] if turn else []))
-    entry = F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))
-    stars = CENTRES if turn > 1 else 1
-    firsts = [F.min(F.when(F.pmod(rank, F.lit(stars)) == k, entry)) for k in range(stars)]
-    spans = members.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.array_compact(F.array(*firsts)).alias("centres")
-    )
-    centres = stored(spans.where("low != high").select(F.col("bucket").alias("at"), F.explode("centres").alias("centre")), "centres")
+    first = F.min(F.struct(rank.alias("rank"), F.col("doc_id").alias("id"), F.col("component").alias("of"))).alias("centre")
+    spans = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), first)
+    centres = stored(spans.where("low != high").select(F.col("bucket").alias("at"), "centre"), "centres")
     strangers = (F.col("bucket") == F.col("at")) & (F.col("component") != F.col("centre.of"))
     pairs = members.join(sized_broadcast(centres, BROADCAST_IDS), strangers)
     return pairs.select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct()
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough, as (src, dst)."""
+def similar_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components, among them all that are similar enough.
+
+    ``sets`` has ``doc_id`` and ``shingles``. With each set in one order from rare to common
+    shingles, let ``left`` count the shingles from the first shared one on. Two sets of sizes m and
+    n then share at most the smaller ``left``, and need percent * (m + n) / (100 + percent). That
+    bounds how far from the start the shared shingle lies, most tightly in the smaller set.
+    """
+    terms = stored(sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "terms")
+    shared = stored(terms.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1"), "shared")
+    ranked = terms.join(sized_broadcast(shared, BROADCAST_IDS), "shingle", "left")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("held", F.lit(1)), "shingle"))
+    starts = ranked.withColumn("left", F.col("size") - place + 1).where(F.col("held").isNotNull() & (100 * F.col("left") >= percent * F.col("size")))
+    own = groups.select("doc_id", "component")
+    starts = starts.join(sized_broadcast(own, BROADCAST_IDS), "doc_id", "left")
+    starts = stored(starts.select("shingle", "doc_id", "size", "left", F.coalesce("component", "doc_id").alias("component")), "starts")
+
+    # The largest component of a shingle is compared with the others only, never with itself.
+    counts = starts.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    lists = counts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.sum("n").alias("n"), F.count("*").alias("components"))
+    lists = stored(lists.where("components > 1").select("shingle", "main", F.ceil(F.col("n") / PART).cast("int").alias("parts")), "lists")
+    starts = starts.join(sized_broadcast(lists, BROADCAST_IDS), "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+    near = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
+    near = near.select("shingle", "in_main", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.struct("doc_id", "size", "left", "component").alias("x"))
+    met = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    far = starts.select(
+        "shingle", F.explode(met).alias("in_main"), F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), F.struct("doc_id", "size", "left", "component").alias("y")
+    )
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.size") + F.col("y.size"))
+    same_list = [near[c] == far[c] for c in ("shingle", "in_main", "part")]
+    pairs = near.join(far, [*same_list, F.col("x.component") != F.col("y.component"), F.col("x.size") <= F.col("y.size"), enough])
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def _among(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents that ``pairs`` (a, b) name."""
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    sets = shingle_table(docs.select("doc_id", "text").join(sized_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi"), width)
+    return docs.select("doc_id", "text").join(sized_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
+
+
+def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough, as (src, dst)."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
