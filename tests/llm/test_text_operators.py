@@ -190,3 +190,27 @@ def test_files_take_the_licence_of_the_nearest_directory(spark):
     got = {r.path: (r.licence, r.origin) for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got["a/b/x.txt"] == ("Apache-2.0 OR CC-BY-NC-4.0", "a") and got["a/y.txt"] == ("GPL-3.0-only", "notice")
     assert got["c/d/z.txt"] == got["top.txt"] == ("MIT", "") and got["LICENSE"] == ("MIT", "notice")
+
+
+def test_whole_headers_and_licence_files_are_recognised(spark):
+    texts = dict(licences.licence_texts())
+    header = """/* parser.c - made up for the test
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main(void) { return 0; }
+"""
+    bsd = "".join(f"# {line}\n" for line in texts["BSD-3-Clause"].splitlines())
+    mozilla = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+let x = 1;
+"""
+    files = [("src/parser.c", header), ("src/a.py", f"{bsd}import os\n"), ("src/b.js", mozilla), ("src/wrapped.txt", "Licensed under the\nBSD 2-Clause\nLicense"), ("none/x.txt", prose(1, 300))]
+    files += [(f"{name}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{text}") for name, text in texts.items()]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    want = {"src/parser.c": "GPL-3.0-or-later", "src/a.py": "BSD-3-Clause", "src/b.js": "MPL-2.0", "src/wrapped.txt": "BSD-2-Clause", "none/x.txt": None}
+    assert got == want | {f"{name}/LICENSE": name for name in texts}
