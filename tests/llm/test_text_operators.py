@@ -144,6 +144,14 @@ def test_leaks_are_found_whole_and_nearly_whole(spark):
     assert decontamination.leaked_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_unspaced_scripts_leak_too(spark):
+    items = ["Name the capital", "zebra", "水的沸点是多少度", "光合作用", "Who?", "..."]
+    texts = ["so: name the CAPITAL of it", "name a capital", "a zebra, a zebra", "问题：水的沸点是多少度？一百度", "植物的光合作用很重要", "zebras", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start_word, r.similarity) for r in decontamination.leaked_items(documents(spark, texts), benchmark).collect()}
+    assert got == {(0, 0, 1, 1.0), (2, 1, 1, 1.0), (3, 2, 2, 1.0), (4, 3, 3, 1.0)}
+
+
 def test_text_counts_equal_plain_python(spark):
     texts = [*ODD, "a b c a b c a", "a a a a", "x | y # z\nx | y # z\n\n\nlast", prose(8, 400) + " " + prose(8, 20)]
     docs = documents(spark, texts).withColumn("stratum", F.lit("s"))

@@ -24,10 +24,16 @@ BLOCKS = RADIUS + 1
 BROADCAST_ROWS = 1_000_000
 #: The low bits of a shingle's key hold its weight.
 WEIGHTS = 1024
+#: A character of a script written without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def word_keys(text: Column) -> Column:
-    """A key per word (letters and digits, case aside), with the word's length in its low bits."""
+    """A key per word (letters and digits, case aside), with the word's length in its low bits.
+
+    In scripts without spaces each character counts as a word.
+    """
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     key = lambda w: F.xxhash64(w).bitwiseAND(F.lit(-WEIGHTS)).bitwiseOR(F.least(F.length(w), F.lit(200)).cast("long"))
     return F.transform(split_words(F.lower(text), r"[^\p{L}\p{N}]+"), key)
 
@@ -75,11 +81,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
     columns are ignored. Returns a row per document and item found: ``doc_id``, ``item_id``,
     ``start_word`` (the best window's first word, from 0), ``similarity`` (weight of the shared
-    shingles over the weight of all shingles of window and item). Null and empty texts match
-    nothing, nor do items with fewer than ``width`` words, which say too little to tell a leak.
-    Repeated items are each reported. Without items or documents the result is empty.
+    shingles over the weight of all shingles of window and item). An item with fewer than
+    ``width`` words is a single shingle, so only exact copies of it match. Null and empty texts
+    match nothing. Repeated items are each reported. Without items or documents the result is empty.
     """
-    items = benchmark.select("item_id", word_keys(F.col("text")).alias("words")).where(F.size("words") >= width)
+    worded = benchmark.select("item_id", word_keys(F.col("text")).alias("words"))
+    items = worded.where(F.size("words") >= width)
     items = stored(
         items.select(
             "item_id", F.size("words").alias("length"), shingle_keys(F.col("words"), width).alias("item_shingles"), simhash(F.col("words")).alias("item_hash")
@@ -119,9 +126,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, width: int = 5, percent:
     both = weight(F.array_intersect("shingles", "item_shingles"))
     compared = compared.select("doc_id", "item_id", "start", both.alias("both"), weight(F.array_union("shingles", "item_shingles")).alias("all"))
     best = F.max(F.struct((F.col("both") / F.col("all")).alias("similarity"), (-F.col("start")).alias("start"))).alias("best")
-    return (
+    found = (
         compared.where(100 * F.col("both") >= percent * F.col("all"))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select("doc_id", "item_id", (-F.col("best.start")).alias("start_word"), "best.similarity")
     )
+    short = worded.where(F.size("words").between(1, width - 1))
+    for row in short.select(F.size("words").alias("length")).distinct().collect():
+        found = found.union(_copies(texts, short.where(F.size("words") == row["length"]), row["length"]))
+    return found
+
+
+def _copies(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """Exact copies of ``items`` (item_id, words) that all have ``length`` words."""
+    wanted = stored(items.select("item_id", F.explode(shingle_keys(F.col("words"), length)).alias("shingle")), "short-items")
+    held = texts.select("doc_id", F.posexplode(shingle_keys(word_keys(F.col("text")), length)).alias("at", "shingle"))
+    first = held.join(sized_broadcast(wanted, BROADCAST_ROWS), "shingle").groupBy("doc_id", "item_id").agg(F.min("at").alias("start_word"))
+    return first.select("doc_id", "item_id", "start_word", F.lit(1.0).alias("similarity"))
