@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat_format, decontamination, html_text, language_id, line_dedup, near_duplicates, packing, quality_rules, warc
+from tripmart.llm import chat_format, decontamination, graph_search, html_text, language_id, line_dedup, near_duplicates, packing
+from tripmart.llm import periodic_runs, quality_rules, token_alignment, warc
+from tripmart.llm.storage import stored
 from tripmart.sources.storage import new_run_root
 
 
@@ -70,3 +72,44 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     pages = _table(spark, folder, "pages")
     return html_text.main_text(pages, html_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = _table(spark, folder, "documents")
+    tokenizers = token_alignment.Tokenizers(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    groups = token_alignment.token_groups(docs, tokenizers).withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.link_counts(stored(groups, "token-groups"), tokenizers)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return graph_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document its runs of repeated words, the one with the most periods, and the text without the repeats."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    # Greatest number of periods first, then smallest start and period. Equal fractions divide to equal doubles.
+    ranked = F.transform(
+        "runs", lambda r: F.struct((-(r["length"] / r["period"])).alias("periods"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.array_min(ranked).alias("top"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
