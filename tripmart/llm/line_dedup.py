@@ -106,7 +106,7 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10) -> DataF
 
     ``docs`` needs a unique, non-null integer ``doc_id`` and a ``text``. Returns all columns of
     ``docs`` with ``text`` holding the lines that stay, plus ``n_lines`` (before dropping) and
-    ``n_dropped``; columns of these names are replaced. Lines repeated only inside one document
+    ``n_dropped``; columns of these names are replaced, and one named ``dropped`` is left out. Lines repeated only inside one document
     stay. A null text has one empty line and stays null; a text that loses every line becomes
     empty. An empty table gives an empty result. The documents enter the line runs in
     ``batches`` ranges of ``doc_id``, in order.
@@ -124,12 +124,12 @@ def dedup_lines(docs: DataFrame, batches: int = 4, min_chars: int = 10) -> DataF
         found = runs.add(batch)
         dropped = found if dropped is None else dropped.union(found)
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    joined = docs.drop("n_lines", "n_dropped", "dropped").join(dropped, "doc_id", "left").withColumn("n_lines", F.size(lines).cast("long"))
+    joined = docs.drop("n_lines", "n_dropped", "dropped").hint("merge").join(dropped, "doc_id", "left").withColumn("n_lines", F.size(lines).cast("long"))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
     kept = F.array_join(once(lines, lambda all_lines: F.transform(left, lambda i: F.get(all_lines, i))), "\n")
     return joined.withColumns(
         {
             "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept),
-            "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long"),
+            "n_dropped": F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long"),
         }
     ).select(*docs.drop("n_lines", "n_dropped", "dropped").columns, "n_lines", "n_dropped")
