@@ -9,17 +9,19 @@ distinct word is scored once per worker.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.workers import kept
+
 #: Runs of letters; longer ones are scored this many letters at a time.
-WORD = re.compile(r"[^\W\d_]{1,24}")
+WORD = regex.compile(r"\p{L}{1,24}")
 #: Longest vocabulary piece used, in bytes.
 LONGEST_PIECE = 16
 #: Word scores that a Python worker remembers.
@@ -99,11 +101,11 @@ def fit(words: list[str], counts: np.ndarray, languages: list[str], pieces: dict
     return LanguageModel(languages, pieces, probabilities)
 
 
-def train(labelled: DataFrame, vocabulary_file: str, sample_docs: int = 400, sample_chars: int = 10_000) -> LanguageModel:
+def train(labelled: DataFrame, vocabulary_file: str, sample_docs: int = 300) -> LanguageModel:
     """Learn a model from ``labelled`` (doc_id, text, lang), rows without a label aside.
 
-    Per language about ``sample_docs`` documents are taken, chosen by a hash of their id, and of
-    each up to ``sample_chars`` characters; both bound what the driver holds.
+    Per language about ``sample_docs`` whole documents are taken, chosen by a hash of their id. The
+    driver reads them one partition after another and keeps only their distinct words.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -112,7 +114,7 @@ def train(labelled: DataFrame, vocabulary_file: str, sample_docs: int = 400, sam
         return LanguageModel([], read_pieces(vocabulary_file), np.ones((0, 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample_docs / sizes[lang])])
     draw = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) + 0.5) / 1_000_000
-    sample = labelled.where(draw <= share[F.col("lang")]).select("lang", F.substring("text", 1, sample_chars).alias("text"))
+    sample = labelled.where(draw <= share[F.col("lang")]).select("lang", "text")
     totals: dict[str, np.ndarray] = {}
     for row in sample.toLocalIterator():
         column = languages.index(row["lang"])
@@ -144,9 +146,6 @@ class Scorer:
         return np.array([self.scores[[self.places[w] for w in found]].sum(axis=0) for found in words]).reshape(len(texts), -1)
 
 
-_scorers: dict[int, Scorer] = {}
-
-
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of each text, as (doc_id, lang_pred, score).
 
@@ -158,10 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name = hash(model.probabilities.tobytes())
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if name not in _scorers:
-            _scorers.clear()
-            _scorers[name] = Scorer(LanguageModel(*shared.value))
-        scorer = _scorers[name]
+        scorer = kept(("language", name), lambda: Scorer(LanguageModel(*shared.value)))
         languages = np.array([*scorer.model.languages, UNDETERMINED], object)
         for batch in batches:
             sizes = batch["text"].str.len().fillna(0).cumsum() // PART_CHARS

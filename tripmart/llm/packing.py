@@ -13,24 +13,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.storage import stored
+from tripmart.llm.workers import kept
 
 #: Word encodings that a Python worker remembers (about 100 MB).
 REMEMBERED_WORDS = 500_000
 #: Marks behind a word that are encoded apart from it.
 MARKS = b".,!?;:"
-#: Items that one task packs together.
+#: Items that one task packs together, and the bytes they may take with all their columns.
 ITEMS_PER_TASK = 200_000
+PART_BYTES = 32 << 20
 #: Tasks whose underfull sequences meet in one task of the next round.
 FAN_IN = 8
 
-_encoders: dict[int, Callable[[str | None], bytes]] = {}
-
 
 def word_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
     """A function giving a text's token ids as little-endian unsigned 32-bit numbers.
@@ -106,11 +107,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        name = hash(model.value)
-        if name not in _encoders:
-            _encoders.clear()
-            _encoders[name] = word_encoder(Tokenizer.from_str(model.value))
-        encode = _encoders[name]
+        encode = kept(("word encoder", hash(model.value)), lambda: word_encoder(Tokenizer.from_str(model.value)))
         columns = ["doc_id", "piece", "start", "length", "ids"]
         for batch in batches:
             for low in range(0, len(batch), 500):
@@ -164,16 +161,22 @@ def pack(items: DataFrame, capacity: int = 2048, slack: int = 8) -> DataFrame:
     """
     items = items.drop("sequence_id", "offset", "fill")
 
-    def pack_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
-        for part in _joined(batches):
-            bins, offsets = best_fit(part["length"].to_numpy(), capacity)
-            fill = np.bincount(bins, part["length"]).astype(np.int64)
-            yield part.assign(sequence_id=first + bins, offset=offsets, fill=fill[bins])
+        for part in _parts(batches):
+            lengths = np.concatenate([batch.column("length").to_numpy(zero_copy_only=False) for batch in part]).astype(np.int64)
+            bins, offsets = best_fit(lengths, capacity)
+            fill = np.bincount(bins, lengths).astype(np.int64)
+            at = 0
+            for batch in part:  # the other columns pass through untouched
+                own = slice(at, at + batch.num_rows)
+                added = [pa.array(values) for values in (first + bins[own], offsets[own], fill[bins[own]])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "sequence_id", "offset", "fill"])
+                at = own.stop
             first += len(fill)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields)
-    packed = stored(items.mapInPandas(pack_part, f"{columns}, sequence_id long, offset long, fill long"), "packed")
+    packed = stored(items.mapInArrow(pack_part, f"{columns}, sequence_id long, offset long, fill long"), "packed")
 
     def merge_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _joined(batches):
@@ -211,6 +214,19 @@ def pack(items: DataFrame, capacity: int = 2048, slack: int = 8) -> DataFrame:
     )
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """``batches`` in groups of about ``ITEMS_PER_TASK`` rows or ``PART_BYTES``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= ITEMS_PER_TASK or sum(b.nbytes for b in held) >= PART_BYTES:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in parts of about ``ITEMS_PER_TASK``."""
     held: list[pd.DataFrame] = []

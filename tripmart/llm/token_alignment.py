@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.storage import stored
+from tripmart.llm.workers import kept
 
 #: How a byte-level tokenizer of this kind cuts a text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,8 +37,6 @@ PAIRS_PER_PART = 1_000_000
 SPACE_MARK = "▁"
 GROUPS_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, same binary, other binary"
 
-_aligners: dict[int, Aligner] = {}
-
 
 def byte_level_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     """The ids of a byte-level BPE tokenizer by the bytes they stand for, without special tokens.
@@ -172,11 +171,7 @@ class Tokenizers:
 
     def aligner(self) -> Aligner:
         """The aligner of this Python worker, made at its first use."""
-        name = hash(self.files.value)
-        if name not in _aligners:
-            _aligners.clear()
-            _aligners[name] = Aligner(*self.files.value)
-        return _aligners[name]
+        return kept(("aligner", hash(self.files.value)), lambda: Aligner(*self.files.value))
 
 
 def token_groups(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -276,7 +271,7 @@ def link_counts(aligned: DataFrame, tokenizers: Tokenizers, frequent_pairs: int
     keys = top["a"].to_numpy(np.int64) << 32 | top["b"].to_numpy(np.int64)
     order = np.argsort(keys)
     shared = aligned.sparkSession.sparkContext.broadcast((vector, best, keys[order], top["n"].to_numpy(np.int64)[order]))
-    kept = [c for c in aligned.columns if c not in ("same", "other", "n_links", "n_best", "count_sum")]
+    columns = [c for c in aligned.columns if c not in ("same", "other", "n_links", "n_best", "count_sum")]
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = tokenizers.aligner()
@@ -297,9 +292,9 @@ def link_counts(aligned: DataFrame, tokenizers: Tokenizers, frequent_pairs: int
             rest = wanted[~found].astype("<i8")
             cuts = np.searchsorted(row, np.arange(len(batch) + 1))
             rare = [rest[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield batch[kept].assign(n_best=n_best, count_sum=count_sum, rare=rare)
+            yield batch[columns].assign(n_best=n_best, count_sum=count_sum, rare=rare)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*kept).schema.fields)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.select(*columns).schema.fields)
     counted = stored(aligned.mapInPandas(look_up, f"{schema}, n_best long, count_sum long, rare binary"), "link-counts")
 
     def rare_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -319,7 +314,7 @@ def link_counts(aligned: DataFrame, tokenizers: Tokenizers, frequent_pairs: int
     )
     none = F.lit(0).cast("long")
     return counted.drop("rare").join(rare, "doc_id", "left").select(
-        *kept,
+        *columns,
         F.col("n_groups").alias("n_links"),
         (F.col("n_best") + F.coalesce("rare_best", none)).alias("n_best"),
         (F.col("count_sum") + F.coalesce("rare_sum", none)).alias("count_sum"),
