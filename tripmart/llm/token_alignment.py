@@ -27,8 +27,8 @@ from tripmart.llm.workers import kept
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where a text is cut into chunks: at a single space or line end between two other characters.
 CHUNK_ENDS = re.compile(r" (?=\S)(?<=\S )|(?=\n\S)(?<=\S)")
-#: Chunks whose alignment a Python worker remembers (about 180 MB).
-REMEMBERED_CHUNKS = 400_000
+#: Chunks whose alignment a Python worker remembers (about 110 MB).
+REMEMBERED_CHUNKS = 250_000
 #: Chunks aligned at once.
 CHUNKS_PER_BLOCK = 10_000
 #: Pairs counted in one array before they are passed on.
