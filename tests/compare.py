@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("trip_records", "legacy_trip_records", "zone_lookup", "raw_objects", "curated_trips")
+TABLES = ("trip_records", "legacy_trip_records", "zone_lookup", "raw_objects", "curated_trips", "gate_reports")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -43,8 +43,8 @@ def month_spine(spark: SparkSession, first: str, last: str) -> DataFrame:
     return days.select(F.year("d").alias("year"), F.month("d").alias("month"))
 
 
-def data_file_months(listing: DataFrame, path_col: str = "path") -> DataFrame:
-    """(year, month) of every finished raw data file in a storage listing, one row per file."""
+def data_file_months(listing: DataFrame, path_col: str = "path", carried: Sequence[str] = ()) -> DataFrame:
+    """(year, month, ``carried``...) of every finished raw data file in a storage listing, one row per file."""
     path = F.col(path_col)
     dated_y = F.regexp_extract(path, DATA_FILE_DATED, 1)
     dated_m = F.regexp_extract(path, DATA_FILE_DATED, 2)
@@ -52,7 +52,7 @@ def data_file_months(listing: DataFrame, path_col: str = "path") -> DataFrame:
     part_m = F.regexp_extract(path, DATA_FILE_PARTITIONED, 2)
     year = F.when(path.rlike(DATA_FILE_DATED), dated_y).when(path.rlike(DATA_FILE_PARTITIONED), part_y)
     month = F.when(path.rlike(DATA_FILE_DATED), dated_m).when(path.rlike(DATA_FILE_PARTITIONED), part_m)
-    return listing.select(year.cast("int").alias("year"), month.cast("int").alias("month")).where(F.col("year").isNotNull())
+    return listing.select(year.cast("int").alias("year"), month.cast("int").alias("month"), *carried).where(F.col("year").isNotNull())
 
 
 def _report(df: DataFrame, entries: Sequence[tuple[str, Column | None, Column, float, str]]) -> DataFrame:

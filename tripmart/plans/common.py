@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators import cleaning, dimensions
 from tripmart.sources import raw as raw_source
 from tripmart.sources.lookup import read_zone_lookup
-from tripmart.sources.tables import CURATED_FACT, RAW_LISTING, ZONE_LOOKUP, read_table, table_path
+from tripmart.sources.tables import CURATED_FACT, GATE_REPORTS, RAW_LISTING, ZONE_LOOKUP, read_table, table_path
 
 
 def raw_generations(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -48,3 +48,8 @@ def curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_LISTING)
+
+
+def gate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged gate reports of earlier refresh runs."""
+    return read_table(spark, data_dir, GATE_REPORTS)

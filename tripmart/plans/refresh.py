@@ -1,14 +1,16 @@
 """Refresh a range of months end to end.
 
 In order: land absent raw months, gate every requested month (a month landed by this run
-counts as present), stage and write only the months that passed, rebuild and write the star,
-audit the written fact, and report each month. Every step writes or checkpoints what the next
-step reads, so a rerun after a stop at any point repeats idempotent writes: landed months are
+counts as present), store the gate report, stage and write only the months that passed, rebuild and
+write the star, audit the written fact, and report each month. Every step writes or checkpoints what
+the next step reads, so a rerun after a stop at any point repeats idempotent writes: landed months are
 found present, staging and fact months are replaced whole, dimensions are rewritten whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,11 @@ from tripmart.plans.common import raw_generations, raw_listing, zones
 from tripmart.plans.quality import CHECK_RANK_SQL, LAND_RAW_MONTHS_SQL, RAW_QUALITY_REPORT_SQL
 from tripmart.plans.star import FACT_TRIPS_SQL, write_star
 from tripmart.sources import landing, sinks
+from tripmart.sources.gate_log import GateLog
 from tripmart.sources.raw import combine_generations, month_filter, require_columns
 from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 
+REPORT_SCHEMA = "year int, month int, check_name string, column_name string, observed double, threshold double, passed boolean"
 REFRESH_RANGE = ("2024-01", "2024-12")
 # Audit checks that decide whether a refreshed month's fact is sound.
 MONTH_AUDIT_CHECKS = [
@@ -44,55 +48,40 @@ def refresh_periods(
     max_col_null_pct: float = settings.GATE_MAX_COLUMN_NULL_SHARE,
     max_total_null_pct: float = settings.GATE_MAX_TOTAL_NULL_SHARE,
     max_neg_duration_pct: float = settings.GATE_MAX_NEGATIVE_DURATION_SHARE,
+    earlier_reports: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole refresh for ``first``..``last`` under ``root``; one row per requested month.
 
     Columns: year, month, land_status, gate_passed, first_failed_check, staged_rows,
     audit_passed (null when the month staged nothing). The audit has run when the job returns. A
-    month that passed the gate but has no valid row keeps its stored rows and reports 0.
+    month that passed the gate but has no valid row keeps its stored rows and reports 0. The gate
+    report is kept in the log of ``root``; ``earlier_reports`` are runs logged elsewhere, after
+    which this one is numbered.
     """
     ensure_checkpoint_dir(spark)
     root = root or new_run_root(spark, "refresh_periods")
     landing_root = f"{root}/raw"
-    staging_path = f"{root}/staging"
     generations = raw_generations(spark, data_dir)
     listing = raw_listing(spark, data_dir)
 
+    log = GateLog(spark, f"{root}/gate_log", earlier_reports)
+    run_id = log.start(first, last)
+
     status = landing.land_raw_months(spark, generations, listing, landing_root, first, last)
 
     spine = raw_checks.month_spine(spark, first, last)
-    listing_now = listing.select("path").unionByName(landing.list_landed_files(spark, landing_root, list(generations)))
     report = raw_checks.raw_quality_report(
-        spine, generations, listing_now, min_rows, max_col_null_pct, max_total_null_pct, max_neg_duration_pct
-    ).checkpoint(eager=True)
+        spine, generations, listing, min_rows, max_col_null_pct, max_total_null_pct, max_neg_duration_pct
+    )
+    report = _with_landed_months(report, status).checkpoint(eager=True)
+    log.add(run_id, report)
     gate = raw_checks.quality_gate(spine, report).checkpoint(eager=True)
     # One row per requested month at most.
     passing = [(r.year, r.month) for r in gate.where("passed").select("year", "month").collect()]
-
-    staged_months: list[tuple[int, int]] = []
-    if passing:
-        require_columns(generations)
-        chosen = [raw.where(month_filter(passing)) for raw in generations.values()]
-        staged = cleaning.stage(combine_generations(chosen))
-        empty = sinks.write_partitioned(staged, staging_path, requested=passing)
-        staged_months = [m for m in passing if m not in empty]
-
-    # Only the months staged now are projected, written and audited; others stay untouched.
-    written = month_filter(staged_months, "year", "month")
-    month_audit = spark.createDataFrame([], "year int, month int, audit_passed boolean")
-    staged_counts = spark.createDataFrame([], "year int, month int, staged bigint")
-    if staged_months:
-        now_staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA).where(written)
-        paths = write_star(spark, now_staged, zones(spark, data_dir), root)
-        fact = sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA).where(written)
-        dims = [spark.read.parquet(paths[name]) for name in ("dim_payment", "dim_location", "dim_time", "dim_date")]
-        audit_report = audit.curated_audit(spine, fact, *dims, min_rows=0)
-        month_audit = (
-            audit_report.where(F.col("check_name").isin(MONTH_AUDIT_CHECKS))
-            .groupBy("year", "month")
-            .agg(F.bool_and("passed").alias("audit_passed"))
-        )
-        staged_counts = now_staged.groupBy("year", "month").agg(F.count(F.lit(1)).alias("staged"))
+    staged_counts, audit_report = rebuild_months(spark, data_dir, generations, spine, passing, root)
+    month_audit = (
+        audit_report.where(F.col("check_name").isin(MONTH_AUDIT_CHECKS)).groupBy("year", "month").agg(F.bool_and("passed").alias("audit_passed"))
+    )
 
     joined = (
         spine.join(status.select("year", "month", F.col("status").alias("land_status")), ["year", "month"], "left")
@@ -101,7 +90,7 @@ def refresh_periods(
         .join(month_audit, ["year", "month"], "left")
     )
     staged_rows = F.when(F.col("gate_passed"), F.coalesce(F.col("staged"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return joined.select(
+    outcome = joined.select(
         F.col("year").cast("int"),
         F.col("month").cast("int"),
         "land_status",
@@ -110,6 +99,49 @@ def refresh_periods(
         staged_rows.alias("staged_rows"),
         F.when(staged_rows > 0, F.col("audit_passed")).alias("audit_passed"),
     ).checkpoint(eager=True)
+    log.finish(run_id)
+    return outcome
+
+
+def _with_landed_months(report: DataFrame, status: DataFrame) -> DataFrame:
+    """``report`` with every month that this run landed counted as present by one file."""
+    landed = status.where("status = 'landed'").select("year", "month", F.lit(True).alias("landed"))
+    joined = report.join(landed, ["year", "month"], "left")
+    now_present = F.col("landed").isNotNull() & (F.col("check_name") == "source_present")
+    return joined.select(
+        *["year", "month", "check_name", "column_name"],
+        F.when(now_present, F.lit(1.0)).otherwise(F.col("observed")).alias("observed"),
+        "threshold",
+        (now_present | F.col("passed")).alias("passed"),
+    )
+
+
+def rebuild_months(
+    spark: SparkSession, data_dir: str, generations: Mapping[str, DataFrame], spine: DataFrame, months: list[tuple[int, int]], root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Stage ``months`` anew, write them to staging and the star under ``root``, and audit them there.
+
+    Returns the staged trips per month (year, month, staged) and the audit report. Other months are
+    neither read nor written, and a month without a valid row keeps its stored rows.
+    """
+    staged_months: list[tuple[int, int]] = []
+    staging_path = f"{root}/staging"
+    if months:
+        require_columns(generations)
+        chosen = [raw.where(month_filter(months)) for raw in generations.values()]
+        staged = cleaning.stage(combine_generations(chosen))
+        empty = sinks.write_partitioned(staged, staging_path, requested=months)
+        staged_months = [m for m in months if m not in empty]
+    if not staged_months:
+        counts = spark.createDataFrame([], "year int, month int, staged bigint")
+        return counts, spark.createDataFrame([], REPORT_SCHEMA)
+    written = month_filter(staged_months, "year", "month")
+    now_staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA).where(written)
+    paths = write_star(spark, now_staged, zones(spark, data_dir), root)
+    fact = sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA).where(written)
+    dims = [spark.read.parquet(paths[name]) for name in ("dim_payment", "dim_location", "dim_time", "dim_date")]
+    report = audit.curated_audit(spine, fact, *dims, min_rows=0)
+    return now_staged.groupBy("year", "month").agg(F.count(F.lit(1)).alias("staged")), report
 
 
 # Reference SQL (DuckDB) for the default refresh of 2024: a month landed by the run counts as

@@ -90,3 +90,9 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders that match ``pattern``, sorted."""
     fs, hpath = _file_system(spark, pattern)
     return sorted(str(f.getPath().toString()) for f in fs.globStatus(hpath) or [] if f.isDirectory())
+
+
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in ``folder``; none if it does not exist."""
+    fs, hpath = _file_system(spark, folder)
+    return {str(f.getPath().getName()) for f in fs.listStatus(hpath)} if fs.exists(hpath) else set()

@@ -14,6 +14,7 @@ RAW_GENERATIONS = (CURRENT_RAW, LEGACY_RAW)
 ZONE_LOOKUP = "zone_lookup"
 RAW_LISTING = "raw_objects"
 CURATED_FACT = "curated_trips"
+GATE_REPORTS = "gate_reports"
 
 
 def table_path(data_dir: str, name: str) -> str:
