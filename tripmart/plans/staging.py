@@ -206,7 +206,7 @@ def stage_raw_files(
     Staging is written like that of ``stage_trips``; months without files add nothing.
     """
     path = f"{root or new_run_root(spark, 'stage_raw_files')}/staging"
-    delivered = read_raw_area(spark, area, months)
+    delivered = [files.rows for files in read_raw_area(spark, area, months)]
     if delivered:
         write_partitioned(cleaning.stage(combine_generations(delivered)), path)
     return read_back(spark, path, settings.STAGING_SCHEMA)

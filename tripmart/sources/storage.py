@@ -86,10 +86,11 @@ def remove_path(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match ``pattern``, sorted."""
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files with content that match ``pattern``, without names that begin with "_" or ".", sorted."""
     fs, hpath = _file_system(spark, pattern)
-    return sorted(str(f.getPath().toString()) for f in fs.globStatus(hpath) or [] if f.isDirectory())
+    found = [f for f in fs.globStatus(hpath) or [] if f.isFile() and f.getLen() > 0 and f.getPath().getName()[0] not in "_."]
+    return sorted(str(f.getPath().toString()) for f in found)
 
 
 def file_names(spark: SparkSession, folder: str) -> set[str]:
