@@ -68,3 +68,19 @@ def register_tables(
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+def ensure_partitioned_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Register an empty table partitioned by year and month under ``name``, unless it is ours already.
+
+    A name held by a table that was not registered here raises ``NameTaken``.
+    """
+    if spark.catalog.tableExists(name):
+        if OWNER not in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}:
+            raise NameTaken(f"{name} is another table; choose another name")
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{location}' TBLPROPERTIES ('{OWNER}' = 'true')"
+    )
