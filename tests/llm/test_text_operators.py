@@ -126,7 +126,7 @@ def test_languages_of_held_out_documents(spark, sf_medium):
     found = language_id.identify(docs.where(language_id.held_out()), model).join(docs.select("doc_id", "lang"), "doc_id")
     rows = found.where("lang is not null and lang_pred != 'und'").collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
-    odd = language_id.identify(documents(spark, [*ODD[:3], "12 34"]), model).collect()
+    odd = language_id.identify(documents(spark, [*ODD[:3], "12 34", "½ ² ① Ⅷ"]), model).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
     untrained = language_id.identify(documents(spark, ["a word"]), language_id.train(docs.limit(0), vocabulary)).collect()
     assert untrained[0].lang_pred == "und"

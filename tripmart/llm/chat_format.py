@@ -10,6 +10,7 @@ its share between fixed roles.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -101,6 +102,15 @@ def decide(roles: list[int], ties: np.ndarray, first: int, last: int | None) ->
     return out[::-1]
 
 
+#: What marks turns in a rendered chat, behind any backslashes that an earlier rendering put in.
+MARKS = re.compile(rf"<(\\*)\|({'|'.join([r for r in ROLES if r] + ['end'])})\|>")
+
+
+def escaped(text: str) -> str:
+    """``text`` with one backslash more in each mark it holds, so that it cannot pass for a turn."""
+    return MARKS.sub(r"<\1\\|\2|>", text)
+
+
 def render(texts: list[str], roles: list[int], first: int, written: list[int], ends: bool) -> list[tuple[str, str]]:
     """(action, rendered text) per turn; the rendered texts in a row are the whole conversation."""
     rows = []
@@ -111,7 +121,7 @@ def render(texts: list[str], roles: list[int], first: int, written: list[int], e
         start = "\n" if step.merged else (close if last else "") + empty + f"<|{ROLES[new]}|>\n"
         action = "+".join(a for a, on in (("insert", step.inserted), ("merge", step.merged), ("relabel", role != new)) if on) or "keep"
         end = close + "".join(f"<|{ROLES[r]}|>\n{close}" for r in ENDINGS[new]) if ends and k == len(texts) - 1 else ""
-        rows.append((action, start + text + end))
+        rows.append((action, start + escaped(text) + end))
         last = new
     return rows
 

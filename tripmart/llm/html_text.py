@@ -21,7 +21,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\s+(?:[^>\"'=\s]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?|[\"'=])|\s|/)*)>", re.S)
+#: A comment, a declaration, a tag with its attributes, or what is left of a tag at the end of a page that was cut
+#: off. Nothing that was read is given back, so reading a tag takes time in proportion to its length.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
+    |<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)
+      ((?:\s++(?:[^>"'=\s]++(?:\s*+=\s*+(?:"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>])|[^\s>]*+))?+|["'=])?+|/)*+)>
+    |</?[a-zA-Z][^<>]*+\Z""",
+    re.S | re.X,
+)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 #: Elements whose content is no text of the page.
 RAW = {"script", "style", "noscript", "template", "svg", "textarea", "select", "title", "iframe", "object", "canvas"}

@@ -93,7 +93,7 @@ def write_archives(pages: DataFrame, root: str, revisit_bytes: int = 0) -> DataF
             done.append((name, size))
         yield pd.DataFrame([(f"{root}/{n}", s) for n, s in done], columns=["path", "bytes"])
 
-    joined = pages.join(sized_broadcast(revisits, BROADCAST_IDS), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    joined = pages.join(sized_broadcast(revisits, BROADCAST_IDS), "page_id", "left").select("page_id", "url", "html", F.col("refers_to").cast("string"))
     return stored(joined.mapInPandas(write, "path string, bytes long"), "archives")
 
 
@@ -192,4 +192,6 @@ def read_archives(archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+    # An ordinary column with gaps would hold large ids as rounded doubles.
+    refers_to = pd.array([row[columns.index("refers_to")] for row in rows], "Int64")
+    return pd.DataFrame(rows, columns=columns).assign(refers_to=refers_to)
