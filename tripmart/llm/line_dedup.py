@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import once
 from tripmart.llm.storage import stored
+from tripmart.llm.workers import release
 from tripmart.sources.storage import new_run_root, remove_path
 
 KEY = ["key_a", "key_b"]
@@ -31,6 +32,7 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
     """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         for batch in batches:
             ids, places, digests = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):

@@ -20,3 +20,8 @@ def kept(name: Hashable, make: Callable[[], T]) -> T:
         _kept.clear()
         _kept[name] = make()
     return _kept[name]
+
+
+def release() -> None:
+    """Drop what an earlier job left in this worker."""
+    _kept.clear()
