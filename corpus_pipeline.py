@@ -51,7 +51,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' token ids into sequences of 2048, one row per piece with its ids."""
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(pieces)
+    # Stored first, so that a core does not need one worker for tokens and another for packing at once.
+    return packing.pack(stored(pieces, "token-pieces"))
 
 
 STAGES = [
