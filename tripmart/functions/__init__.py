@@ -18,6 +18,8 @@ from tripmart.functions.trip_columns import (
     trip_duration_minutes,
     trip_key,
     trip_revenue,
+    wall_clock_micros,
+    wall_clock_of_micros,
     wall_clock_timestamp,
     whole_number,
 )
@@ -36,6 +38,8 @@ __all__ = [
     "trip_duration_minutes",
     "trip_key",
     "trip_revenue",
+    "wall_clock_micros",
+    "wall_clock_of_micros",
     "wall_clock_timestamp",
     "whole_number",
 ]

@@ -64,6 +64,17 @@ def whole_epoch_seconds(ts: Column) -> Column:
     return days * F.lit(86_400) + F.hour(ts) * F.lit(3_600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to the wall clock ``ts``, whatever the session zone."""
+    fraction = (F.date_part(F.lit("SECOND"), ts) % 1 * 1_000_000).cast("bigint")
+    return whole_epoch_seconds(ts) * 1_000_000 + fraction
+
+
+def wall_clock_of_micros(micros: Column) -> Column:
+    """The wall clock that lies ``micros`` microseconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
 def trip_duration_minutes(pickup: Column, dropoff: Column) -> Column:
     """Minutes between the whole seconds of pickup and dropoff, as double.
 
