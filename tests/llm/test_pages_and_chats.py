@@ -127,6 +127,35 @@ def test_gradients_match_differences():
         assert abs((high - low) / 2e-2 - grad[place]) < 1e-3 + 0.03 * abs(grad[place])
 
 
+PARAGRAPHS = [
+    "The river rose by two metres during the night, and the lower part of the town was under water by morning.",
+    "Most families had left their houses in time, because the wardens went from door to door on the evening before.",
+    "Repairs to the old bridge will take until spring, the council said, and a ferry will run in the meantime.",
+]
+
+
+def _check_unfamiliar_layouts(spark, net):
+    """Layouts whose names the training does not know, and parts that belong to no article."""
+    article = "".join(f'<div class="qx{k}">{t}</div>' for k, t in enumerate(PARAGRAPHS))
+    links = "".join(f'<div class="zz"><a href="/{k}">Link {k}</a></div>' for k in range(6))
+    plain = f'<body><div class="wrp"><div class="tpx">{links}</div><div class="bdx">{article}</div><div class="ftx">{links}</div></div></body>'
+    body = "<article>" + "".join(f"<p>{t}</p>" for t in PARAGRAPHS) + "</article>"
+    long = "I would like to hear from you about this, so please tell us what you think, and how we may reach you."
+    pages = {
+        "plain": plain,
+        "form": f"<body>{body}<form><p>{long}</p></form></body>",
+        "wrapped": f"<body><form id='aspnet'>{body}</form></body>",
+        "notice": f'<body><div id="gdpr"><p>{long}</p></div>{body}</body>',
+        "comments": f'<body>{body}<div class="reactions"><p>{long}</p><p>{long}</p></div></body>',
+        "long": f"<body>{body.replace('</article>', '<p>word</p>' * 20_000 + '</article>')}</body>",
+    }
+    given = spark.createDataFrame([(k, name, page, "clash") for k, (name, page) in enumerate(pages.items())], "page_id long, url string, html string, text string")
+    got = {r.url: r.text.split("\n") for r in html_text.main_text(given, net).collect()}
+    assert {name: lines[:3] for name, lines in got.items()} == dict.fromkeys(pages, PARAGRAPHS)
+    assert {name: len(lines) for name, lines in got.items() if name != "long"} == dict.fromkeys(set(pages) - {"long"}, 3)
+    assert html_text.main_text(given.limit(0), net).count() == 0
+
+
 def test_article_text_without_what_surrounds_it(spark, sf_medium):
     given = spark.read.parquet(f"{sf_medium}/pages.parquet")
     net = html_text.train(given)
@@ -137,6 +166,7 @@ def test_article_text_without_what_surrounds_it(spark, sf_medium):
     got = {r.page_id: r.text for r in html_text.main_text(odd, net).collect()}
     assert got[1] == "A title\nFirst paragraph with bold & more words.\nSecond one, which is a little longer than that."
     assert got[2] == got[3] == "" and got[4] is not None
+    _check_unfamiliar_layouts(spark, net)
     want = {r.page_id: "\n".join(t for path, t, _ in html_text.blocks(r.html) if "article" in path.split()) for r in given.collect()}
     found = {r.page_id: r.text for r in html_text.main_text(given, net).collect()}
     assert sum(found[k] == want[k] for k in want) >= 0.98 * len(want)

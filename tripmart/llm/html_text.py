@@ -37,9 +37,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that stand inside a line of text.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 32, 16
-INPUTS = PATH_SLOTS + WORD_SLOTS + 4
+INPUTS = PATH_SLOTS + WORD_SLOTS + 6
 #: Pages labelled together.
 PAGES_AT_ONCE = 256
+#: A form that holds at least this share of a page's text wraps the page and is no form to fill in.
+WRAPPING_FORM = 0.5
 
 
 def blocks(page: str | None) -> list[tuple[str, str, float]]:
@@ -100,19 +102,30 @@ def blocks(page: str | None) -> list[tuple[str, str, float]]:
     return found
 
 
+def in_forms(page_blocks: list[tuple[str, str, float]]) -> np.ndarray:
+    """Which blocks stand in a form to fill in. Some sites put a whole page into one form; that one does not count."""
+    inside = np.array(["form" in path.split() for path, _, _ in page_blocks], bool)
+    sizes = np.array([len(text) for _, text, _ in page_blocks])
+    return inside & (sizes[inside].sum() < WRAPPING_FORM * sizes.sum())
+
+
 def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) % slots
 
 
 @lru_cache(10_000)
 def _path_vector(path: str) -> np.ndarray:
-    """Hashed names of a path; the last element's own names count again in slots of their own."""
+    """Hashed names of a path; the last element's tag counts again in a slot of its own.
+
+    Classes and ids count only if the training layouts use them. Others tell nothing, and would
+    share slots with names that do.
+    """
     out = np.zeros(PATH_SLOTS, np.float32)
-    names = path.split()
+    names = [n for n in path.split() if n[0] != "." or n in TELLING]
     for name in names:
         out[_slot(name, PATH_SLOTS)] = 1
-    if names:
-        tags = [n for n in names if n[0] != "."]
+    tags = [n for n in names if n[0] != "."]
+    if tags:
         out[_slot(f"last {tags[-1]}", PATH_SLOTS)] = 1
     return out
 
@@ -125,6 +138,8 @@ def features(page_blocks: list[tuple[str, str, float]]) -> np.ndarray:
         row[:PATH_SLOTS] = _path_vector(path)
         slots = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS)
         row[PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] = slots / len(words)
+        names = path.split()
+        row[-6:-4] = any(n in AROUND_NAMES for n in names), any(n in INSIDE_NAMES for n in names)
         row[-4:] = np.log1p(len(words)) / 5, links, text[-1] in ".!?\"'", text.count(",") / len(words)
     return out
 
@@ -210,9 +225,9 @@ AROUND = """<nav>{}</nav> <div class="menu">{}</div> <ul class="navbar main-menu
 <header>{}</header> <div class="site-header">{}</div> <div id="header" class="top-bar">{}</div> <div class="breadcrumb">{}</div>
 <aside>{}</aside> <div class="sidebar">{}</div> <div id="sidebar" class="widget">{}</div> <aside class="related">{}</aside>
 <div class="ad">{}</div> <div class="advert">{}</div> <div class="ads banner">{}</div> <div class="advertisement">{}</div> <section class="promo sponsored">{}</section>
-<div class="notice">{}</div> <div class="cookie-notice">{}</div> <div id="cookie-banner">{}</div> <div class="alert" role="alert">{}</div> <div class="cookie consent">{}</div>
+<div class="notice">{}</div> <div class="cookie-notice">{}</div> <div id="cookie-banner">{}</div> <div class="alert" role="alert">{}</div> <div class="cookie consent">{}</div> <div id="gdpr">{}</div> <div class="privacy consent">{}</div> <div class="disclaimer">{}</div>
 <form>{}</form> <form class="newsletter">{}</form> <form id="search">{}</form> <div class="subscribe signup">{}</div>
-<section class="comments">{}</section> <div id="comments">{}</div> <div class="comment">{}</div> <ol class="comment-list">{}</ol> <section id="reader-comments">{}</section> <div class="comments">{}</div> <div class="comment-body">{}</div>
+<section class="comments">{}</section> <div id="comments">{}</div> <div class="comment">{}</div> <ol class="comment-list">{}</ol> <section id="reader-comments">{}</section> <div class="comments">{}</div> <div class="comment-body">{}</div> <div class="reactions">{}</div> <div class="responses replies">{}</div> <div id="discussion">{}</div> <section class="feedback">{}</section>
 <div class="share social">{}</div> <div class="related-posts">{}</div>
 <footer>{}</footer> <div class="footer">{}</div> <div id="footer" class="copyright">{}</div>"""
 #: Containers of the article.
@@ -220,13 +235,35 @@ INSIDE = """<article>{}</article> <main>{}</main> <main><article>{}</article></m
 <article class="post">{}</article> <div class="article-body">{}</div> <div class="post-content entry">{}</div> <section class="story">{}</section> <div id="main">{}</div>"""
 
 
+
+
+def _names(listed: str) -> set[str]:
+    """The elements and, behind a dot, the words of classes and ids in ``listed``; lists and plain containers aside."""
+    words = re.findall("[a-z]+", " ".join(a for _, a, _, _ in NAMES.findall(listed)))
+    return set(re.findall("<([a-z]+)", listed)) - {"div", "section", "ul", "ol"} | {f".{w}" for w in words}
+
+
+#: Names that tell what an element holds.
+AROUND_NAMES, INSIDE_NAMES = _names(AROUND) - _names(INSIDE), _names(INSIDE) - _names(AROUND)
+TELLING = _names(AROUND) | _names(INSIDE)
+#: Share of the training pages without telling names, and the words that make a paragraph running text there.
+UNNAMED_PAGES, RUNNING_TEXT = 0.25, 12
+
+
 def _templates(listed: str) -> list[str]:
     """The single templates of a list, which spaces between elements divide."""
     return re.split(r"(?<=>)\s+(?=<)", listed)
 
 
 def laid_out(paragraphs: list[str], others: list[str], rng: np.random.Generator) -> tuple[list[tuple], np.ndarray]:
-    """Blocks of a page that has ``paragraphs`` as its article among text of ``others``; with labels."""
+    """Blocks of a page that has ``paragraphs`` as its article among text of ``others``; with labels.
+
+    In a part of the pages no name tells what an element holds. There the article is running text,
+    and around it stand links and short pieces, so that the network also learns to go by those.
+    """
+    unnamed = rng.random() < UNNAMED_PAGES
+    if unnamed:
+        paragraphs = [t for t in paragraphs if len(t.split()) >= RUNNING_TEXT] or [max(others[:200], key=len)]
 
     def piece(texts: list[str]) -> str:
         style = rng.integers(5)
@@ -237,16 +274,19 @@ def laid_out(paragraphs: list[str], others: list[str], rng: np.random.Generator)
 
     def around() -> str:
         texts = [others[k] for k in rng.integers(len(others), size=rng.integers(1, 4))]
-        texts = [t if rng.random() < 0.5 else " ".join(t.split()[: rng.integers(2, 20)]) for t in texts]
-        return str(rng.choice(_templates(AROUND))).replace("{}", piece(["\x01" + t for t in texts]).replace(">", ">\x01"))
+        longest = 8 if unnamed else 20
+        texts = [t if rng.random() < 0.5 and not unnamed else " ".join(t.split()[: rng.integers(2, longest)]) for t in texts]
+        template = "<div>{}</div>" if unnamed else str(rng.choice(_templates(AROUND)))
+        return template.replace("{}", piece(["\x01" + t for t in texts]).replace(">", ">\x01"))
 
     body = []
     for k, text in enumerate(paragraphs):
-        tag = "h1" if k == 0 and rng.random() < 0.8 else rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "div", "td", "pre"])
+        tag = "h1" if k == 0 and rng.random() < (0.5 if unnamed else 0.8) else rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "div", "td", "pre"])
         body.append(f"<{tag}>{text}</{tag}>")
         if rng.random() < 0.12:
             body.append(around())
-    article = str(rng.choice(_templates(INSIDE))).replace("{}", "".join(body))
+    template = "<div>{}</div>" if unnamed else str(rng.choice(_templates(INSIDE)))
+    article = template.replace("{}", "".join(body))
     page = "".join(around() for _ in range(rng.integers(0, 5))) + article + "".join(around() for _ in range(rng.integers(0, 5)))
     found = blocks(f"<body><div class='wrapper'>{page}</div></body>" if rng.random() < 0.3 else f"<body>{page}</body>")
     # The mark \x01 tells text around the article; it is taken off before the blocks are described.
@@ -255,15 +295,29 @@ def laid_out(paragraphs: list[str], others: list[str], rng: np.random.Generator)
     return found, labels
 
 
-def train(pages: DataFrame, sample_pages: int = 300, rounds: int = 600, seed: int = 7) -> Network:
-    """Train the labeller on layouts made from the longer paragraphs of up to ``sample_pages`` pages.
+def sample_blocks(pages: DataFrame, sample_pages: int = 300, blocks_a_page: int = 100) -> list[list[str]]:
+    """The texts of blocks of up to ``sample_pages`` pages, those of smallest hashed id.
 
-    The pages are those of smallest hashed id, each cut at 100,000 characters for this purpose;
-    both bound what the driver holds.
+    Only ids are compared over the whole table; the chosen pages are then read whole and cut into
+    blocks in tasks. Of a page with more than ``blocks_a_page`` blocks, evenly spaced ones are taken.
     """
-    sample = pages.where("html is not null").select("page_id", F.substring("html", 1, 100_000).alias("html"))
-    rows = sample.orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages).collect()
-    texts = [[html.escape(t) for _, t, _ in blocks(r["html"])] for r in rows]
+    ids = pages.where("html is not null and page_id is not null").select("page_id")
+    chosen = [r[0] for r in ids.orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages).collect()]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [[t for _, t, _ in blocks(page)] for page in batch["html"]]
+            places = [np.unique(np.linspace(0, len(own) - 1, min(len(own), blocks_a_page)).astype(int)) for own in found]
+            yield pd.DataFrame({"page_id": batch["page_id"], "texts": [[own[k] for k in at] for own, at in zip(found, places, strict=True)]})
+
+    sample = pages.where(F.col("page_id").isin(chosen) & F.col("html").isNotNull()).select("page_id", "html")
+    rows = sample.mapInPandas(cut, "page_id long, texts array<string>").orderBy("page_id", "texts").limit(sample_pages).collect()
+    return [r["texts"] for r in rows]
+
+
+def train(pages: DataFrame, sample_pages: int = 300, rounds: int = 600, seed: int = 7) -> Network:
+    """Train the labeller on layouts made from blocks of up to ``sample_pages`` pages (see ``sample_blocks``)."""
+    texts = [[html.escape(t) for t in own] for own in sample_blocks(pages, sample_pages)]
     texts = [t for t in texts if t] or [["A page.", "It has a few words of text, and no more."]]
     everything = [t for own in texts for t in own]
     rng = np.random.default_rng(seed)
@@ -272,16 +326,18 @@ def train(pages: DataFrame, sample_pages: int = 300, rounds: int = 600, seed: in
         own = texts[k % len(texts)]
         examples.append(laid_out([own[j] for j in rng.integers(len(own), size=rng.integers(1, 12))], everything, rng))
     inputs, labels = [features(b) for b, _ in examples], [y for _, y in examples]
+    by_length = sorted(range(len(inputs)), key=lambda k: len(inputs[k]))
     scale = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     net = Network(scale(2, INPUTS, 4 * HIDDEN), scale(2, HIDDEN, 4 * HIDDEN), np.zeros((2, 4 * HIDDEN), np.float32), scale(2 * HIDDEN + 1))
     mean, square = [np.zeros_like(w) for w in net], [np.zeros_like(w) for w in net]
     for step in range(1, rounds + 1):
-        chosen = rng.integers(len(inputs), size=32)
+        first = rng.integers(len(inputs) - 31)
+        chosen = by_length[first : first + 32]  # pages of like length, so little is padding
         grads = gradients([inputs[k] for k in chosen], [labels[k] for k in chosen], net)
         for w, g, m, s in zip(net, grads, mean, square, strict=True):  # the Adam rule
             m += 0.1 * (g - m)
             s += 0.001 * (g * g - s)
-            w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+            w -= 0.012 * (1 - 0.9 * step / rounds) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
     return net
 
 
@@ -290,7 +346,7 @@ def main_text(pages: DataFrame, net: Network) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html`` (null: empty); other columns are ignored.
     The article's blocks are joined by newlines in page order; a page without any has an empty
-    text. Whole pages are read.
+    text. Whole pages are read. Text in forms is left out, whatever the network says of it.
     """
     shared = pages.sparkSession.sparkContext.broadcast(tuple(net))
 
@@ -306,7 +362,7 @@ def main_text(pages: DataFrame, net: Network) -> DataFrame:
                 for start in range(0, len(order), 32):
                     group = order[start : start + 32]
                     for k, p in zip(group, predict([features(cut[k]) for k in group], own), strict=True):
-                        texts[k] = "\n".join(text for (_, text, _), q in zip(cut[k], p, strict=True) if q >= 0.5)
+                        texts[k] = "\n".join(text for (_, text, _), q, form in zip(cut[k], p, in_forms(cut[k]), strict=True) if q >= 0.5 and not form)
                 yield pd.DataFrame({"page_id": part["page_id"].to_numpy(), "url": part["url"].to_numpy(), "text": texts})
 
     return pages.select("page_id", "url", "html").mapInPandas(extract, "page_id long, url string, text string")
