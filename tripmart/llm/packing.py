@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.storage import stored
-from tripmart.llm.workers import kept
+from tripmart.llm.workers import kept, release
 
 #: Word encodings that a Python worker remembers (about 100 MB).
 REMEMBERED_WORDS = 500_000
@@ -158,10 +158,12 @@ def pack(items: DataFrame, capacity: int = 2048, slack: int = 8) -> DataFrame:
     Returns the items with ``sequence_id`` (any numbers) and ``offset`` (place in the sequence,
     from 0 without gaps); columns of these names are replaced. A sequence with at most ``slack``
     free places is final; the others are merged further. An empty table gives an empty result.
+    Store items that Python code makes before packing them, so that no core runs both at once.
     """
     items = items.drop("sequence_id", "offset", "fill")
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()  # the tokenizer and its remembered words are of no more use
         first = TaskContext.get().partitionId() << 36
         for part in _parts(batches):
             lengths = np.concatenate([batch.column("length").to_numpy(zero_copy_only=False) for batch in part]).astype(np.int64)

@@ -37,7 +37,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2048, with a checksum of each piece's ids."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    # Stored first, so that a core does not need one worker for tokens and another for packing at once.
+    return packing.pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
