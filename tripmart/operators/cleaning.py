@@ -3,7 +3,7 @@
 The steps run in a fixed order because the order changes results: timestamps are coerced,
 rows without both are dropped, the validity rules and the source-period rule filter, and only
 then are copies of a trip reduced to one survivor, so an invalid copy never displaces a valid
-one. Everything is lazy DataFrame code; the only shuffle is the one on ``trip_id``.
+one. Everything is lazy DataFrame code; the only shuffle is the one that brings copies together.
 """
 
 from __future__ import annotations
@@ -117,24 +117,31 @@ def survivor_order(columns: Sequence[str] = settings.SURVIVOR_ORDER) -> list[Col
 # the pickup period.
 DEDUP_COLUMNS = ["trip_id", *[c for c in settings.RAW_COLUMNS if c in settings.STAGING_INPUT_COLUMNS], "year", "month"]
 
+# What all copies of a trip share, coarsest first: rows in this order lie by month and pickup time.
+COPY_KEY = [*settings.PERIOD, P, D, *[c for c in settings.TRIP_KEY_COLUMNS if c not in (P, D)]]
 
-def rank_copies(df: DataFrame, key: str = "trip_id", order: Sequence[str] = settings.SURVIVOR_ORDER) -> DataFrame:
-    """Adds ``copy_rank``: 1 for the survivor of each key, 2 and up for the other copies."""
-    window = Window.partitionBy(key).orderBy(*survivor_order(order))
-    return df.withColumn("copy_rank", F.row_number().over(window))
 
+def dedup_by_key(valid: DataFrame, order: Sequence[str] = settings.SURVIVOR_ORDER) -> DataFrame:
+    """One row per trip: the highest copy by ``order`` (each descending, nulls last).
 
-def dedup_by_key(valid: DataFrame, key: str = "trip_id", order: Sequence[str] = settings.SURVIVOR_ORDER) -> DataFrame:
-    """One row per key: the highest copy by ``order`` (each descending, nulls last).
-
-    A ``row_number() = 1`` filter lets Spark plan a partial group limit before the shuffle,
-    so each map task already reduces a hot key to one row per partition.
+    Copies are told by the seven values that ``trip_id`` is made of. The id itself is added to the
+    survivors alone, as its 64 characters would be half of what is shuffled and sorted. A
+    ``row_number() = 1`` filter lets Spark limit each key before the rows that follow are read.
     Output columns: trip_id, the 15 raw columns staging reads, year and month.
     """
-    if key not in valid.columns:
-        valid = with_trip_id(valid)
-    ranked = rank_copies(valid.select(*DEDUP_COLUMNS), key, order)
-    return ranked.where(F.col("copy_rank") == 1).drop("copy_rank")
+    rows = valid.select(*[c for c in DEDUP_COLUMNS if c != "trip_id"])
+    copies = Window.partitionBy(*COPY_KEY).orderBy(*survivor_order(order))
+    survivors = rows.withColumn("copy_rank", F.row_number().over(copies)).where(F.col("copy_rank") == 1)
+    return with_trip_id(survivors).select(*DEDUP_COLUMNS)
+
+
+def side_by_side(valid: DataFrame) -> DataFrame:
+    """Valid rows arranged so that one shuffle serves both deduplication and a write by month.
+
+    Every task gets a stretch of pickup times: all copies of its trips, and few months to write.
+    The stretches are sampled to be even, so a large month is spread over many tasks.
+    """
+    return valid.select(*[c for c in DEDUP_COLUMNS if c != "trip_id"]).repartitionByRange(*COPY_KEY)
 
 
 def enrich(trips: DataFrame) -> DataFrame:
@@ -175,7 +182,17 @@ def valid_in_period(raw_common: DataFrame) -> DataFrame:
 
 def stage(raw_common: DataFrame) -> DataFrame:
     """Staged trips from common-schema raw rows: one row per trip_id, 29 columns."""
-    return project_staging(enrich(dedup_by_key(with_trip_id(valid_in_period(raw_common)))))
+    return project_staging(enrich(dedup_by_key(valid_in_period(raw_common))))
+
+
+def staged_from_valid(valid: DataFrame) -> DataFrame:
+    """Staged trips from rows of ``valid_in_period``, to be written by month without another shuffle."""
+    return project_staging(enrich(dedup_by_key(side_by_side(valid))))
+
+
+def stage_by_month(raw_common: DataFrame) -> DataFrame:
+    """The rows of ``stage``, to be written by month without another shuffle."""
+    return staged_from_valid(valid_in_period(raw_common))
 
 
 REJECTION_REASONS = [
@@ -241,12 +258,11 @@ def rejection_counts(raw_common: DataFrame) -> DataFrame:
 def tagged_rows(raw_common: DataFrame) -> DataFrame:
     """Every raw row, unchanged in ``raw``, with ``row_id`` and what decides whether staging keeps it.
 
-    ``reason`` is null for rows that pass the rules; ``trip_id`` and the survivor order's columns
-    then choose between copies. Store the result before splitting it: ``row_id`` is fixed only then.
+    ``reason`` is null for rows that pass the rules; the survivor order's columns then choose between
+    the copies of a trip, told by the raw values that its key is made of. Store the result before splitting it: ``row_id`` is fixed only then.
     """
     whole = raw_common.withColumn("raw", F.struct(*settings.RAW_COLUMNS))
-    tagged = with_trip_id(with_filter_reason(whole))
-    return tagged.select("raw", "reason", "trip_id", *settings.SURVIVOR_ORDER, F.monotonically_increasing_id().alias("row_id"))
+    return with_filter_reason(whole).select("raw", "reason", *settings.SURVIVOR_ORDER, F.monotonically_increasing_id().alias("row_id"))
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
@@ -259,7 +275,8 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
     dropped = tagged.where(F.col("reason").isNotNull()).select("raw.*", "reason")
     valid = tagged.where(F.col("reason").isNull())
     ties = [F.col(f"raw.{c}").asc_nulls_first() for c in settings.RAW_COLUMNS]
-    ranked = valid.withColumn("copy", F.row_number().over(Window.partitionBy("trip_id").orderBy(*survivor_order(), *ties, "row_id")))
+    trip = [F.col(f"raw.{c}") for c in settings.TRIP_KEY_COLUMNS]
+    ranked = valid.withColumn("copy", F.row_number().over(Window.partitionBy(*trip).orderBy(*survivor_order(), *ties, "row_id")))
     survivors = ranked.where(F.col("copy") == 1).select("row_id")
     copies = valid.join(survivors, "row_id", "left_anti")
     return dropped.unionByName(copies.select("raw.*", F.lit("duplicate").alias("reason")))

@@ -16,7 +16,7 @@ def reversed_trips(raw_common: DataFrame) -> DataFrame:
     so repeated rows neither add rows nor pile up in one task. Returns ``trip_id``, ``year``,
     ``month``, ``fare_amount`` and ``revenue`` as staged; null fares take nothing back.
     """
-    staged = cleaning.dedup_by_key(cleaning.with_trip_id(cleaning.valid_in_period(raw_common)))
+    staged = cleaning.dedup_by_key(cleaning.valid_in_period(raw_common))
     rows = cleaning.coerce_timestamps(raw_common).where("fare_amount < 0")
     refunds = cleaning.with_trip_id(rows).select("trip_id", (-F.col("fare_amount")).alias("fare_amount")).distinct()
     charged = staged.join(refunds, ["trip_id", "fare_amount"], "left_semi")

@@ -20,11 +20,20 @@ def raw_common(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_source.combine_generations(raw_generations(spark, data_dir).values())
 
 
-def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged trips computed from the raw tables, without writing."""
+def _required_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     generations = raw_generations(spark, data_dir)
     raw_source.require_columns(generations)
-    return cleaning.stage(raw_source.combine_generations(generations.values()))
+    return raw_source.combine_generations(generations.values())
+
+
+def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips computed from the raw tables, without writing."""
+    return cleaning.stage(_required_raw(spark, data_dir))
+
+
+def staged_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``staged_trips``, ready to be written by month without another shuffle."""
+    return cleaning.stage_by_month(_required_raw(spark, data_dir))
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ from tripmart import settings
 from tripmart.functions import code_label, date_key as date_key_of, part_of_day as part_of_day_of, time_key as time_key_of
 from tripmart.functions import calendar_parts, trip_duration_minutes
 from tripmart.operators import analytics, cleaning
-from tripmart.plans.common import raw_common, staged_trips, zones
+from tripmart.plans.common import raw_common, staged_by_month, staged_trips, zones
 from tripmart.sources import raw as raw_source
 from tripmart.sources.raw import combine_generations
 from tripmart.sources.raw_area import read_raw_area
-from tripmart.sources.sinks import read_back, write_partitioned
+from tripmart.sources.sinks import COMPRESSION, read_back, write_partitioned
 from tripmart.sources.storage import ensure_checkpoint_dir, new_run_root
 from tripmart.sources.tables import CURRENT_RAW, read_table
 
@@ -66,7 +66,7 @@ def filter_source_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedup_by_key(cleaning.with_trip_id(filter_source_period(spark, data_dir)))
+    return cleaning.dedup_by_key(filter_source_period(spark, data_dir))
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -
     root = root or new_run_root(spark, "rejected_rows")
     path, tagged = f"{root}/rejected", f"{root}/tagged"
     rows = cleaning.tagged_rows(raw_common(spark, data_dir))
-    rows.write.mode("overwrite").parquet(tagged)
+    rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(tagged)
     rejected = cleaning.rejected_rows(spark.read.schema(rows.schema).parquet(tagged))
     write_partitioned(rejected, path, settings.SOURCE_PERIOD)
     return read_back(spark, path, StructType([*settings.RAW_SCHEMA.fields, StructField("reason", StringType())]))
@@ -194,7 +194,7 @@ def stage_trips(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """
     root = root or new_run_root(spark, "stage_trips")
     path = f"{root}/staging"
-    write_partitioned(staged_trips(spark, data_dir), path)
+    write_partitioned(staged_by_month(spark, data_dir), path, rebalance=False)
     return read_back(spark, path, settings.STAGING_SCHEMA)
 
 
@@ -208,7 +208,7 @@ def stage_raw_files(
     path = f"{root or new_run_root(spark, 'stage_raw_files')}/staging"
     delivered = [files.rows for files in read_raw_area(spark, area, months)]
     if delivered:
-        write_partitioned(cleaning.stage(combine_generations(delivered)), path)
+        write_partitioned(cleaning.stage_by_month(combine_generations(delivered)), path, rebalance=False)
     return read_back(spark, path, settings.STAGING_SCHEMA)
 
 

@@ -22,6 +22,9 @@ from pyspark.sql.types import StructField, StructType
 from tripmart import settings
 from tripmart.sources.storage import holds_table, path_exists
 
+# Half of a stored trip is its key of hex digits, which Spark's default codec cannot shorten.
+COMPRESSION = "zstd"
+
 
 def write_partitioned(
     df: DataFrame,
@@ -52,6 +55,7 @@ def write_partitioned(
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -74,7 +78,7 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str, partition_by:
     """
     if holds_table(spark, path):
         return False
-    writer = df.write.mode("append")
+    writer = df.write.mode("append").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
