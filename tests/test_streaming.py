@@ -90,3 +90,12 @@ def test_a_batch_stopped_between_deleting_and_replacing_a_month_loses_nothing(sp
     handler(late, 1)
     assert sorted(r.VendorID for r in spark.read.parquet(f"{scratch}/staging").collect()) == [1, 2, 6]
     assert not [f for f in os.listdir(f"{scratch}/work") if not f.startswith(".")]
+
+
+def test_many_batches_rewrite_a_month_once(spark, sf_small, scratch, monkeypatch):
+    tables, written, write = f"{scratch}/tables", [], staging_stream.sinks.write_partitioned
+    for name in ("trip_records", "legacy_trip_records"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    monkeypatch.setattr(staging_stream.sinks, "write_partitioned", lambda df, path, *a, **k: (written.append(path), write(df, path, *a, **k)))
+    staging_stream.run_staging_stream(spark, tables, f"{scratch}/out", files_per_batch=1)
+    assert written == [f"{scratch}/out/staging"]

@@ -1,29 +1,29 @@
 """Staging as a stream: raw files are picked up as they arrive and merged into staging.
 
 Both raw generations are read as file streams, each with its own stored schema, converted to
-the common schema and unioned. Every micro-batch is cleaned with the batch rules, reduced to
-one survivor per trip, and merged into a state table of survivors kept at full (double)
-precision, partitioned by pickup year and month. Because the trip key contains the pickup
-time, every copy of a trip lands in the same month partition, so a merge only rereads and
-rewrites the months a batch touches: survivors of the old and new rows are chosen again with
-the batch survivor order, and the touched months of the state, of staging and (optionally) of
-the hourly counts are replaced. The merge is idempotent, so replaying a batch after a failure
-changes nothing, and the stream checkpoint resumes from the last committed batch. The final
+the common schema and unioned. The valid rows of every micro-batch are kept as a part of their own
+in a log, at full (double) precision. Merging chooses the survivors of the touched months from
+all rows the log holds of them and replaces those months of staging and (optionally) of the hourly
+counts. A run of the stream merges once, after its last batch, so a month is rewritten once however
+many batches brought rows for it. Nothing in the log is ever replaced, a batch replayed after a
+failure adds only copies, and the stream checkpoint resumes from the last committed batch. The final
 staging equals a batch run over all rows, whatever the arrival order or batch split.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from tripmart import settings
 from tripmart.operators import cleaning
 from tripmart.plans.staging import STAGED_TRIPS_SQL
 from tripmart.sources import sinks
 from tripmart.sources.raw import month_filter, to_common_schema
-from tripmart.sources.storage import ensure_checkpoint_dir, is_directory, mark, new_run_root, path_exists, remove_path
+from tripmart.sources.storage import ensure_checkpoint_dir, file_names, is_directory, mark, new_run_root, remove_path
 from tripmart.sources.tables import RAW_GENERATIONS, read_table, table_path
 
 HOURLY_SCHEMA = StructType(
@@ -35,8 +35,15 @@ HOURLY_SCHEMA = StructType(
     ]
 )
 
-# Raw files each source takes per micro-batch. A batch rewrites every month it touches, so
-# larger batches rewrite a month fewer times while it arrives.
+# What the log keeps of a valid row; its trip key is made of these values.
+LOGGED_SCHEMA = StructType(
+    [
+        *[f for f in settings.RAW_SCHEMA.fields if f.name in settings.STAGING_INPUT_COLUMNS],
+        *[StructField(name, IntegerType()) for name in settings.PERIOD],
+    ]
+)
+
+# Raw files each source takes per micro-batch.
 FILES_PER_BATCH = 64
 
 
@@ -71,10 +78,10 @@ def hourly_counts(staged: DataFrame) -> DataFrame:
 class MergeIntoStaging:
     """foreachBatch handler merging a micro-batch of raw rows into the staged tables.
 
-    The merged survivors are first written to a folder of their own below ``work_path`` and marked
-    complete; then the state, staging and hourly months are replaced from it, and the folder is
-    removed. Replacing a month first deletes its old files, so a batch replayed after a stop takes
-    the complete folder as it is and never rereads months that may be half replaced.
+    ``keep`` adds the valid rows of a batch to the log at ``state_path`` and leaves a mark below
+    ``work_path``; ``merge`` replaces the months of all marked parts and then removes the marks.
+    Replacing a month first deletes its old files, but every row it is made of stays in the log, so
+    a merge repeated after a stop completes it. Calling the handler does both.
     """
 
     def __init__(self, state_path: str, staging_path: str, hourly_path: str | None = None, work_path: str | None = None):
@@ -84,35 +91,51 @@ class MergeIntoStaging:
         self.work_path = work_path or f"{state_path}_merge"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.keep(batch, batch_id)
+        self.merge(batch.sparkSession)
+
+    def keep(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the valid rows of ``batch`` to the log, unless a stopped run did so without merging them."""
         spark = batch.sparkSession
         # The id in the stream's checkpoint: another stream's batch of the same number is no replay.
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-        folder = f"{self.work_path}/{stream}-{batch_id}"
-        complete = f"{folder}.complete"
-        if not path_exists(spark, complete):
-            valid = cleaning.with_trip_id(cleaning.valid_in_period(batch)).persist()
-            try:
-                # At most one row per month of pickups in the batch.
-                months = [(r.year, r.month) for r in valid.select("year", "month").distinct().collect()]
-                if not months:
-                    return
-                rows = cleaning.dedup_by_key(valid)
-                if path_exists(spark, self.state_path):
-                    existing = spark.read.parquet(self.state_path).where(month_filter(months, "year", "month"))
-                    rows = cleaning.dedup_by_key(existing.select(*cleaning.DEDUP_COLUMNS).unionByName(rows))
-                rows.select(*cleaning.DEDUP_COLUMNS).write.mode("overwrite").parquet(folder)
-                mark(spark, complete)
-            finally:
-                valid.unpersist()
-        merged = spark.read.parquet(folder).select(*cleaning.DEDUP_COLUMNS)
-        sinks.write_partitioned(merged, self.state_path)
-        staged = cleaning.project_staging(cleaning.enrich(merged))
-        sinks.write_partitioned(staged, self.staging_path)
-        if self.hourly_path:
-            sinks.write_partitioned(hourly_counts(staged), self.hourly_path)
-        # All tables hold the batch now; without the mark a replay merges it again, to no effect.
-        remove_path(spark, complete)
-        remove_path(spark, folder)
+        part = next((p for p in self._waiting(spark) if p.startswith(f"{stream}-{batch_id}.")), None)
+        if part is None:
+            part = f"{stream}-{batch_id}.{uuid.uuid4().hex[:12]}"
+            rows = cleaning.valid_in_period(batch).select(*LOGGED_SCHEMA.fieldNames())
+            rows.write.option("compression", sinks.COMPRESSION).parquet(f"{self.state_path}/{part}")
+            mark(spark, f"{self.work_path}/{part}")
+        mark(spark, f"{self.state_path}/{part}.complete")
+
+    def merge(self, spark: SparkSession) -> None:
+        """Bring the months of all parts that wait for it up to date."""
+        waiting = self._waiting(spark)
+        if not waiting:
+            return
+        arrived = spark.read.schema(LOGGED_SCHEMA).parquet(*[f"{self.state_path}/{part}" for part in waiting])
+        # At most one row per month of pickups in these parts.
+        months = [(r.year, r.month) for r in arrived.select(*settings.PERIOD).distinct().collect()]
+        if months:
+            touched = month_filter(months, *settings.PERIOD)
+            sinks.write_partitioned(cleaning.staged_from_valid(self._logged(spark).where(touched)), self.staging_path, rebalance=False)
+            if self.hourly_path:
+                staged = sinks.read_back(spark, self.staging_path, settings.STAGING_SCHEMA).where(touched)
+                sinks.write_partitioned(hourly_counts(staged), self.hourly_path)
+        for part in waiting:
+            remove_path(spark, f"{self.work_path}/{part}")
+
+    def _waiting(self, spark: SparkSession) -> list[str]:
+        return sorted(name for name in file_names(spark, self.work_path) if not name.startswith("."))
+
+    def _logged(self, spark: SparkSession) -> DataFrame:
+        names = file_names(spark, self.state_path)
+        parts = [f"{self.state_path}/{name}" for name in sorted(names) if f"{name}.complete" in names]
+        rows = spark.read.schema(LOGGED_SCHEMA).parquet(*parts)
+        if any(name.startswith("year=") for name in names):
+            # Survivors that earlier versions kept by month instead of a log.
+            older = spark.read.option("basePath", self.state_path).parquet(f"{self.state_path}/year=*")
+            rows = rows.unionByName(older.select(*rows.columns))
+        return rows
 
 
 def run_staging_stream(
@@ -136,12 +159,13 @@ def run_staging_stream(
         stream = part if stream is None else stream.unionByName(part)
     handler = MergeIntoStaging(paths["state"], paths["staging"], paths["hourly"] if with_hourly else None, f"{root}/_merge")
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler.keep)
         .option("checkpointLocation", paths["checkpoint"])
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    handler.merge(spark)
     return paths
 
 
