@@ -9,6 +9,7 @@ import pytest
 
 from tests.rows import raw_frame, row
 from tripmart import settings
+from tripmart.operators import cleaning
 from tripmart.operators.fingerprints import fingerprints
 from tripmart.plans import redelivery
 from tripmart.sources import sinks
@@ -73,6 +74,17 @@ def test_few_changed_trips_rewrite_few_files(spark, scratch, monkeypatch):
     assert staged_fares(spark, scratch) == [15.0, 99.0]
 
 
+def test_comparing_trips_shuffles_no_whole_rows(spark, scratch):
+    staged = cleaning.stage(raw_frame(spark, january(3)))
+    staged.write.parquet(f"{scratch}/a")
+    stored = spark.read.parquet(f"{scratch}/a")
+    assert redelivery.trip_changes(stored, stored).count() == 0
+    plan = redelivery.trip_changes(stored, stored)._jdf.queryExecution().optimizedPlan()
+    (join,) = [line for line in plan.toString().splitlines() if "Join FullOuter" in line]
+    sides = plan.toString().split(join)[1]
+    assert "hash_1" in sides and "rate_code_name, rate_code_name" not in sides
+
+
 def test_a_damaged_copy_is_refused(spark, scratch, monkeypatch):
     monkeypatch.setattr(redelivery.sinks, "write_partitioned", lambda df, path, by: df.limit(1).write.partitionBy(*by).parquet(path))
     with pytest.raises(redelivery.LandedRowsDiffer, match="2024-01"):

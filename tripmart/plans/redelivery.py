@@ -53,7 +53,11 @@ def _compare_months(spark: SparkSession, raw: DataFrame, root: str, before: int
 
 def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The trips whose staged rows differ between two staged tables: ``added``, ``removed`` or ``changed``."""
-    side = lambda staged: staged.select("trip_id", F.struct(*settings.STAGING_SCHEMA.fieldNames()).alias("trip"))
+    # Whether two rows are the same shows in 128 bits of hash; Spark's hash passes over nulls, so where they stand is hashed too.
+    columns = settings.STAGING_SCHEMA.fieldNames()
+    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
+    hashes = [F.xxhash64(F.lit(salt), nulls, *columns).alias(f"hash_{salt}") for salt in (1, 2)]
+    side = lambda staged: staged.select("trip_id", F.struct(*settings.PERIOD, "fare_amount", "total_amount", *hashes).alias("trip"))
     both = side(before).withColumnRenamed("trip", "old").join(side(after).withColumnRenamed("trip", "new"), "trip_id", "full")
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     amounts = [F.col(f"{side}.{source}").alias(name) for side, source, name in (
@@ -76,7 +80,7 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, delivery: int, root: str
     ``delivered_months``.
     """
     ensure_checkpoint_dir(spark)
-    changes, months, merged = (f"{root}/{name}-{delivery}" for name in ("changes", "months", "slices"))
+    changes, months, staged = (f"{root}/{name}-{delivery}" for name in ("changes", "months", "staged"))
     if not path_exists(spark, f"{changes}.complete"):
         earlier = [int(m[1]) for name in file_names(spark, root) if (m := re.fullmatch(r"delivery-(\d+)\.done", name)) and int(m[1]) < delivery]
         _compare_months(spark, raw, root, max(earlier, default=None)).coalesce(1).write.mode("overwrite").parquet(months)
@@ -84,28 +88,28 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, delivery: int, root: str
         # One row per delivered month.
         due = [(r.source_year, r.source_month) for r in compared.where("status in ('new', 'changed')").collect()]
         landed = _land(spark, raw, compared, due, root)
-        after = sinks.read_back(spark, *_written(cleaning.stage(landed), f"{root}/staged-{delivery}"))
-        before = sinks.read_back(spark, f"{root}/staging", SLICED_SCHEMA).where(month_filter(due, *settings.PERIOD))
-        trip_changes(before, after).write.mode("overwrite").parquet(changes)
-        part = F.substring("trip_id", 1, slice_chars).alias("slice")
-        touched = spark.read.schema(CHANGE_SCHEMA).parquet(changes).select(*settings.PERIOD, part).distinct()
-        sliced = after.select("*", part)
-        # At most 16 ** slice_chars slices a month.
-        kept = sliced.join(sized_broadcast(touched.checkpoint(eager=True)), SLICE, "left_semi")
-        kept.select(*SLICED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(merged)
+        _write(cleaning.stage_by_month(landed), staged)
+        after = sinks.read_back(spark, staged, settings.STAGING_SCHEMA)
+        stored = path_exists(spark, f"{root}/staging")
+        # Nothing is shuffled to compare trips with none.
+        before = sinks.read_back(spark, f"{root}/staging", SLICED_SCHEMA).where(month_filter(due, *settings.PERIOD)) if stored else after.limit(0)
+        _write(trip_changes(before, after), changes)
         mark(spark, f"{changes}.complete")
     found = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
     if not path_exists(spark, f"{root}/delivery-{delivery}.done"):
-        rows = sinks.read_back(spark, merged, SLICED_SCHEMA)
-        sinks.write_partitioned(rows, f"{root}/staging", SLICE)
+        part = F.substring("trip_id", 1, slice_chars).alias("slice")
+        # At most 16 ** slice_chars slices a month.
+        touched = sized_broadcast(found.select(*settings.PERIOD, part).distinct().checkpoint(eager=True))
+        rows = sinks.read_back(spark, staged, settings.STAGING_SCHEMA).select("*", part).join(touched, SLICE, "left_semi")
+        # The staged files hold a month or two each, so they are cut into slices where they are read.
+        sinks.write_partitioned(rows.select(*SLICED_SCHEMA.fieldNames()), f"{root}/staging", SLICE, rebalance=False)
         _empty_slices(spark, found, rows, f"{root}/staging", slice_chars)
         mark(spark, f"{root}/delivery-{delivery}.done")
     return found
 
 
-def _written(df: DataFrame, path: str) -> tuple[str, StructType]:
-    df.write.mode("overwrite").parquet(path)
-    return path, df.schema
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("compression", sinks.COMPRESSION).parquet(path)
 
 
 def _land(spark: SparkSession, raw: DataFrame, compared: DataFrame, due: list[tuple[int, int]], root: str) -> DataFrame:
