@@ -12,6 +12,7 @@ from tripmart import settings
 from tripmart.operators import cleaning
 from tripmart.plans import month_sketches, publish, trip_keys
 from tripmart.plans.common import raw_common
+from tripmart.sources.storage import file_names
 
 
 def numbered(keys):
@@ -36,6 +37,14 @@ def test_new_trips_are_numbered_after_the_old_ones(spark, scratch, monkeypatch):
     assert {i: last[i] for i in first} == first and sorted(last.values()) == [1, 2, 3, 4, 5]
 
 
+def test_a_repeated_run_stores_nothing(spark, scratch):
+    trips = spark.createDataFrame([("a", 2024, 1), ("b", 2024, 2)], "trip_id string, year int, month int")
+    first = numbered(trip_keys.extend_trip_keys(spark, trips, scratch))
+    files = file_names(spark, scratch)
+    assert numbered(trip_keys.extend_trip_keys(spark, trips, scratch)) == first == {"a": 1, "b": 2}
+    assert file_names(spark, scratch) == files
+
+
 def test_ranges_of_months_are_answered_within_their_error(spark, sf_medium, scratch):
     got = month_sketches.month_range_summary(spark, sf_medium, scratch).collect()
     valid = cleaning.with_trip_id(cleaning.valid_in_period(raw_common(spark, sf_medium)))
