@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart import settings
 from tripmart.operators import analytics, cleaning, dimensions
-from tripmart.plans.common import curated, fact, locations, raw_generations, staged_trips, zones
+from tripmart.plans.common import curated, fact, locations, raw_generations, staged_by_month, staged_trips, zones
 from tripmart.plans.staging import PART_OF_DAY_SQL_EXPR, STAGED_TRIPS_SQL
 from tripmart.sources import catalog, sinks
 from tripmart.sources.raw import combine_generations, month_filter, require_columns
@@ -80,7 +80,7 @@ def build_star(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     """
     root = root or new_run_root(spark, "build_star")
     staging_path = f"{root}/staging"
-    sinks.write_partitioned(staged_trips(spark, data_dir), staging_path)
+    sinks.write_partitioned(staged_by_month(spark, data_dir), staging_path, rebalance=False)
     staged = sinks.read_back(spark, staging_path, settings.STAGING_SCHEMA)
     paths = write_star(spark, staged, zones(spark, data_dir), root)
     return sinks.read_back(spark, paths["fact_trips"], settings.FACT_SCHEMA)
@@ -105,15 +105,15 @@ def write_partitioned(
     root = root or new_run_root(spark, "write_partitioned")
     path = f"{root}/staging"
     if months is None:
-        staged = staged_trips(spark, data_dir)
+        staged = staged_by_month(spark, data_dir)
     else:
         # A staged trip's pickup month is its file's month, so choosing raw rows by their stored
         # source period selects the same trips and lets the scan skip the other months.
         generations = raw_generations(spark, data_dir)
         require_columns(generations)
         chosen = [raw.where(month_filter(months)) for raw in generations.values()]
-        staged = cleaning.stage(combine_generations(chosen))
-    empty = sinks.write_partitioned(staged, path, requested=months)
+        staged = cleaning.stage_by_month(combine_generations(chosen))
+    empty = sinks.write_partitioned(staged, path, requested=months, rebalance=False)
     if empty:
         log.warning("requested months received no rows and keep their old rows: %s", empty)
     return sinks.read_back(spark, path, settings.STAGING_SCHEMA)
@@ -131,7 +131,7 @@ def write_if_absent(spark: SparkSession, data_dir: str, root: str | None = None,
     """Write staged trips only if the target holds no table; returns the target read back."""
     root = root or new_run_root(spark, "write_if_absent")
     path = f"{root}/staging"
-    sinks.write_if_absent(spark, staged_trips(spark, data_dir), path, settings.PERIOD if partitioned else ())
+    sinks.write_if_absent(spark, staged_by_month(spark, data_dir), path, settings.PERIOD if partitioned else ())
     return sinks.read_back(spark, path, settings.STAGING_SCHEMA)
 
 
