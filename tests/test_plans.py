@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import cleaning
 from tripmart.operators.joins import sized_broadcast
-from tripmart.plans import analysis, common, quality, staging, star
+from tripmart.plans import analysis, common, publish, quality, staging, star
 
 
 def plan_text(df) -> str:
@@ -86,3 +86,15 @@ def test_dimension_over_the_limit_is_not_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
+
+
+def test_staging_is_written_by_month_after_one_shuffle_without_trip_ids(spark, sf_small):
+    text = plan_text(common.staged_by_month(spark, sf_small))
+    assert text.count("Exchange ") == 1 and "Exchange rangepartitioning(year" in text
+    below = text[text.index("Exchange rangepartitioning") :]
+    assert "sha2" not in below
+
+
+def test_months_are_checked_without_shuffling_trip_ids(spark, sf_small):
+    text = plan_text(publish.month_keys(common.curated(spark, sf_small)))
+    assert not [line for line in text.splitlines() if "Exchange" in line and "trip_id" in line]

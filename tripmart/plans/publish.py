@@ -17,8 +17,11 @@ from tripmart.sources.storage import ensure_checkpoint_dir, mark, path_exists
 
 def month_keys(fact: DataFrame) -> DataFrame:
     """Per month of ``fact`` its rows, the rows without a trip key and the keys that occur more than once."""
-    per_key = fact.groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("n"))
-    no_key = F.col("trip_id").isNull()
+    # Keys are counted by 128 bits of hash, a quarter of their length; null has a group of its own.
+    hashes = [F.xxhash64(F.lit(salt), "trip_id").alias(name) for salt, name in ((1, "hash_a"), (2, "hash_b"))]
+    keys = fact.select("year", "month", F.isnull("trip_id").alias("no_key"), *hashes)
+    per_key = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n"))
+    no_key = F.col("no_key")
     return per_key.groupBy("year", "month").agg(
         F.sum("n").alias("offered_rows"),
         F.coalesce(F.sum(F.when(no_key, F.col("n"))), F.lit(0)).alias("null_keys"),
@@ -48,7 +51,9 @@ def publish_months(spark: SparkSession, offered: DataFrame, publication: int, ro
     path = f"{root}/publication-{publication}"
     if not path_exists(spark, f"{path}.complete"):
         rows = offered.select(*settings.FACT_SCHEMA.fieldNames()).hint("rebalance", *settings.PERIOD)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*settings.PERIOD).parquet(path)
+        rows.write.mode("overwrite").options(partitionOverwriteMode="static", compression=sinks.COMPRESSION).partitionBy(
+            *settings.PERIOD
+        ).parquet(path)
         mark(spark, f"{path}.complete")
     reason = F.when(F.col("null_keys") > 0, "null_key").when(F.col("repeated_keys") > 0, "repeated_key")
     checked = month_keys(sinks.read_back(spark, path, settings.FACT_SCHEMA)).withColumn("reason", reason)

@@ -42,10 +42,10 @@ def repair_curated(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or new_run_root(spark, "repair_curated")
     fact = curated(spark, data_dir)
     with_reason = StructType([*fact.schema.fields, StructField("reason", StringType())])
-    repair_fact(fact).write.mode("overwrite").parquet(f"{root}/tagged")
+    repair_fact(fact).write.mode("overwrite").option("compression", sinks.COMPRESSION).parquet(f"{root}/tagged")
     tagged = sinks.read_back(spark, f"{root}/tagged", with_reason)
     for name, rows in (("quarantine", tagged.where("reason is not null")), ("fact_trips", tagged.where("reason is null").drop("reason"))):
-        rows.hint("rebalance", *settings.PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        rows.hint("rebalance", *settings.PERIOD).write.mode("overwrite").options(partitionOverwriteMode="static", compression=sinks.COMPRESSION).partitionBy(
             *settings.PERIOD
         ).parquet(f"{root}/{name}")
     return sinks.read_back(spark, f"{root}/fact_trips", fact.schema)
