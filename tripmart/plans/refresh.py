@@ -129,8 +129,8 @@ def rebuild_months(
     if months:
         require_columns(generations)
         chosen = [raw.where(month_filter(months)) for raw in generations.values()]
-        staged = cleaning.stage(combine_generations(chosen))
-        empty = sinks.write_partitioned(staged, staging_path, requested=months)
+        staged = cleaning.stage_by_month(combine_generations(chosen))
+        empty = sinks.write_partitioned(staged, staging_path, requested=months, rebalance=False)
         staged_months = [m for m in months if m not in empty]
     if not staged_months:
         counts = spark.createDataFrame([], "year int, month int, staged bigint")
