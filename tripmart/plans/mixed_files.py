@@ -59,5 +59,5 @@ def stage_mixed_files(
     spark.createDataFrame(listed, FILE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{root}/files")
     sound = [g.rows for g in groups if not g.missing_columns]
     if sound:
-        sinks.write_partitioned(cleaning.stage(combine_generations(sound)), f"{root}/staging")
+        sinks.write_partitioned(cleaning.stage_by_month(combine_generations(sound)), f"{root}/staging", rebalance=False)
     return delivery_report(groups, spark)
