@@ -98,3 +98,8 @@ def test_staging_is_written_by_month_after_one_shuffle_without_trip_ids(spark, s
 def test_months_are_checked_without_shuffling_trip_ids(spark, sf_small):
     text = plan_text(publish.month_keys(common.curated(spark, sf_small)))
     assert not [line for line in text.splitlines() if "Exchange" in line and "trip_id" in line]
+
+
+def test_audit_shuffles_no_trip_ids(spark, sf_small):
+    text = plan_text(quality.curated_audit(spark, sf_small))
+    assert not [line for line in text.splitlines() if "Exchange" in line and "trip_id" in line]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart import settings
+from tripmart.operators.fingerprints import key_hashes
 from tripmart.operators.joins import sized_broadcast
 
 # The foreign keys of the fact: (check name, fact column, dimension, dimension key column).
@@ -169,10 +170,11 @@ def curated_audit(
         *[F.count_if(F.col("check_name") == check).alias(check) for check, _, _, _ in FOREIGN_KEYS]
     )
     # One read serves all key rules: rows per key and month, then a key's months (12 at most).
-    per_key = fact.groupBy("year", "month", "trip_id").agg(F.count(F.lit(1)).alias("n"))
-    per_trip = per_key.groupBy("year", "trip_id").agg(F.collect_list(F.struct("month", "n")).alias("months"))
-    spread = per_trip.select("year", "trip_id", F.size("months").alias("in_months"), F.posexplode("months").alias("place", "m"))
-    has_key = F.col("trip_id").isNotNull()
+    keys = fact.select("year", "month", *key_hashes("trip_id"))
+    per_key = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_trip = per_key.groupBy("year", "no_key", "hash_a", "hash_b").agg(F.collect_list(F.struct("month", "n")).alias("months"))
+    spread = per_trip.select("year", "no_key", F.size("months").alias("in_months"), F.posexplode("months").alias("place", "m"))
+    has_key = ~F.col("no_key")
     measured = spread.groupBy("year", F.col("m.month").alias("month")).agg(
         F.sum("m.n").alias("rows"),
         F.sum(F.when(~has_key, F.col("m.n"))).alias("null_keys"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINGERPRINT = ["rows", "sum_a", "sum_b"]
@@ -21,3 +21,11 @@ def fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
     sums = [F.sum(F.xxhash64(F.lit(salt), nulls, *columns).cast("decimal(20,0)")).cast("decimal(38,0)") for salt in (1, 2)]
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *[s.alias(name) for s, name in zip(sums, FINGERPRINT[1:], strict=True)])
+
+
+def key_hashes(key: str) -> list[Column]:
+    """128 bits of hash (``hash_a``, ``hash_b``) that tell the values of ``key`` apart, and ``no_key`` for null.
+
+    Grouping by them shuffles a quarter of what a key of 64 hex digits takes.
+    """
+    return [F.isnull(key).alias("no_key"), *[F.xxhash64(F.lit(salt), key).alias(name) for salt, name in ((1, "hash_a"), (2, "hash_b"))]]

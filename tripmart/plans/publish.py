@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import settings
+from tripmart.operators.fingerprints import key_hashes
 from tripmart.sources import catalog, sinks
 from tripmart.sources.storage import ensure_checkpoint_dir, mark, path_exists
 
 
 def month_keys(fact: DataFrame) -> DataFrame:
     """Per month of ``fact`` its rows, the rows without a trip key and the keys that occur more than once."""
-    # Keys are counted by 128 bits of hash, a quarter of their length; null has a group of its own.
-    hashes = [F.xxhash64(F.lit(salt), "trip_id").alias(name) for salt, name in ((1, "hash_a"), (2, "hash_b"))]
-    keys = fact.select("year", "month", F.isnull("trip_id").alias("no_key"), *hashes)
+    keys = fact.select("year", "month", *key_hashes("trip_id"))
     per_key = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("n"))
     no_key = F.col("no_key")
     return per_key.groupBy("year", "month").agg(
