@@ -103,3 +103,11 @@ def test_months_are_checked_without_shuffling_trip_ids(spark, sf_small):
 def test_audit_shuffles_no_trip_ids(spark, sf_small):
     text = plan_text(quality.curated_audit(spark, sf_small))
     assert not [line for line in text.splitlines() if "Exchange" in line and "trip_id" in line]
+
+
+def test_only_repeated_trips_are_shuffled_to_find_duplicates(spark, sf_small, tmp_path):
+    tagged = cleaning.tagged_rows(common.raw_common(spark, sf_small))
+    tagged.write.parquet(f"{tmp_path}/tagged")
+    text = plan_text(cleaning.rejected_rows(spark.read.parquet(f"{tmp_path}/tagged")))
+    ranking = text[text.index("WindowGroupLimit") :]
+    assert "LeftSemi" in ranking[: ranking.index("FileScan")]

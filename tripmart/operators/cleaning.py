@@ -25,10 +25,14 @@ from tripmart.functions import (
     trip_key,
     trip_revenue,
 )
+from tripmart.operators.joins import sized_broadcast
 
 P = settings.PICKUP
 D = settings.DROPOFF
 
+# Trip hashes that may be broadcast (16 MB); more are joined by a shuffle.
+REPEATED_TRIPS_LIMIT = 2_000_000
+
 
 def coerce_timestamps(raw: DataFrame) -> DataFrame:
     """Common-schema raw rows with NaN turned into null in every floating-point column.
@@ -265,15 +269,29 @@ def tagged_rows(raw_common: DataFrame) -> DataFrame:
     return with_filter_reason(whole).select("raw", "reason", *settings.SURVIVOR_ORDER, F.monotonically_increasing_id().alias("row_id"))
 
 
-def rejected_rows(tagged: DataFrame) -> DataFrame:
+def _trip_hash() -> Column:
+    return F.xxhash64(*[F.col(f"raw.{c}") for c in settings.TRIP_KEY_COLUMNS]).alias("trip")
+
+
+def repeated_trips(tagged: DataFrame) -> DataFrame:
+    """Hashes of the trips with several valid rows in stored ``tagged_rows``; few others may be among them."""
+    counted = tagged.where(F.col("reason").isNull()).groupBy(_trip_hash()).agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") > 1).select("trip")
+
+
+def rejected_rows(tagged: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Raw rows staging drops, with the first reason, from stored ``tagged_rows``.
 
+    ``repeated`` are its ``repeated_trips``; pass them stored, as they are counted before they are joined.
+
     Rows failing a rule carry that rule's name; valid copies that lose to their survivor are
-    ``duplicate``. The survivor's row number is limited inside each task before the shuffle, and
+    ``duplicate``. Only repeated trips are ranked, so that whole rows of all others stay where they
+    are. The survivor's row number is limited inside each task before the shuffle, and
     row ids are unique, so neither step gathers a hot key's rows in one task.
     """
     dropped = tagged.where(F.col("reason").isNotNull()).select("raw.*", "reason")
-    valid = tagged.where(F.col("reason").isNull())
+    valid = tagged.where(F.col("reason").isNull()).withColumn("trip", _trip_hash())
+    valid = valid.join(sized_broadcast(repeated_trips(tagged) if repeated is None else repeated, REPEATED_TRIPS_LIMIT), "trip", "left_semi")
     ties = [F.col(f"raw.{c}").asc_nulls_first() for c in settings.RAW_COLUMNS]
     trip = [F.col(f"raw.{c}") for c in settings.TRIP_KEY_COLUMNS]
     ranked = valid.withColumn("copy", F.row_number().over(Window.partitionBy(*trip).orderBy(*survivor_order(), *ties, "row_id")))

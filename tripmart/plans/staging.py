@@ -165,7 +165,9 @@ def rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -
     path, tagged = f"{root}/rejected", f"{root}/tagged"
     rows = cleaning.tagged_rows(raw_common(spark, data_dir))
     rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(tagged)
-    rejected = cleaning.rejected_rows(spark.read.schema(rows.schema).parquet(tagged))
+    stored = spark.read.schema(rows.schema).parquet(tagged)
+    cleaning.repeated_trips(stored).write.mode("overwrite").parquet(f"{root}/repeated")
+    rejected = cleaning.rejected_rows(stored, spark.read.schema("trip long").parquet(f"{root}/repeated"))
     write_partitioned(rejected, path, settings.SOURCE_PERIOD)
     return read_back(spark, path, StructType([*settings.RAW_SCHEMA.fields, StructField("reason", StringType())]))
 
