@@ -112,6 +112,38 @@ def test_token_pieces_are_those_of_the_tokenizer(spark):
         assert [r.start for r in own] == [64 * r.piece for r in own] and all(r.length == 64 for r in own[:-1])
 
 
+def test_frequent_words_stay_known_when_memory_is_full(monkeypatch):
+    from tokenizers import Tokenizer
+
+    class Model:
+        """Passes words on to the tokenizer's model and notes them."""
+
+        asked: list[str] = []
+
+        def tokenize(self, word):
+            self.asked.append(word)
+            return real.model.tokenize(word)
+
+    class Noting:
+        model = Model()
+
+        def encode_batch_fast(self, *args, **kwargs):
+            return real.encode_batch_fast(*args, **kwargs)
+
+    real = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 8)
+    encode = packing.word_encoder(Noting())
+    for k in range(1, 40):
+        text = f"the {'ab' * k}, the {'ba' * k}"
+        assert np.frombuffer(encode(text), "<u4").tolist() == real.encode(text, add_special_tokens=False).ids
+    assert Model.asked.count("the") == 1
+
+
+def test_texts_reach_the_tokenizer_in_small_parts(spark):
+    pieces = packing.token_pieces(documents(spark, ["a b"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert "MapInArrow" in pieces._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forward_sum_counts_every_cut():
     pieces = {b" ": 0, b"a": 1, b"b": 2, b" a": 3, b"ab": 4}
     p = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])

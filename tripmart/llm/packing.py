@@ -22,8 +22,10 @@ from tokenizers import Tokenizer
 from tripmart.llm.storage import stored
 from tripmart.llm.workers import kept, release
 
-#: Word encodings that a Python worker remembers (about 100 MB).
-REMEMBERED_WORDS = 500_000
+#: Word encodings that a Python worker remembers (about 60 MB).
+REMEMBERED_WORDS = 300_000
+#: Documents tokenized at a time.
+TEXTS_AT_ONCE = 500
 #: Marks behind a word that are encoded apart from it.
 MARKS = b".,!?;:"
 #: Items that one task packs together, and the bytes they may take with all their columns.
@@ -33,6 +35,12 @@ PART_BYTES = 32 << 20
 FAN_IN = 8
 
 
+def _forget_latest(words: dict[bytes, bytes]) -> None:
+    """Drop the youngest quarter: the words met first are mostly the frequent ones."""
+    while len(words) > REMEMBERED_WORDS * 3 // 4:
+        words.popitem()
+
+
 def word_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
     """A function giving a text's token ids as little-endian unsigned 32-bit numbers.
 
@@ -82,10 +90,10 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[str | None], bytes]:
         missing = [w for w in set(words) if w not in known]
         if missing:
             if len(known) + len(missing) > REMEMBERED_WORDS:
-                known.clear()
-                missing = list(set(words))
+                _forget_latest(known)
+                missing = [w for w in set(words) if w not in known]
             if len(parts) > REMEMBERED_WORDS:
-                parts.clear()
+                _forget_latest(parts)
             learn(missing)
         return b"".join(map(known.__getitem__, words))
 
@@ -105,23 +113,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     last = np.array([end_id], "<u4").tobytes()
     step = 4 * capacity
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         encode = kept(("word encoder", hash(model.value)), lambda: word_encoder(Tokenizer.from_str(model.value)))
-        columns = ["doc_id", "piece", "start", "length", "ids"]
+        schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
-            for low in range(0, len(batch), 500):
+            # Only these few texts become Python strings at once; the batch itself may hold many megabytes.
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = []
-                part = batch.iloc[low : low + 500]
-                for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
+                part = batch.slice(low, TEXTS_AT_ONCE)
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                     ids = encode(text) + last
                     rows += [
                         (doc_id, k, at // 4, len(ids[at : at + step]) // 4, ids[at : at + step])
                         for k, at in enumerate(range(0, len(ids), step))
                     ]
-                yield pd.DataFrame(rows, columns=columns)
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values, f.type) for values, f in zip(columns, schema, strict=True)], schema=schema)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
